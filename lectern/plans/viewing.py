@@ -396,3 +396,25 @@ SELECT chapter_id, min(course_id) AS course_id FROM chapters ch
 WHERE NOT EXISTS (SELECT 1 FROM chapter_views v WHERE v.chapter_id = ch.chapter_id)
 GROUP BY chapter_id
 """
+
+
+# ---- raw view files --------------------------------------------------------------------
+
+def view_shard_report(spark: SparkSession, root: str) -> DataFrame:
+    from lectern.sources.loaders import view_shard_report as report
+
+    return report(tb.view_lines(spark, root))
+
+
+VIEW_SHARD_REPORT_SQL = r"""
+WITH c AS (SELECT file_name, line,
+                  string_split(regexp_replace(line, ',+$', ''), ',') AS f FROM view_lines),
+g AS (SELECT *, len(f) >= 2 AND regexp_matches(f[1], '^[+-]?[0-9]+$')
+                AND regexp_matches(f[2], '^[+-]?[0-9]+$')
+                AND TRY_CAST(f[1] AS INTEGER) IS NOT NULL AND TRY_CAST(f[2] AS INTEGER) IS NOT NULL
+                AS good FROM c)
+SELECT file_name, regexp_matches(file_name, '^views-.*\.csv$') AS matched, count(*) AS lines,
+       count(*) FILTER (WHERE good) AS good, count(*) FILTER (WHERE NOT good) AS bad,
+       count(*) FILTER (WHERE line = 'user_id,chapter_id') AS headers
+FROM g GROUP BY file_name
+"""

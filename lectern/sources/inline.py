@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -21,27 +21,21 @@ def values_source(spark: SparkSession, values: Iterable, dtype: str = "double",
     """A one-column table of ``values`` typed ``dtype`` (``double``, ``int`` or ``bigint``)."""
     spark_type = _NUMERIC[dtype]
     schema = T.StructType([T.StructField(name, spark_type, True)])
-    values = list(values)
-    if dtype == "double":
-        series = pd.Series(values, dtype="float64")
-    else:
-        series = pd.Series(values, dtype="Int32" if dtype == "int" else "Int64")
-    return spark.createDataFrame(pd.DataFrame({name: series}), schema=schema)
+    arrow_type = {"double": pa.float64(), "int": pa.int32(), "bigint": pa.int64()}[dtype]
+    # Built from Python objects (not pandas) so that NULL and NaN stay distinct.
+    table = pa.table({name: pa.array(list(values), type=arrow_type)})
+    return spark.createDataFrame(table, schema=schema)
 
 
 def pairs_source(spark: SparkSession, pairs: Iterable[Sequence],
                  schema: str | T.StructType = "user_id bigint, chapter_id bigint") -> DataFrame:
     """A two-column keyed table of ``pairs``; repeated pairs stay repeated rows."""
     struct = schema if isinstance(schema, T.StructType) else spark.createDataFrame([], schema).schema
-    names = [f.name for f in struct.fields]
     rows = list(pairs)
-    columns = {}
+    arrays = {}
     for i, field in enumerate(struct.fields):
-        values = [r[i] for r in rows]
-        if isinstance(field.dataType, T.LongType):
-            columns[names[i]] = pd.Series(values, dtype="Int64")
-        elif isinstance(field.dataType, T.IntegerType):
-            columns[names[i]] = pd.Series(values, dtype="Int32")
-        else:
-            columns[names[i]] = pd.Series(values, dtype="object")
-    return spark.createDataFrame(pd.DataFrame(columns), schema=struct)
+        arrow_type = {"LongType": pa.int64(), "IntegerType": pa.int32(),
+                      "StringType": pa.string(), "DoubleType": pa.float64()}[
+            type(field.dataType).__name__]
+        arrays[field.name] = pa.array([r[i] for r in rows], type=arrow_type)
+    return spark.createDataFrame(pa.table(arrays), schema=struct)
