@@ -16,27 +16,30 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 
-def _clean_one(title):
-    if title is None:
-        return None
-    return " ".join(unicodedata.normalize("NFC", title).split())
+def _title_udfs():
+    """The cleaning and folding UDFs, built as closures so that they travel to the Python
+    workers by value and need no package installed there."""
 
+    def clean_one(title):
+        if title is None:
+            return None
+        return " ".join(unicodedata.normalize("NFC", title).split())
 
-def _fold_one(title):
-    if title is None:
-        return None
-    return unicodedata.normalize("NFC", " ".join(unicodedata.normalize("NFC", title).split())
-                                 .casefold())
+    def fold_one(title):
+        if title is None:
+            return None
+        return unicodedata.normalize("NFC", clean_one(title).casefold())
 
+    def clean(titles: pd.Series) -> pd.Series:
+        return titles.map(clean_one, na_action="ignore")
 
-@F.pandas_udf(StringType())
-def _clean_udf(titles: pd.Series) -> pd.Series:
-    return titles.map(_clean_one, na_action="ignore")
+    def fold(titles: pd.Series) -> pd.Series:
+        return titles.map(fold_one, na_action="ignore")
 
+    return F.pandas_udf(clean, StringType()), F.pandas_udf(fold, StringType())
 
-@F.pandas_udf(StringType())
-def _fold_udf(titles: pd.Series) -> pd.Series:
-    return titles.map(_fold_one, na_action="ignore")
+
+_clean_udf, _fold_udf = _title_udfs()
 
 
 def clean_title(title: Column) -> Column:
