@@ -418,3 +418,49 @@ SELECT file_name, regexp_matches(file_name, '^views-.*\.csv$') AS matched, count
        count(*) FILTER (WHERE line = 'user_id,chapter_id') AS headers
 FROM g GROUP BY file_name
 """
+
+
+# ---- maintained tables -------------------------------------------------------------------
+
+def _stable_dir(spark: SparkSession, root: str, name: str) -> str:
+    """A fixed folder per (job, data folder) under the shared checkpoint folder, so a rerun
+    rewrites the same table."""
+    import hashlib
+
+    from lectern.session import checkpoint_root
+
+    digest = hashlib.sha1(root.encode("utf-8")).hexdigest()[:12]
+    return f"{checkpoint_root(spark)}/lectern/tables/{name}-{digest}"
+
+
+def views_partitioned_write(spark: SparkSession, root: str) -> DataFrame:
+    from lectern.operators.tables import write_views_by_date
+
+    return write_views_by_date(tb.views(spark, root), _stable_dir(spark, root, "views_by_date"))
+
+
+VIEWS_PARTITIONED_WRITE_SQL = """
+SELECT user_id, chapter_id, viewed_at, received_at,
+       CAST(timezone('UTC', viewed_at) AS DATE) AS view_date
+FROM chapter_views
+"""
+
+
+def views_upsert_latest(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the log into a fresh keyed table batch by batch (one batch per UTC arrival day):
+    first the days up to the 15th of each month, then every day -- the second merge skips
+    the batches already applied."""
+    from pyspark.sql import functions as F
+
+    from lectern.operators.tables import merge_latest_views
+
+    table = fresh_dir(spark, "latest-views")
+    batches = tb.views(spark, root).withColumn("batch", F.to_date("received_at"))
+    merge_latest_views(batches.where(F.dayofmonth("batch") <= 15), table)
+    return merge_latest_views(batches, table)
+
+
+VIEWS_UPSERT_LATEST_SQL = """
+SELECT user_id, chapter_id, max(viewed_at) AS last_viewed_at, count(*) AS views
+FROM chapter_views WHERE chapter_id IS NOT NULL GROUP BY user_id, chapter_id
+"""
