@@ -257,3 +257,23 @@ seen AS (SELECT DISTINCT user_id, chapter_id FROM chapter_views WHERE chapter_id
 SELECT p.course_id, count(*) AS viewed, CAST(sum(len.length_ms) AS BIGINT) AS watch_ms
 FROM seen JOIN len USING (chapter_id) JOIN pairs p USING (chapter_id)
 GROUP BY p.course_id"""
+
+
+SUBTITLE_FILE_REPORT_SQL = f"""WITH {CUES_CTE},
+txt AS (SELECT file_name, cue, string_agg(line, chr(10) ORDER BY line_no) AS text
+        FROM roles WHERE role = 'text' GROUP BY 1, 2),
+cues AS (SELECT n.file_name, CAST({_trim_sql('n.t')} AS INTEGER) AS cue_no, n.nx,
+                coalesce(txt.text, '') AS text
+         FROM roles n LEFT JOIN txt ON txt.file_name = n.file_name AND txt.cue = n.line_no
+         WHERE n.role = 'number'),
+rep AS (SELECT file_name, sum(c - 1) AS repeated FROM (
+          SELECT file_name, count(*) AS c FROM cues GROUP BY file_name, cue_no, nx, text)
+        GROUP BY file_name),
+f AS (SELECT file_name, min(chapter_id) AS chapter_id, count(*) AS lines,
+             count(*) FILTER (WHERE role = 'number') AS cues,
+             count(*) FILTER (WHERE role = 'stray') AS stray_lines,
+             coalesce(bool_or(line_no = 1 AND starts_with(line, chr(65279))), false) AS has_bom
+      FROM roles GROUP BY file_name)
+SELECT f.file_name, f.chapter_id, f.lines, f.cues, f.stray_lines, f.has_bom,
+       CAST(coalesce(rep.repeated, 0) AS BIGINT) AS repeated_cues
+FROM f LEFT JOIN rep USING (file_name)"""

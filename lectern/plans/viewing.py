@@ -464,3 +464,19 @@ VIEWS_UPSERT_LATEST_SQL = """
 SELECT user_id, chapter_id, max(viewed_at) AS last_viewed_at, count(*) AS views
 FROM chapter_views WHERE chapter_id IS NOT NULL GROUP BY user_id, chapter_id
 """
+
+
+MONTHLY_COURSE_VIEWS_PIVOT_SQL = f"""
+WITH {PAIRS_CTE},
+m AS (SELECT DISTINCT p.course_id, v.user_id, strftime(timezone('UTC', v.viewed_at), '%Y_%m') AS month
+      FROM chapter_views v JOIN pairs p ON v.chapter_id = p.chapter_id
+      WHERE v.viewed_at IS NOT NULL)
+SELECT course_id,
+       count(*) FILTER (WHERE month = '2026_02') AS m_2026_02,
+       count(*) FILTER (WHERE month = '2026_03') AS m_2026_03,
+       count(*) FILTER (WHERE month = '2026_04') AS m_2026_04,
+       count(*) FILTER (WHERE month = '2026_05') AS m_2026_05,
+       count(*) FILTER (WHERE month = '2026_06') AS m_2026_06,
+       count(*) FILTER (WHERE month = '2026_07') AS m_2026_07
+FROM m GROUP BY course_id
+"""

@@ -24,6 +24,7 @@ CASES = [
     (pt.subtitle_cue_parse, pt.SUBTITLE_CUE_PARSE_SQL),
     (pt.chapter_speaking_rate, pt.CHAPTER_SPEAKING_RATE_SQL),
     (pt.course_watch_time, pt.COURSE_WATCH_TIME_SQL),
+    (pt.subtitle_file_report, pt.SUBTITLE_FILE_REPORT_SQL),
 ]
 
 
