@@ -43,19 +43,20 @@ def course_transitions(views: DataFrame, chapters: DataFrame) -> DataFrame:
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12,
-             max_iter: int = 1000) -> DataFrame:
+             max_iter: int = 1000, steps_per_store: int = 3) -> DataFrame:
     """PageRank of a weighted directed graph given as ``(src, dst, weight)`` edges.
 
     Nodes are the endpoints of the edges. Each node passes ``damping`` of its rank along
     its out-edges in proportion to their weight; nodes without out-edges spread theirs
-    evenly over all nodes; every node also receives ``(1 - damping) / N``. Ranks sum to one
-    at every step, so the iteration converges at the rate of the second eigenvalue of the
-    Google matrix, typically in a few dozen steps.
-
-    Each step is a join and an aggregation over the links plus the dangling mass; its
-    vector is written as a table in the shared checkpoint folder and read back, which keeps
-    every plan flat and survives lost executors. Iteration stops when a step changes the
-    vector by less than ``tol`` in L1 norm.
+    evenly over all nodes; every node also receives ``(1 - damping) / N``.
+
+    The dangling share travels through a sink: every dangling node links to the sink with
+    weight one, the sink links to every node with weight ``1 / N``, and the sink keeps
+    (undamped) what it receives. The fixed point is the PageRank vector, and each step is a
+    single join and aggregation that reads the previous vector once. ``steps_per_store``
+    steps are planned together and then written to the shared checkpoint folder and read
+    back, which keeps plans short and survives lost executors; the iteration stops when a
+    stored vector differs from the previous one by less than ``tol`` (L1).
     """
     from lectern.session import fresh_dir
 
@@ -66,31 +67,52 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12,
         df.write.mode("overwrite").parquet(f"{work}/{name}")
         return spark.read.parquet(f"{work}/{name}")
 
-    links = stored(edges.join(edges.groupBy("src").agg(F.sum("weight").alias("_out")), "src")
-                   .select("src", "dst", (F.col("weight") / F.col("_out")).alias("p")), "links")
-    nodes = (links.select(F.col("src").alias("node"))
-             .union(links.select(F.col("dst").alias("node"))).distinct())
+    weighted = edges.join(edges.groupBy("src").agg(F.sum("weight").alias("_out")), "src") \
+        .select("src", "dst", (F.col("weight") / F.col("_out")).alias("p"))
+    nodes = stored(weighted.select(F.col("src").alias("node"))
+                   .union(weighted.select(F.col("dst").alias("node"))).distinct()
+                   .join(weighted.select(F.col("src").alias("node"), F.lit(True).alias("_out"))
+                         .distinct(), "node", "left")
+                   .select("node", F.col("_out").isNull().alias("dangling")), "nodes")
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "node bigint, rank double")
-    has_out = links.select(F.col("src").alias("node")).distinct()
+    real, sink = F.lit(False), F.lit(True)
+    links = stored(
+        weighted.select("src", real.alias("src_sink"), "dst", real.alias("dst_sink"), "p")
+        .unionByName(nodes.where("dangling").select(
+            F.col("node").alias("src"), real.alias("src_sink"), F.lit(0).cast("bigint").alias("dst"),
+            sink.alias("dst_sink"), F.lit(1.0).alias("p")))
+        .unionByName(nodes.select(
+            F.lit(0).cast("bigint").alias("src"), sink.alias("src_sink"), F.col("node").alias("dst"),
+            real.alias("dst_sink"), F.lit(1.0 / n).alias("p"))), "links")
     base = (1.0 - damping) / n
-    ranks = nodes.withColumn("rank", F.lit(1.0 / n))
-    for step in range(1, max_iter + 1):
-        passed = (links.join(ranks.withColumnRenamed("node", "src"), "src")
-                  .groupBy("dst").agg(F.sum(F.col("p") * F.col("rank")).alias("_in")))
-        dangling = ranks.join(has_out, "node", "left_anti").select(
-            F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
-        new = stored(nodes.join(passed.withColumnRenamed("dst", "node"), "node", "left")
-                     .select("node", (F.lit(base) + damping * (F.coalesce("_in", F.lit(0.0))
-                                                               + dangling / n)).alias("rank")),
-                     f"r{step % 2}")
-        change = (new.join(ranks.withColumnRenamed("rank", "_old"), "node")
+    ranks = (nodes.select("node", real.alias("sink"), F.lit(1.0 / n).alias("rank"))
+             .unionByName(nodes.agg(F.count_if("dangling").alias("_d")).select(
+                 F.lit(0).cast("bigint").alias("node"), sink.alias("sink"),
+                 (F.col("_d") / n).alias("rank"))))
+    ranks = stored(ranks, "r")
+    done = 0
+    while done < max_iter:
+        nxt = ranks
+        for _ in range(min(steps_per_store, max_iter - done)):
+            passed = (links.join(nxt, (F.col("src") == F.col("node"))
+                                 & (F.col("src_sink") == F.col("sink")))
+                      .groupBy("dst", "dst_sink").agg(F.sum(F.col("p") * F.col("rank")).alias("_in")))
+            nxt = passed.select(
+                F.col("dst").alias("node"), F.col("dst_sink").alias("sink"),
+                F.when(F.col("dst_sink"), F.col("_in"))
+                .otherwise(F.lit(base) + damping * F.col("_in")).alias("rank"))
+            done += 1
+        nxt = stored(nxt, f"r{done}")
+        change = (nxt.join(ranks.withColumnRenamed("rank", "_old"), ["node", "sink"])
                   .select(F.sum(F.abs(F.col("rank") - F.col("_old")))).first()[0])
-        ranks = stored(new, "result") if change is None or change < tol else new
+        ranks = nxt
         if change is None or change < tol:
             break
-    return ranks
+    result = ranks.where(~F.col("sink"))
+    total = result.select(F.sum("rank")).scalar()
+    return result.select("node", (F.col("rank") / total).alias("rank"))
 
 
 def course_rank(views: DataFrame, chapters: DataFrame, damping: float = 0.85) -> DataFrame:
