@@ -91,8 +91,8 @@ def write_clean_catalog(chapters: DataFrame, courses: DataFrame, out_dir: str) -
     """Write the clean catalog to ``out_dir/clean`` and rejects to ``out_dir/rejects``;
     return the clean table as read back."""
     clean, rejects = catalog_clean_build(chapters, courses)
-    clean.write.mode("overwrite").parquet(f"{out_dir}/clean")
-    rejects.write.mode("overwrite").parquet(f"{out_dir}/rejects")
+    clean.write.parquet(f"{out_dir}/clean")
+    rejects.write.parquet(f"{out_dir}/rejects")
     spark = chapters.sparkSession
     return spark.read.parquet(f"{out_dir}/clean")
 

@@ -9,6 +9,9 @@ execution re-plans at runtime from real shuffle sizes, falling back to a sort-me
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -90,3 +93,15 @@ def repeat_rows(df: DataFrame, count_col: str, chunk: int = 4096) -> DataFrame:
     size = F.least(F.lit(chunk), c - F.col("_blk") * chunk).cast("int")
     step2 = step1.withColumn("_i", F.explode(F.sequence(F.lit(1), size)))
     return step2.drop("_blk", "_i", count_col)
+
+
+@contextmanager
+def kept(df: DataFrame):
+    """Keep ``df`` in executor memory (spilling to disk) while several outputs are written
+    from it, so its plan runs once instead of once per output. Lost blocks are recomputed
+    from the lineage."""
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield df
+    finally:
+        df.unpersist()

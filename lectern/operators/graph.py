@@ -64,7 +64,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12,
     work = fresh_dir(spark, "pagerank")
 
     def stored(df: DataFrame, name: str) -> DataFrame:
-        df.write.mode("overwrite").parquet(f"{work}/{name}")
+        df.write.parquet(f"{work}/{name}")
         return spark.read.parquet(f"{work}/{name}")
 
     weighted = edges.join(edges.groupBy("src").agg(F.sum("weight").alias("_out")), "src") \
@@ -91,7 +91,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12,
              .unionByName(nodes.agg(F.count_if("dangling").alias("_d")).select(
                  F.lit(0).cast("bigint").alias("node"), sink.alias("sink"),
                  (F.col("_d") / n).alias("rank"))))
-    ranks = stored(ranks, "r")
+    ranks = stored(ranks, "r0")
     done = 0
     while done < max_iter:
         nxt = ranks

@@ -1,15 +1,19 @@
 """Maintained tables: the view log partitioned by date, and a keyed latest-view table merged
 batch by batch.
 
-Both are plain Parquet folders. The partitioned copy is rewritten in full on every run
-(overwrite, never append), so reruns leave the same table. The keyed table keeps versions:
-each merge writes a new version folder and then appends the merged batch ids to a log; a
-rerun skips batches already in the log, and a merge interrupted before its log entry is
-simply redone into the same version folder.
+Both are plain Parquet folders, and nothing here deletes or overwrites existing files. The
+partitioned copy is always written whole into a new folder (never appended to an old one),
+so every run produces the same complete table. The keyed table keeps versions: each merge
+writes the merged table into a new, uniquely named version folder and then appends the
+merged batch ids and that folder to a log. Readers follow the log, so a rerun skips batches
+already applied, and a merge interrupted before its log entry leaves only an unreferenced
+folder behind.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -21,7 +25,7 @@ def write_views_by_date(views: DataFrame, path: str) -> DataFrame:
     """Write the log partitioned by ``view_date`` (UTC date of viewed_at; rows without a
     view time land in the NULL partition) and return the table as read back."""
     dated = views.select(*VIEW_COLUMNS, F.to_date("viewed_at").alias("view_date"))
-    dated.write.mode("overwrite").partitionBy("view_date").parquet(path)
+    dated.write.partitionBy("view_date").parquet(path)
     schema = dated.schema
     return views.sparkSession.read.schema(schema).parquet(path).select(*schema.names)
 
@@ -46,11 +50,13 @@ def merge_latest_views(views: DataFrame, table_dir: str, batch_col: str = "batch
     spark = views.sparkSession
     log_path, state_root = f"{table_dir}/applied", f"{table_dir}/state"
     log = _read_or_none(spark, log_path)
-    version = 0
+    version, current = 0, None
     if log is not None:
-        latest = log.select(F.max("version")).first()[0]
-        version = latest or 0
-    current = (_read_or_none(spark, f"{state_root}/v{version:06d}") if version else None)
+        latest = log.groupBy("version", "path").agg(F.count(F.lit(1))) \
+            .orderBy(F.col("version").desc()).select("version", "path").first()
+        if latest is not None:
+            version = latest["version"]
+            current = spark.read.parquet(latest["path"])
     fresh = views
     if log is not None:
         fresh = views.join(log.select(F.col("batch").alias(batch_col)).distinct(), batch_col,
@@ -72,7 +78,8 @@ def merge_latest_views(views: DataFrame, table_dir: str, batch_col: str = "batch
             "user_id", "chapter_id",
             F.greatest("last_viewed_at", "_last").alias("last_viewed_at"),
             (F.coalesce("views", F.lit(0)) + F.coalesce("_n", F.lit(0))).alias("views"))
-    target = f"{state_root}/v{version + 1:06d}"
-    merged.write.mode("overwrite").parquet(target)
-    new_batches.withColumn("version", F.lit(version + 1)).write.mode("append").parquet(log_path)
+    target = f"{state_root}/v{version + 1:06d}-{uuid.uuid4().hex[:12]}"
+    merged.write.parquet(target)
+    (new_batches.withColumn("version", F.lit(version + 1)).withColumn("path", F.lit(target))
+     .write.mode("append").parquet(log_path))
     return spark.read.parquet(target)

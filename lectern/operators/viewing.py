@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lectern.operators.common import (chapters_per_course, course_pairs, course_titles,
-                                      exclude_users, ranked, repeat_rows, user_chapter_views,
-                                      user_courses)
+                                      exclude_users, kept, ranked, repeat_rows,
+                                      user_chapter_views, user_courses)
 
 HOT_ACCOUNTS = (100003,)  # the site's known automated account, left out of audience reports
 
@@ -164,35 +164,48 @@ def user_sessions(views: DataFrame, gap_seconds: int = 1800) -> DataFrame:
 
     Exact repeated rows count once. The ordering window is partitioned by (user, UTC day),
     not by user alone, so a hot account's history is spread over as many tasks as it has
-    active days; the last view before each day and the last session start before it are
-    carried in from a small per-(user, day) summary.
+    active days:
+
+    * one pass over each (user, day) finds the starts inside the day (a view more than the
+      gap after the previous view of that day) and their running maximum;
+    * a per-(user, day) summary, ordered by day per user (one row per active day), decides
+      whether the day's first view continues the previous day's last session, and carries
+      the last session start of the earlier days;
+    * a view's session starts at the latest start at or before it: within its day if there
+      is one, otherwise the carried start.
     """
     gap = gap_seconds * 1_000_000
     rows = (views.where(F.col("viewed_at").isNotNull())
             .select("user_id", "chapter_id", "viewed_at", "received_at").distinct()
             .withColumn("day", _day()))
-    ts = F.unix_micros("viewed_at")
     by_day = Window.partitionBy("user_id", "day").orderBy("viewed_at")
-
-    # The previous view of the same user, from the same day or carried in from earlier days.
-    summary = rows.groupBy("user_id", "day").agg(F.max("viewed_at").alias("day_last"))
-    by_user_days = Window.partitionBy("user_id").orderBy("day")
-    summary = summary.withColumn("prev_day_last", F.lag("day_last").over(by_user_days))
-    with_prev = rows.join(summary.select("user_id", "day", "prev_day_last"), ["user_id", "day"])
-    prev = F.coalesce(F.lag("viewed_at").over(by_day), F.col("prev_day_last"))
-    flagged = with_prev.withColumn(
-        "_start", prev.isNull() | ((ts - F.unix_micros(prev)) > gap))
-
-    # Last session start at or before each row: within the day, else carried from before.
-    in_day = F.max(F.when(F.col("_start"), F.col("viewed_at"))).over(
-        by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    flagged = flagged.withColumn("_in_day_start", in_day)
-    starts = flagged.groupBy("user_id", "day").agg(F.max("_in_day_start").alias("day_start"))
-    starts = starts.withColumn(
-        "carry", F.max("day_start").over(by_user_days.rowsBetween(Window.unboundedPreceding, -1)))
-    sessioned = flagged.join(starts.select("user_id", "day", "carry"), ["user_id", "day"]) \
-        .withColumn("session_start", F.coalesce("_in_day_start", "carry"))
-    per_chapter = sessioned.groupBy("user_id", "session_start", "chapter_id").agg(
+    prev = F.lag("viewed_at").over(by_day)
+    inside = rows.withColumn(
+        "_internal", prev.isNotNull() & ((F.unix_micros("viewed_at") - F.unix_micros(prev)) > gap))
+    inside = inside.withColumn(
+        "_run_start", F.max(F.when(F.col("_internal"), F.col("viewed_at"))).over(
+            by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+
+    days = inside.groupBy("user_id", "day").agg(
+        F.min("viewed_at").alias("_first"), F.max("viewed_at").alias("_last"),
+        F.max(F.when(F.col("_internal"), F.col("viewed_at"))).alias("_inner"))
+    by_user = Window.partitionBy("user_id").orderBy("day")
+    prev_last = F.lag("_last").over(by_user)
+    days = days.withColumn(
+        "_first_starts",
+        prev_last.isNull() | ((F.unix_micros("_first") - F.unix_micros(prev_last)) > gap))
+    days = days.withColumn(
+        "_day_start", F.greatest(F.col("_inner"),
+                                 F.when(F.col("_first_starts"), F.col("_first"))))
+    days = days.withColumn(
+        "_carry", F.max("_day_start").over(by_user.rowsBetween(Window.unboundedPreceding, -1)))
+
+    sessioned = inside.join(days.select("user_id", "day", "_first", "_first_starts", "_carry"),
+                            ["user_id", "day"])
+    start = F.coalesce(
+        F.greatest(F.col("_run_start"), F.when(F.col("_first_starts"), F.col("_first"))),
+        F.col("_carry"))
+    per_chapter = sessioned.groupBy("user_id", start.alias("session_start"), "chapter_id").agg(
         F.count(F.lit(1)).alias("n"), F.max("viewed_at").alias("last"))
     return per_chapter.groupBy("user_id", "session_start").agg(
         F.max("last").alias("session_end"), F.sum("n").alias("views"),
@@ -285,37 +298,48 @@ def top_courses_by_viewers(views: DataFrame, chapters: DataFrame, courses: DataF
 VALIDATION_REASONS = ("null_chapter", "unknown_chapter", "null_viewed_at", "clock_ahead", "replay")
 
 
-def validate_views(views: DataFrame, chapters: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split the log into passing rows (once each) and quarantined rows with a reason.
-
-    Reasons in order of precedence: ``null_chapter``, ``unknown_chapter``,
-    ``null_viewed_at``, ``clock_ahead`` (viewed after it was received) and ``replay`` (a
-    copy of another row; one copy of a clean group passes). Identical rows are first
-    collapsed with a count, so replays cost one aggregation instead of a per-row window.
-    """
+def _tag_view_groups(views: DataFrame, chapters: DataFrame) -> DataFrame:
+    """Identical rows collapsed with their copy count and first applicable reason."""
     cols = ["user_id", "chapter_id", "viewed_at", "received_at"]
     known = chapters.select("chapter_id").distinct().withColumn("_known", F.lit(True))
     groups = views.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    tagged = groups.join(known, "chapter_id", "left").withColumn(
+    return groups.join(known, "chapter_id", "left").withColumn(
         "reason",
         F.when(F.col("chapter_id").isNull(), "null_chapter")
         .when(F.col("_known").isNull(), "unknown_chapter")
         .when(F.col("viewed_at").isNull(), "null_viewed_at")
         .when(F.col("viewed_at") > F.col("received_at"), "clock_ahead"))
+
+
+def _split_view_groups(tagged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    cols = ["user_id", "chapter_id", "viewed_at", "received_at"]
     passing = tagged.where(F.col("reason").isNull()).select(*cols)
     broken = tagged.where(F.col("reason").isNotNull()).select(*cols, "reason", "_copies")
     replays = (tagged.where(F.col("reason").isNull() & (F.col("_copies") > 1))
-               .select(*cols, F.lit("replay").alias("reason"), (F.col("_copies") - 1).alias("_copies")))
-    quarantine = repeat_rows(broken.unionByName(replays), "_copies")
-    return passing, quarantine
+               .select(*cols, F.lit("replay").alias("reason"),
+                       (F.col("_copies") - 1).alias("_copies")))
+    return passing, repeat_rows(broken.unionByName(replays), "_copies")
+
+
+def validate_views(views: DataFrame, chapters: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split the log into passing rows (once each) and quarantined rows with a reason.
+
+    Reasons in order of precedence: ``null_chapter``, ``unknown_chapter``,
+    ``null_viewed_at``, ``clock_ahead`` (viewed after it was received) and ``replay`` (a
+    copy of another row; one copy of a clean group passes). Identical rows are first
+    collapsed with a count, so replays cost one aggregation instead of a per-row window.
+    """
+    return _split_view_groups(_tag_view_groups(views, chapters))
 
 
 def write_validated_views(views: DataFrame, chapters: DataFrame, out_dir: str) -> DataFrame:
     """Write passing rows to ``out_dir/views`` and the quarantine to ``out_dir/quarantine``;
     return the passing rows as read back."""
-    passing, quarantine = validate_views(views, chapters)
-    passing.write.mode("overwrite").parquet(f"{out_dir}/views")
-    quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    tagged = _tag_view_groups(views, chapters)
+    with kept(tagged):
+        passing, quarantine = _split_view_groups(tagged)
+        passing.write.parquet(f"{out_dir}/views")
+        quarantine.write.parquet(f"{out_dir}/quarantine")
     return views.sparkSession.read.parquet(f"{out_dir}/views")
 
 
@@ -335,3 +359,31 @@ def sampled_course_views(views: DataFrame, chapters: DataFrame, fraction: float
     mixed = F.xxhash64(F.col("_u"), F.col("course_id"), F.lit(seed))
     unit = (F.abs(mixed % 1_000_000_007) / F.lit(1_000_000_007.0))
     return mapped.where(unit < fraction).select("course_id", *cols)
+
+
+def course_completion_bands(views: DataFrame, chapters: DataFrame,
+                            bands: tuple[tuple[float, int], ...] = SCORE_BANDS) -> DataFrame:
+    """Per course: how many viewers fall in each completion band of the course score.
+
+    Columns: viewers above 90%, above 50%, above 25% and the rest, with the default bands.
+    """
+    progress = user_course_progress(views, chapters)
+    limits = sorted((b[0] for b in bands), reverse=True)
+    band = F.lit(len(limits))
+    for i, limit in reversed(list(enumerate(limits))):
+        band = F.when(F.col("completion") > limit, F.lit(i)).otherwise(band)
+    names = [f"over_{round(limit * 100)}" for limit in limits] + ["rest"]
+    counts = progress.groupBy("course_id").agg(
+        *[F.count_if(band == i).alias(name) for i, name in enumerate(names)])
+    return counts.select("course_id", *names)
+
+
+def chapter_rewatch_rate(views: DataFrame) -> DataFrame:
+    """Per chapter: distinct viewers, viewers who came back on another UTC day, and their share."""
+    days = (views.where(F.col("chapter_id").isNotNull() & F.col("viewed_at").isNotNull())
+            .select("chapter_id", "user_id", _day().alias("day")).distinct())
+    per_user = days.groupBy("chapter_id", "user_id").agg(F.count(F.lit(1)).alias("_days"))
+    return per_user.groupBy("chapter_id").agg(
+        F.count(F.lit(1)).alias("viewers"),
+        F.count_if(F.col("_days") >= 2).alias("returning")
+    ).withColumn("rewatch_rate", F.col("returning") / F.col("viewers"))

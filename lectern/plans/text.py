@@ -202,8 +202,8 @@ def subtitle_cue_parse(spark: SparkSession, root: str) -> DataFrame:
     """Parse cues; the stray lines are written to a quarantine folder beside the cues."""
     cues, stray = st.parse_cues(tb.subtitle_lines(spark, root))
     out = fresh_dir(spark, "subtitle-cues")
-    cues.drop("course_id").write.mode("overwrite").parquet(f"{out}/cues")
-    stray.write.mode("overwrite").parquet(f"{out}/quarantine")
+    cues.drop("course_id").write.parquet(f"{out}/cues")
+    stray.write.parquet(f"{out}/quarantine")
     return spark.read.parquet(f"{out}/cues")
 
 

@@ -422,21 +422,12 @@ FROM g GROUP BY file_name
 
 # ---- maintained tables -------------------------------------------------------------------
 
-def _stable_dir(spark: SparkSession, root: str, name: str) -> str:
-    """A fixed folder per (job, data folder) under the shared checkpoint folder, so a rerun
-    rewrites the same table."""
-    import hashlib
-
-    from lectern.session import checkpoint_root
-
-    digest = hashlib.sha1(root.encode("utf-8")).hexdigest()[:12]
-    return f"{checkpoint_root(spark)}/lectern/tables/{name}-{digest}"
-
-
 def views_partitioned_write(spark: SparkSession, root: str) -> DataFrame:
+    """Write the whole log as a new table partitioned by view date and read it back; every
+    run writes a complete table of its own (never appending to an earlier one)."""
     from lectern.operators.tables import write_views_by_date
 
-    return write_views_by_date(tb.views(spark, root), _stable_dir(spark, root, "views_by_date"))
+    return write_views_by_date(tb.views(spark, root), fresh_dir(spark, "views-by-date"))
 
 
 VIEWS_PARTITIONED_WRITE_SQL = """
@@ -480,3 +471,35 @@ SELECT course_id,
        count(*) FILTER (WHERE month = '2026_07') AS m_2026_07
 FROM m GROUP BY course_id
 """
+
+
+def course_completion_bands(spark: SparkSession, root: str) -> DataFrame:
+    return vw.course_completion_bands(tb.views(spark, root), tb.chapters(spark, root))
+
+
+COURSE_COMPLETION_BANDS_SQL = f"""
+WITH {PAIRS_CTE},
+n AS (SELECT course_id, count(*) AS cnt FROM pairs GROUP BY course_id),
+s AS (SELECT v.user_id, p.course_id, count(DISTINCT v.chapter_id) AS seen
+      FROM chapter_views v JOIN pairs p ON v.chapter_id = p.chapter_id GROUP BY 1, 2),
+c AS (SELECT s.course_id, s.seen / n.cnt AS completion FROM s JOIN n USING (course_id))
+SELECT course_id,
+       count(*) FILTER (WHERE completion > 0.9) AS over_90,
+       count(*) FILTER (WHERE completion <= 0.9 AND completion > 0.5) AS over_50,
+       count(*) FILTER (WHERE completion <= 0.5 AND completion > 0.25) AS over_25,
+       count(*) FILTER (WHERE completion <= 0.25) AS rest
+FROM c GROUP BY course_id
+"""
+
+
+def chapter_rewatch_rate(spark: SparkSession, root: str) -> DataFrame:
+    return vw.chapter_rewatch_rate(tb.views(spark, root))
+
+
+CHAPTER_REWATCH_RATE_SQL = """
+WITH d AS (SELECT chapter_id, user_id, count(DISTINCT CAST(timezone('UTC', viewed_at) AS DATE)) AS days
+           FROM chapter_views WHERE chapter_id IS NOT NULL AND viewed_at IS NOT NULL GROUP BY 1, 2)
+SELECT chapter_id, count(*) AS viewers, count(*) FILTER (WHERE days >= 2) AS returning,
+       count(*) FILTER (WHERE days >= 2) / count(*) AS rewatch_rate
+FROM d GROUP BY chapter_id
+"""

@@ -226,3 +226,27 @@ def test_inline_sources_keep_everything(spark):
     rows = sorted((tuple(r) for r in pairs_source(spark, pairs).collect()),
                   key=lambda t: (t[0] is None, t))
     assert rows == [(13, 96), (13, 96), (14, 96), (None, 1)]
+
+
+def test_sessions_chain_across_days_and_ties(spark):
+    import datetime as dt
+
+    from lectern.operators.viewing import user_sessions
+
+    base = dt.datetime(2026, 3, 1, 22, 0, tzinfo=dt.timezone.utc)
+    # Made-up views: user 1 views every 20 minutes for 30 hours (one session over two
+    # midnights), then again after a 31-minute pause; user 2 has ties and an exact 30-minute gap.
+    rows = [(1, 10 + i % 3, base + dt.timedelta(minutes=20 * i)) for i in range(91)]
+    rows.append((1, 99, base + dt.timedelta(minutes=20 * 90 + 31)))
+    t2 = dt.datetime(2026, 3, 2, 23, 50, tzinfo=dt.timezone.utc)
+    rows += [(2, 1, t2), (2, 2, t2), (2, 3, t2 + dt.timedelta(minutes=30)),
+             (2, 3, t2 + dt.timedelta(minutes=61))]
+    df = spark.createDataFrame([(u, c, t, t) for u, c, t in rows],
+                               "user_id bigint, chapter_id bigint, viewed_at timestamp, "
+                               "received_at timestamp")
+    got = sorted((r.user_id, r.session_start, r.session_end, r.views, r.chapters)
+                 for r in user_sessions(df).collect())
+    naive_base, naive_t2 = base.replace(tzinfo=None), t2.replace(tzinfo=None)
+    assert [(g[0], g[3], g[4]) for g in got] == [(1, 91, 3), (1, 1, 1), (2, 3, 3), (2, 1, 1)]
+    assert got[0][1] == naive_base and got[0][2] == naive_base + dt.timedelta(minutes=20 * 90)
+    assert got[2][1] == naive_t2 and got[2][2] == naive_t2 + dt.timedelta(minutes=30)

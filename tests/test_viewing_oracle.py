@@ -35,6 +35,8 @@ CASES = [
     (pv.unviewed_chapters, pv.UNVIEWED_CHAPTERS_SQL),
     (pv.views_partitioned_write, pv.VIEWS_PARTITIONED_WRITE_SQL),
     (pv.views_upsert_latest, pv.VIEWS_UPSERT_LATEST_SQL),
+    (pv.course_completion_bands, pv.COURSE_COMPLETION_BANDS_SQL),
+    (pv.chapter_rewatch_rate, pv.CHAPTER_REWATCH_RATE_SQL),
 ]
 
 
