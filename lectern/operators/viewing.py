@@ -175,13 +175,15 @@ def user_sessions(views: DataFrame, gap_seconds: int = 1800) -> DataFrame:
       is one, otherwise the carried start.
     """
     gap = gap_seconds * 1_000_000
-    rows = (views.where(F.col("viewed_at").isNotNull())
+    # The explicit NOT NULL filters match those the join below infers, so both uses of the
+    # de-duplicated rows share one scan and one shuffle.
+    rows = (views.where(F.col("viewed_at").isNotNull() & F.col("user_id").isNotNull())
             .select("user_id", "chapter_id", "viewed_at", "received_at").distinct()
-            .withColumn("day", _day()))
+            .withColumn("day", _day()).where(F.col("day").isNotNull()))
     by_day = Window.partitionBy("user_id", "day").orderBy("viewed_at")
-    prev = F.lag("viewed_at").over(by_day)
-    inside = rows.withColumn(
-        "_internal", prev.isNotNull() & ((F.unix_micros("viewed_at") - F.unix_micros(prev)) > gap))
+    inside = rows.withColumn("_prev", F.lag("viewed_at").over(by_day)).withColumn(
+        "_internal", F.col("_prev").isNotNull()
+        & ((F.unix_micros("viewed_at") - F.unix_micros("_prev")) > gap))
     inside = inside.withColumn(
         "_run_start", F.max(F.when(F.col("_internal"), F.col("viewed_at"))).over(
             by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
