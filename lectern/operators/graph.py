@@ -43,7 +43,7 @@ def course_transitions(views: DataFrame, chapters: DataFrame) -> DataFrame:
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12,
-             max_iter: int = 1000, steps_per_store: int = 3) -> DataFrame:
+             max_iter: int = 1000, steps_per_store: int = 6) -> DataFrame:
     """PageRank of a weighted directed graph given as ``(src, dst, weight)`` edges.
 
     Nodes are the endpoints of the edges. Each node passes ``damping`` of its rank along
@@ -69,11 +69,9 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12,
 
     weighted = edges.join(edges.groupBy("src").agg(F.sum("weight").alias("_out")), "src") \
         .select("src", "dst", (F.col("weight") / F.col("_out")).alias("p"))
-    nodes = stored(weighted.select(F.col("src").alias("node"))
-                   .union(weighted.select(F.col("dst").alias("node"))).distinct()
-                   .join(weighted.select(F.col("src").alias("node"), F.lit(True).alias("_out"))
-                         .distinct(), "node", "left")
-                   .select("node", F.col("_out").isNull().alias("dangling")), "nodes")
+    nodes = stored(weighted.select(F.col("src").alias("node"), F.lit(1).alias("_out"))
+                   .unionByName(weighted.select(F.col("dst").alias("node"), F.lit(0).alias("_out")))
+                   .groupBy("node").agg((F.max("_out") == 0).alias("dangling")), "nodes")
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "node bigint, rank double")
@@ -91,7 +89,6 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12,
              .unionByName(nodes.agg(F.count_if("dangling").alias("_d")).select(
                  F.lit(0).cast("bigint").alias("node"), sink.alias("sink"),
                  (F.col("_d") / n).alias("rank"))))
-    ranks = stored(ranks, "r0")
     done = 0
     while done < max_iter:
         nxt = ranks
