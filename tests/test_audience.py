@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lectern.operators import graph as gr
 from lectern.operators.pairs import co_occurrence
 from lectern.plans import audience as pa
-from tests.oracle import assert_same, duck
+from tests.sqlcheck import assert_same, duck
 
 
 @pytest.mark.parametrize("job,sql", [

@@ -12,7 +12,7 @@ import pytest
 from lectern.operators import numeric as nm
 from lectern.plans import numbers as pn
 from lectern.sources.inline import values_source
-from tests.oracle import assert_same
+from tests.sqlcheck import assert_same
 
 CASES = [
     (pn.numeric_totals, pn.NUMERIC_TOTALS_SQL),

@@ -39,7 +39,7 @@ def _drop_batch(spark, folder: str, rows: list, name: str) -> None:
     os.replace(os.path.join(staging, part), os.path.join(folder, f"{name}.parquet"))
 
 
-def _run_in_two_rounds(spark, scratch, job):
+def _run_with_restart(spark, scratch, job):
     src = os.path.join(scratch, "src")
     os.makedirs(src)
     _drop_batch(spark, src, EVENTS[:4], "a")
@@ -50,7 +50,7 @@ def _run_in_two_rounds(spark, scratch, job):
 
 def test_ingest_is_exactly_once_across_restarts(spark, scratch_dir):
     table, ck = os.path.join(scratch_dir, "t"), os.path.join(scratch_dir, "ck")
-    got = _run_in_two_rounds(spark, scratch_dir, lambda src: sv.ingest_views(spark, src, table, ck))
+    got = _run_with_restart(spark, scratch_dir, lambda src: sv.ingest_views(spark, src, table, ck))
     rows = sorted((tuple(r) for r in got.collect()), key=str)
     expected = sorted(((*e, e[3].date()) for e in EVENTS), key=str)
     assert len(rows) == len(EVENTS)
@@ -61,7 +61,7 @@ def test_ingest_is_exactly_once_across_restarts(spark, scratch_dir):
 
 def test_dedup_drops_only_replays(spark, scratch_dir):
     table, ck = os.path.join(scratch_dir, "t"), os.path.join(scratch_dir, "ck")
-    got = _run_in_two_rounds(spark, scratch_dir, lambda src: sv.dedup_views(spark, src, table, ck))
+    got = _run_with_restart(spark, scratch_dir, lambda src: sv.dedup_views(spark, src, table, ck))
     assert got.count() == len(set(EVENTS))
 
 
@@ -73,7 +73,7 @@ def test_late_split_is_per_row(spark, scratch_dir):
         nonlocal on_time, late
         on_time, late = sv.split_late_views(spark, src, out, ck)
 
-    _run_in_two_rounds(spark, scratch_dir, job)
+    _run_with_restart(spark, scratch_dir, job)
     late_users = sorted((r.user_id, r.chapter_id) for r in late.collect())
     assert late_users == [(2, 12), (3, 12), (4, 11)]
     assert on_time.count() + late.count() == len(EVENTS)
@@ -83,7 +83,7 @@ def test_running_counts_and_progress(spark, scratch_dir):
     chapters = spark.createDataFrame([(10, 100), (11, 100), (12, 200), (12, 200), (13, None)],
                                      "chapter_id bigint, course_id bigint")
     log, ck = os.path.join(scratch_dir, "log"), os.path.join(scratch_dir, "ck")
-    counts = _run_in_two_rounds(spark, scratch_dir,
+    counts = _run_with_restart(spark, scratch_dir,
                                 lambda src: sv.course_view_counts(spark, src, chapters, log, ck))
     assert sorted(tuple(r) for r in counts.collect()) == [(100, 5, 3), (200, 2, 2)]
     log2, ck2 = os.path.join(scratch_dir, "log2"), os.path.join(scratch_dir, "ck2")
@@ -96,7 +96,7 @@ def test_running_counts_and_progress(spark, scratch_dir):
 
 def test_hourly_counts_accept_late_rows(spark, scratch_dir):
     log, ck = os.path.join(scratch_dir, "log"), os.path.join(scratch_dir, "ck")
-    got = _run_in_two_rounds(spark, scratch_dir,
+    got = _run_with_restart(spark, scratch_dir,
                              lambda src: sv.hourly_chapter_views(spark, src, log, ck))
     rows = {(r.chapter_id, r.window_start.hour, r.window_start.day): (r.views, r.viewers)
             for r in got.collect()}

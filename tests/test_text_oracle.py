@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from lectern.plans import text as pt
-from tests.oracle import assert_same
+from tests.sqlcheck import assert_same
 
 CASES = [
     (pt.word_count, pt.WORD_COUNT_SQL),

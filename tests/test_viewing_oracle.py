@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from lectern.plans import viewing as pv
-from tests.oracle import assert_same, duck
+from tests.sqlcheck import assert_same, duck
 
 CASES = [
     (pv.chapter_view_counts, pv.CHAPTER_VIEW_COUNTS_SQL),
