@@ -1,15 +1,15 @@
 """Subtitle files: cue parsing, text lines, per-file health and speaking rates.
 
 Input is one row per line: ``(file_name, course_id, chapter_id, line_no, line)``. Cue
-structure is found with window functions over each file in line order:
+structure is found with window functions in line order:
 
 * line ``i`` starts a cue when it is a number and line ``i + 1`` is a timing line;
 * each line belongs to the latest cue start at or before it (a running maximum);
 * a line after the timing line is cue text while no blank line lies between it and the
   cue's timing line (a running maximum of blank line numbers).
 
-A subtitle file is one chapter's captions, so a file is the natural unit of ordering; the
-windows never span files.
+The windows run over fixed-size blocks of each file's lines, with block-boundary values
+carried in from per-block summaries, so no file -- however long -- lands in one task.
 """
 
 from __future__ import annotations
@@ -23,24 +23,45 @@ from lectern.functions.words import words
 from lectern.operators.common import course_pairs
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
+def classify_lines(lines: DataFrame, block_lines: int = 4096) -> DataFrame:
     """Every line with its role: ``number``, ``timing``, ``text``, ``blank`` or ``stray``.
 
     Adds ``cue_line`` (line_no of the owning cue's number line, NULL outside cues) and, on
     number lines, ``cue_no``, ``start_ms`` and ``end_ms``.
+
+    Each file is cut into blocks of ``block_lines`` lines. Window functions run per
+    (file, block), so even one enormous file is spread over many tasks; what crosses a
+    block boundary -- the first line of the next block, the latest cue start and blank line
+    of the earlier blocks -- comes from one-row-per-block summaries.
     """
-    in_file = Window.partitionBy("file_name").orderBy("line_no")
-    upto = in_file.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    clean = lines.withColumn("_text", without_bom(F.col("line"), F.col("line_no")))
-    nxt = F.lead("_text").over(in_file)
-    marked = (clean
-              .withColumn("_next", nxt)
+    files = Window.partitionBy("file_name").orderBy("_block")
+    in_block = Window.partitionBy("file_name", "_block").orderBy("line_no")
+    upto = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    clean = (lines.withColumn("_text", without_bom(F.col("line"), F.col("line_no")))
+             .withColumn("_block", F.floor((F.col("line_no") - 1) / block_lines)))
+
+    heads = (clean.groupBy("file_name", "_block")
+             .agg(F.min_by("_text", F.col("line_no")).alias("_head"))
+             .withColumn("_next_head", F.lead("_head").over(files))
+             .select("file_name", "_block", "_next_head"))
+    marked = (clean.join(heads, ["file_name", "_block"])
+              .withColumn("_next", F.coalesce(F.lead("_text").over(in_block), F.col("_next_head")))
               .withColumn("_start", is_cue_number(F.col("_text")) & is_timing(F.col("_next")))
               .withColumn("_blank", is_blank(F.col("_text"))))
     marked = (marked
-              .withColumn("_cue", F.max(F.when(F.col("_start"), F.col("line_no"))).over(upto))
-              .withColumn("_last_blank",
+              .withColumn("_cue_here", F.max(F.when(F.col("_start"), F.col("line_no"))).over(upto))
+              .withColumn("_blank_here",
                           F.max(F.when(F.col("_blank"), F.col("line_no"))).over(upto)))
+    carried = (marked.groupBy("file_name", "_block")
+               .agg(F.max(F.when(F.col("_start"), F.col("line_no"))).alias("_bs"),
+                    F.max(F.when(F.col("_blank"), F.col("line_no"))).alias("_bb")))
+    before = files.rowsBetween(Window.unboundedPreceding, -1)
+    carried = carried.select("file_name", "_block",
+                             F.max("_bs").over(before).alias("_cue_before"),
+                             F.max("_bb").over(before).alias("_blank_before"))
+    marked = (marked.join(carried, ["file_name", "_block"])
+              .withColumn("_cue", F.coalesce("_cue_here", "_cue_before"))
+              .withColumn("_last_blank", F.coalesce("_blank_here", "_blank_before")))
     cue, ln = F.col("_cue"), F.col("line_no")
     is_text = (cue.isNotNull() & (ln >= cue + 2)
                & (F.coalesce(F.col("_last_blank"), F.lit(-1)) < cue + 2))

@@ -14,13 +14,16 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every lectern job relies on: UTC calendar days, adaptive execution (runtime
-# broadcast of small sides, partition coalescing, skew splitting) and ANSI arithmetic.
+# broadcast of small sides, partition coalescing, skew splitting), ANSI arithmetic, and a
+# RocksDB state store so that streaming state larger than executor memory spills to disk.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.ansi.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

@@ -250,3 +250,16 @@ def test_sessions_chain_across_days_and_ties(spark):
     assert [(g[0], g[3], g[4]) for g in got] == [(1, 91, 3), (1, 1, 1), (2, 3, 3), (2, 1, 1)]
     assert got[0][1] == naive_base and got[0][2] == naive_base + dt.timedelta(minutes=20 * 90)
     assert got[2][1] == naive_t2 and got[2][2] == naive_t2 + dt.timedelta(minutes=30)
+
+
+@pytest.mark.parametrize("block", [2, 3, 5, 4096])
+def test_cue_parsing_is_independent_of_blocks(spark, block):
+    lines = _srt_lines(spark, SRT)
+    got = sorted(tuple(r) for r in st.classify_lines(lines, block_lines=block)
+                 .select("line_no", "role", "cue_line", "cue_no", "start_ms", "end_ms").collect())
+    want = sorted(tuple(r) for r in st.classify_lines(lines, block_lines=10_000)
+                  .select("line_no", "role", "cue_line", "cue_no", "start_ms", "end_ms").collect())
+    assert got == want
+    roles = dict((r[0], r[1]) for r in got)
+    assert roles[1] == "number" and roles[2] == "timing" and roles[3] == "text"
+    assert roles[15] == "number" and roles[17] == "text" and roles[18] == "text"
