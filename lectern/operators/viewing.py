@@ -159,51 +159,55 @@ def user_course_first_last(views: DataFrame, chapters: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("active_days"))
 
 
-def user_sessions(views: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+def user_sessions(views: DataFrame, gap_seconds: int = 1800,
+                  bucket_seconds: int = 3600) -> DataFrame:
     """Split each user's views into sessions separated by gaps longer than ``gap_seconds``.
 
-    Exact repeated rows count once. The ordering window is partitioned by (user, UTC day),
-    not by user alone, so a hot account's history is spread over as many tasks as it has
-    active days:
-
-    * one pass over each (user, day) finds the starts inside the day (a view more than the
-      gap after the previous view of that day) and their running maximum;
-    * a per-(user, day) summary, ordered by day per user (one row per active day), decides
-      whether the day's first view continues the previous day's last session, and carries
-      the last session start of the earlier days;
-    * a view's session starts at the latest start at or before it: within its day if there
-      is one, otherwise the carried start.
+    Exact repeated rows count once. The ordering window is partitioned by (user, time
+    bucket of ``bucket_seconds``), not by user alone, so a hot account's history is spread
+    over as many tasks as it has active buckets:
+
+    * one pass over each (user, bucket) finds the starts inside the bucket (a view more than
+      the gap after the previous view of that bucket) and their running maximum;
+    * a per-(user, bucket) summary, ordered by bucket per user (one row per active bucket),
+      decides whether the bucket's first view continues the previous bucket's last session,
+      and carries the last session start of the earlier buckets;
+    * a view's session starts at the latest start at or before it: within its bucket if
+      there is one, otherwise the carried start.
+
+    The result does not depend on ``bucket_seconds``.
     """
     gap = gap_seconds * 1_000_000
     # The explicit NOT NULL filters match those the join below infers, so both uses of the
     # de-duplicated rows share one scan and one shuffle.
     rows = (views.where(F.col("viewed_at").isNotNull() & F.col("user_id").isNotNull())
             .select("user_id", "chapter_id", "viewed_at", "received_at").distinct()
-            .withColumn("day", _day()).where(F.col("day").isNotNull()))
-    by_day = Window.partitionBy("user_id", "day").orderBy("viewed_at")
-    inside = rows.withColumn("_prev", F.lag("viewed_at").over(by_day)).withColumn(
+            .withColumn("_bucket", F.floor(F.unix_micros("viewed_at") / (bucket_seconds * 1_000_000)))
+            .where(F.col("_bucket").isNotNull()))
+    in_bucket = Window.partitionBy("user_id", "_bucket").orderBy("viewed_at")
+    inside = rows.withColumn("_prev", F.lag("viewed_at").over(in_bucket)).withColumn(
         "_internal", F.col("_prev").isNotNull()
         & ((F.unix_micros("viewed_at") - F.unix_micros("_prev")) > gap))
     inside = inside.withColumn(
         "_run_start", F.max(F.when(F.col("_internal"), F.col("viewed_at"))).over(
-            by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+            in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
 
-    days = inside.groupBy("user_id", "day").agg(
+    buckets = inside.groupBy("user_id", "_bucket").agg(
         F.min("viewed_at").alias("_first"), F.max("viewed_at").alias("_last"),
         F.max(F.when(F.col("_internal"), F.col("viewed_at"))).alias("_inner"))
-    by_user = Window.partitionBy("user_id").orderBy("day")
+    by_user = Window.partitionBy("user_id").orderBy("_bucket")
     prev_last = F.lag("_last").over(by_user)
-    days = days.withColumn(
+    buckets = buckets.withColumn(
         "_first_starts",
         prev_last.isNull() | ((F.unix_micros("_first") - F.unix_micros(prev_last)) > gap))
-    days = days.withColumn(
-        "_day_start", F.greatest(F.col("_inner"),
+    buckets = buckets.withColumn(
+        "_bucket_start", F.greatest(F.col("_inner"),
                                  F.when(F.col("_first_starts"), F.col("_first"))))
-    days = days.withColumn(
-        "_carry", F.max("_day_start").over(by_user.rowsBetween(Window.unboundedPreceding, -1)))
+    buckets = buckets.withColumn(
+        "_carry", F.max("_bucket_start").over(by_user.rowsBetween(Window.unboundedPreceding, -1)))
 
-    sessioned = inside.join(days.select("user_id", "day", "_first", "_first_starts", "_carry"),
-                            ["user_id", "day"])
+    sessioned = inside.join(buckets.select("user_id", "_bucket", "_first", "_first_starts", "_carry"),
+                            ["user_id", "_bucket"])
     start = F.coalesce(
         F.greatest(F.col("_run_start"), F.when(F.col("_first_starts"), F.col("_first"))),
         F.col("_carry"))

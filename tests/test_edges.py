@@ -263,3 +263,15 @@ def test_cue_parsing_is_independent_of_blocks(spark, block):
     roles = dict((r[0], r[1]) for r in got)
     assert roles[1] == "number" and roles[2] == "timing" and roles[3] == "text"
     assert roles[15] == "number" and roles[17] == "text" and roles[18] == "text"
+
+
+@pytest.mark.parametrize("bucket", [60, 3600, 86400, 7 * 86400])
+def test_sessions_do_not_depend_on_buckets(spark, sf001, bucket):
+    from lectern.operators.viewing import user_sessions
+    from lectern.sources.tables import views
+
+    got = sorted(tuple(r) for r in user_sessions(views(spark, sf001), bucket_seconds=bucket)
+                 .collect())
+    want = sorted(tuple(r) for r in user_sessions(views(spark, sf001), bucket_seconds=86400)
+                  .collect())
+    assert got == want
