@@ -55,8 +55,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12,
     (undamped) what it receives. The fixed point is the PageRank vector, and each step is a
     single join and aggregation that reads the previous vector once. ``steps_per_store``
     steps are planned together and then written to the shared checkpoint folder and read
-    back, which keeps plans short and survives lost executors; the iteration stops when a
-    stored vector differs from the previous one by less than ``tol`` (L1).
+    back, which keeps plans short and survives lost executors; the iteration stops when the
+    last step of a block changed the vector by less than ``tol`` (L1).
     """
     from lectern.session import fresh_dir
 
@@ -91,8 +91,9 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12,
                  (F.col("_d") / n).alias("rank"))))
     done = 0
     while done < max_iter:
-        nxt = ranks
+        nxt, prev = ranks, ranks
         for _ in range(min(steps_per_store, max_iter - done)):
+            prev = nxt
             passed = (links.join(nxt, (F.col("src") == F.col("node"))
                                  & (F.col("src_sink") == F.col("sink")))
                       .groupBy("dst", "dst_sink").agg(F.sum(F.col("p") * F.col("rank")).alias("_in")))
@@ -101,10 +102,13 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12,
                 F.when(F.col("dst_sink"), F.col("_in"))
                 .otherwise(F.lit(base) + damping * F.col("_in")).alias("rank"))
             done += 1
-        nxt = stored(nxt, f"r{done}")
-        change = (nxt.join(ranks.withColumnRenamed("rank", "_old"), ["node", "sink"])
-                  .select(F.sum(F.abs(F.col("rank") - F.col("_old")))).first()[0])
-        ranks = nxt
+        # The last step is stored beside the step before it, so the change of that step is
+        # read from the stored table.
+        both = stored(nxt.join(prev.withColumnRenamed("rank", "_before"), ["node", "sink"], "left"),
+                      f"r{done}")
+        change = both.select(F.sum(F.abs(F.col("rank") - F.coalesce("_before", F.lit(0.0))))) \
+            .first()[0]
+        ranks = both.select("node", "sink", "rank")
         if change is None or change < tol:
             break
     result = ranks.where(~F.col("sink"))

@@ -86,7 +86,11 @@ def parse_cues(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     end_ms, text) with text lines joined by a line feed, and non-blank lines outside any cue
     as (file_name, line_no, line).
     """
-    roles = classify_lines(lines)
+    return cues_and_strays(classify_lines(lines))
+
+
+def cues_and_strays(roles: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Cues and stray lines from classified lines (see :func:`parse_cues`)."""
     return _cues(roles), roles.where(F.col("role") == "stray").select("file_name", "line_no", "line")
 
 

@@ -200,10 +200,14 @@ SELECT file_name, course_id, chapter_id, line_no, line FROM roles WHERE role = '
 
 def subtitle_cue_parse(spark: SparkSession, root: str) -> DataFrame:
     """Parse cues; the stray lines are written to a quarantine folder beside the cues."""
-    cues, stray = st.parse_cues(tb.subtitle_lines(spark, root))
+    from lectern.operators.common import kept
+
+    roles = st.classify_lines(tb.subtitle_lines(spark, root))
     out = fresh_dir(spark, "subtitle-cues")
-    cues.drop("course_id").write.parquet(f"{out}/cues")
-    stray.write.parquet(f"{out}/quarantine")
+    with kept(roles):
+        cues, stray = st.cues_and_strays(roles)
+        cues.drop("course_id").write.parquet(f"{out}/cues")
+        stray.write.parquet(f"{out}/quarantine")
     return spark.read.parquet(f"{out}/cues")
 
 
