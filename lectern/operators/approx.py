@@ -15,7 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lectern.operators.common import course_pairs, exclude_users, ranked
+from lectern.functions.time import utc_date
+from lectern.operators.common import course_pairs, exclude_users, ranked, stored
 
 HOT_ACCOUNTS = (100003,)
 
@@ -24,7 +25,7 @@ def approx_distinct_viewers(views: DataFrame, chapters: DataFrame,
                             relative_sd: float = 0.02) -> DataFrame:
     """Estimated distinct viewers per course and UTC day of viewing."""
     rows = (views.where(F.col("viewed_at").isNotNull() & F.col("chapter_id").isNotNull())
-            .select("chapter_id", F.to_date("viewed_at").alias("day"), "user_id"))
+            .select("chapter_id", utc_date("viewed_at").alias("day"), "user_id"))
     mapped = rows.join(course_pairs(chapters), "chapter_id")
     return mapped.groupBy("course_id", "day").agg(
         F.approx_count_distinct("user_id", relative_sd).cast("double").alias("viewers_estimate"))
@@ -35,7 +36,7 @@ def approx_latency_quantiles(views: DataFrame, accuracy: int = 10000) -> DataFra
     of the delivery delay in seconds (rank error about 1 / ``accuracy``)."""
     delay = ((F.unix_micros("received_at") - F.unix_micros("viewed_at")) / 1e6)
     rows = views.where(F.col("viewed_at").isNotNull()).select(
-        F.to_date("received_at").alias("day"), delay.alias("delay"))
+        utc_date("received_at").alias("day"), delay.alias("delay"))
     q = F.percentile_approx("delay", [0.5, 0.9, 0.99], accuracy)
     return rows.groupBy("day").agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
         "day", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"),
@@ -73,9 +74,10 @@ def approx_similar_courses_by_viewers(views: DataFrame, chapters: DataFrame,
     pairs = course_pairs(chapters)
     seen = (exclude_users(views, excluded).where(F.col("chapter_id").isNotNull())
             .select("user_id", "chapter_id").distinct())
-    members = seen.join(pairs, "chapter_id").select("course_id", "user_id").distinct()
+    members = stored(seen.join(pairs, "chapter_id").select("course_id", "user_id").distinct(),
+                     "course-viewers")
     n = bands * rows_per_band
-    sig = _minhash_signatures(members, "course_id", "user_id", n, seed)
+    sig = stored(_minhash_signatures(members, "course_id", "user_id", n, seed), "minhash")
     band_cols = [F.struct(F.lit(b).alias("band"),
                           F.xxhash64(*[F.col(f"h{b * rows_per_band + r}")
                                        for r in range(rows_per_band)]).alias("bucket"))

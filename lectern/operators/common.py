@@ -105,3 +105,16 @@ def kept(df: DataFrame):
         yield df
     finally:
         df.unpersist()
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once as a table in the shared checkpoint folder and return it read back.
+
+    For intermediate results that later steps read several times: the work runs once, the
+    lineage is cut, and the table survives lost executors.
+    """
+    from lectern.session import fresh_dir
+
+    path = fresh_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

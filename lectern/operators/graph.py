@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lectern.operators.common import course_pairs, exclude_users, user_courses
+from lectern.operators.common import course_pairs, exclude_users, stored, user_courses
 from lectern.operators.pairs import co_occurrence
 
 HOT_ACCOUNTS = (100003,)
@@ -136,7 +136,8 @@ def frequent_course_sets(views: DataFrame, chapters: DataFrame, min_support: flo
     from pyspark.ml.fpm import FPGrowth
 
     reached = user_courses(views, course_pairs(chapters))
-    baskets = reached.groupBy("user_id").agg(F.collect_list("course_id").alias("items"))
+    baskets = stored(reached.groupBy("user_id").agg(F.collect_list("course_id").alias("items")),
+                     "course-baskets")
     model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=1.0).fit(baskets)
     sets = model.freqItemsets
     return (sets.where(F.size("items") <= max_size)

@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lectern.operators.common import course_pairs, top_k_per_group
+from lectern.operators.common import course_pairs, stored, top_k_per_group
 from lectern.operators.graph import course_transitions, user_course_starts
+from lectern.functions.time import utc_hour, utc_weekday
 
 
 def recommend_by_coviewing(reached: DataFrame, k: int = 10) -> DataFrame:
@@ -56,7 +57,8 @@ def course_recommendations(views: DataFrame, chapters: DataFrame, k: int = 10) -
     """Ten courses per user that the user has not viewed, ranked by co-viewing."""
     from lectern.operators.common import user_courses
 
-    return recommend_by_coviewing(user_courses(views, course_pairs(chapters)), k)
+    reached = stored(user_courses(views, course_pairs(chapters)), "user-courses")
+    return recommend_by_coviewing(reached, k)
 
 
 def next_course_prediction(views: DataFrame, chapters: DataFrame, k: int = 3) -> DataFrame:
@@ -93,17 +95,17 @@ def user_features(views: DataFrame, chapters: DataFrame, top_courses: int = 16)
                    .select("user_id", F.when(F.col("_top"), F.concat(F.lit("c"), F.col("course_id")
                                                                       .cast("string")))
                            .otherwise(F.lit("c_other")).alias("key"), "n"))
-    time_keys = rows.select("user_id", F.concat(F.lit("h"), F.hour("viewed_at").cast("string"))
+    time_keys = rows.select("user_id", F.concat(F.lit("h"), utc_hour("viewed_at").cast("string"))
                             .alias("key"), F.lit(1).alias("n")) \
-        .unionByName(rows.select("user_id", F.concat(F.lit("d"), F.weekday("viewed_at")
+        .unionByName(rows.select("user_id", F.concat(F.lit("d"), (utc_weekday("viewed_at") - 1)
                                                      .cast("string")).alias("key"),
                                  F.lit(1).alias("n")))
     keyed = time_keys.unionByName(course_keys).groupBy("user_id", "key").agg(F.sum("n").alias("n"))
     group_of = F.substring("key", 1, 1)
     totals = Window.partitionBy("user_id", group_of)
     shares = keyed.withColumn("share", F.col("n") / F.sum("n").over(totals))
-    keys = ([f"h{h}" for h in range(24)] + [f"d{d}" for d in range(7)]
-            + [r["key"] for r in course_keys.select("key").distinct().collect()])
+    keys = ([f"h{h}" for h in range(24)] + [f"d{d}" for d in range(7)] + ["c_other"]
+            + [f"c{r['course_id']}" for r in popular.collect()])
     wide = shares.groupBy("user_id").pivot("key", sorted(set(keys))).agg(F.first("share"))
     size = (views.groupBy("user_id").agg(F.log1p(F.count(F.lit(1))).alias("log_views"))
             .join(course_views.groupBy("user_id").agg(
@@ -120,7 +122,9 @@ def user_clusters(views: DataFrame, chapters: DataFrame, k: int = 8, seed: int =
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import StandardScaler, VectorAssembler
 
-    features = user_features(views, chapters)
+    # Fitting the scaler and k-means and assigning segments each read the features; they
+    # are computed once and stored in the shared checkpoint folder.
+    features = stored(user_features(views, chapters), "user-features")
     inputs = [c for c in features.columns if c != "user_id"]
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=inputs, outputCol="_raw"),

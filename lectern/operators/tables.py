@@ -18,13 +18,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from lectern.functions.time import utc_date
+
 VIEW_COLUMNS = ["user_id", "chapter_id", "viewed_at", "received_at"]
 
 
 def write_views_by_date(views: DataFrame, path: str) -> DataFrame:
     """Write the log partitioned by ``view_date`` (UTC date of viewed_at; rows without a
     view time land in the NULL partition) and return the table as read back."""
-    dated = views.select(*VIEW_COLUMNS, F.to_date("viewed_at").alias("view_date"))
+    dated = views.select(*VIEW_COLUMNS, utc_date("viewed_at").alias("view_date"))
     dated.write.partitionBy("view_date").parquet(path)
     schema = dated.schema
     return views.sparkSession.read.schema(schema).parquet(path).select(*schema.names)

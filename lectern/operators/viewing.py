@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lectern.functions.time import (utc_date, utc_hour, utc_month, utc_week_start,
+                                    utc_weekday)
 from lectern.operators.common import (chapters_per_course, course_pairs, course_titles,
                                       exclude_users, kept, ranked, repeat_rows,
                                       user_chapter_views, user_courses)
@@ -22,7 +24,7 @@ HOT_ACCOUNTS = (100003,)  # the site's known automated account, left out of audi
 
 
 def _day(ts: str = "viewed_at") -> Column:
-    return F.to_date(F.col(ts))
+    return utc_date(ts)
 
 
 def chapter_view_counts(views: DataFrame) -> DataFrame:
@@ -112,8 +114,8 @@ def view_hour_profile(views: DataFrame, excluded: tuple[int, ...] = HOT_ACCOUNTS
     """View rows and viewers by UTC weekday (1 = Monday) and hour, without ``excluded``."""
     rows = exclude_users(views.where(F.col("viewed_at").isNotNull()), excluded)
     per_user = rows.groupBy(
-        (F.weekday("viewed_at") + 1).cast("int").alias("weekday"),
-        F.hour("viewed_at").cast("int").alias("hour"), "user_id").agg(F.count(F.lit(1)).alias("n"))
+        utc_weekday("viewed_at").alias("weekday"),
+        utc_hour("viewed_at").alias("hour"), "user_id").agg(F.count(F.lit(1)).alias("n"))
     return per_user.groupBy("weekday", "hour").agg(F.sum("n").alias("views"),
                                                    F.count(F.lit(1)).alias("viewers"))
 
@@ -221,7 +223,7 @@ def user_sessions(views: DataFrame, gap_seconds: int = 1800,
 def retention_cohorts(views: DataFrame) -> DataFrame:
     """Weekly retention: users of each first-view week active in each later week."""
     weeks = (views.where(F.col("viewed_at").isNotNull())
-             .select("user_id", F.to_date(F.date_trunc("week", "viewed_at")).alias("week"))
+             .select("user_id", utc_week_start("viewed_at").alias("week"))
              .distinct())
     cohort = weeks.groupBy("user_id").agg(F.min("week").alias("cohort_week"))
     active = weeks.join(cohort, "user_id").withColumn(
@@ -236,7 +238,7 @@ def monthly_course_views_pivot(views: DataFrame, chapters: DataFrame) -> DataFra
     """Distinct viewers per course by UTC calendar month, one ``m_YYYY_MM`` column per month."""
     per_month = (views.where(F.col("viewed_at").isNotNull() & F.col("chapter_id").isNotNull())
                  .select("user_id", "chapter_id",
-                         F.date_format("viewed_at", "yyyy_MM").alias("month")).distinct())
+                         utc_month("viewed_at").alias("month")).distinct())
     mapped = per_month.join(course_pairs(chapters), "chapter_id") \
         .select("course_id", "month", "user_id").distinct()
     wide = mapped.groupBy("course_id").pivot("month").agg(F.count(F.lit(1)))

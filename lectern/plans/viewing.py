@@ -443,10 +443,11 @@ def views_upsert_latest(spark: SparkSession, root: str) -> DataFrame:
     the batches already applied."""
     from pyspark.sql import functions as F
 
+    from lectern.functions.time import utc_date
     from lectern.operators.tables import merge_latest_views
 
     table = fresh_dir(spark, "latest-views")
-    batches = tb.views(spark, root).withColumn("batch", F.to_date("received_at"))
+    batches = tb.views(spark, root).withColumn("batch", utc_date("received_at"))
     merge_latest_views(batches.where(F.dayofmonth("batch") <= 15), table)
     return merge_latest_views(batches, table)
 

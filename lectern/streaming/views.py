@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
+from lectern.functions.time import utc_date, utc_hour_start
 from lectern.operators.common import course_pairs
 from lectern.streaming.sinks import (epoch_writer, latest_per_key, read_epochs,
                                      run_until_caught_up)
@@ -34,7 +35,7 @@ def view_stream(spark: SparkSession, source: str, files_per_batch: int = 4) -> D
 def ingest_views(spark: SparkSession, source: str, table: str, checkpoint: str) -> DataFrame:
     """Append every event once to ``table``, partitioned by ``ingest_date`` (UTC date of
     received_at). Returns the table as read back."""
-    stream = view_stream(spark, source).withColumn("ingest_date", F.to_date("received_at"))
+    stream = view_stream(spark, source).withColumn("ingest_date", utc_date("received_at"))
     run_until_caught_up(stream.writeStream.format("parquet").option("path", table)
                         .partitionBy("ingest_date").outputMode("append"), checkpoint)
     return spark.read.parquet(table).select(*VIEW_COLUMNS, "ingest_date")
@@ -103,7 +104,7 @@ def hourly_chapter_views(spark: SparkSession, source: str, log_dir: str,
     """
     per_user = (view_stream(spark, source)
                 .where(F.col("chapter_id").isNotNull() & F.col("viewed_at").isNotNull())
-                .groupBy("chapter_id", F.date_trunc("hour", "viewed_at").alias("window_start"),
+                .groupBy("chapter_id", utc_hour_start("viewed_at").alias("window_start"),
                          "user_id")
                 .agg(F.count(F.lit(1)).alias("views")))
     writer = epoch_writer({log_dir: _update_log(["chapter_id", "window_start", "user_id",

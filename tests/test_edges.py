@@ -275,3 +275,30 @@ def test_sessions_do_not_depend_on_buckets(spark, sf001, bucket):
     want = sorted(tuple(r) for r in user_sessions(views(spark, sf001), bucket_seconds=86400)
                   .collect())
     assert got == want
+
+
+def test_calendar_parts_ignore_the_session_time_zone(spark):
+    import datetime as dt
+
+    from lectern.functions.time import (utc_date, utc_hour, utc_hour_start, utc_month,
+                                        utc_week_start, utc_weekday)
+
+    # Made-up instants around UTC midnight, a month end and a Sunday/Monday boundary.
+    instants = [dt.datetime(2026, 3, 1, 23, 59, 59, tzinfo=dt.timezone.utc),
+                dt.datetime(2026, 3, 2, 0, 0, 1, tzinfo=dt.timezone.utc),
+                dt.datetime(1969, 12, 31, 23, 30, tzinfo=dt.timezone.utc)]
+    df = spark.createDataFrame([(t,) for t in instants], "ts timestamp")
+    cols = [utc_date("ts"), utc_hour("ts"), utc_weekday("ts"), utc_week_start("ts"),
+            utc_month("ts"), utc_hour_start("ts")]
+    original = spark.conf.get("spark.sql.session.timeZone")
+    results = []
+    try:
+        for zone in ("UTC", "America/Los_Angeles", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            results.append([tuple(r)[:5] for r in df.select(*cols).collect()])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", original)
+    assert results[0] == results[1] == results[2]
+    assert results[0][0] == (dt.date(2026, 3, 1), 23, 7, dt.date(2026, 2, 23), "2026_03")
+    assert results[0][1] == (dt.date(2026, 3, 2), 0, 1, dt.date(2026, 3, 2), "2026_03")
+    assert results[0][2] == (dt.date(1969, 12, 31), 23, 3, dt.date(1969, 12, 29), "1969_12")
