@@ -5,8 +5,8 @@ all rows, early chapters of popular courses are viewed far more than others, and
 3% of rows are replayed deliveries. Every job here aggregates to a coarse key
 (user x chapter, course x day, ...) before joining the chapter catalog, and relies on
 partial (map-side) aggregation so that a hot key ships one partial row per task instead
-of its raw rows. Distinct counts are staged as two aggregations rather than several
-``count(DISTINCT ...)`` in one, which would replicate every row once per distinct column.
+of its raw rows. Distinct counts run on such reduced rows, never with several
+``count(DISTINCT ...)`` over raw rows, which would replicate every row once per column.
 """
 
 from __future__ import annotations
@@ -39,14 +39,16 @@ def chapter_view_counts(views: DataFrame) -> DataFrame:
 
 
 def course_view_counts(views: DataFrame, chapters: DataFrame) -> DataFrame:
-    """Per course reached through the catalog: view rows, distinct viewers and chapters."""
+    """Per course reached through the catalog: view rows, distinct viewers and chapters.
+
+    The log is first reduced to one row per (user, chapter); the two distinct counts then
+    share one aggregation, which replicates only those reduced rows.
+    """
     per_user = user_chapter_views(views).select("user_id", "chapter_id", "n")
     mapped = per_user.join(course_pairs(chapters), "chapter_id")
-    viewers = mapped.groupBy("course_id", "user_id").agg(F.sum("n").alias("n")) \
-        .groupBy("course_id").agg(F.sum("n").alias("views"), F.count(F.lit(1)).alias("viewers"))
-    chapters_viewed = mapped.select("course_id", "chapter_id").distinct() \
-        .groupBy("course_id").agg(F.count(F.lit(1)).alias("chapters_viewed"))
-    return viewers.join(chapters_viewed, "course_id")
+    return mapped.groupBy("course_id").agg(
+        F.sum("n").alias("views"), F.count_distinct("user_id").alias("viewers"),
+        F.count_distinct("chapter_id").alias("chapters_viewed"))
 
 
 def distinct_views(views: DataFrame) -> DataFrame:
