@@ -62,12 +62,9 @@ def daily_course_views(views: DataFrame, chapters: DataFrame) -> DataFrame:
     """Per course and UTC day of viewing: distinct view rows and distinct viewers."""
     rows = (views.where(F.col("viewed_at").isNotNull() & F.col("chapter_id").isNotNull())
             .distinct())
-    per_user = rows.groupBy("chapter_id", _day().alias("day"), "user_id") \
-        .agg(F.count(F.lit(1)).alias("n"))
-    mapped = per_user.join(course_pairs(chapters), "chapter_id")
-    return (mapped.groupBy("course_id", "day", "user_id").agg(F.sum("n").alias("n"))
-            .groupBy("course_id", "day")
-            .agg(F.sum("n").alias("views"), F.count(F.lit(1)).alias("viewers")))
+    mapped = rows.join(course_pairs(chapters), "chapter_id")
+    return mapped.groupBy("course_id", _day().alias("day")).agg(
+        F.count(F.lit(1)).alias("views"), F.count_distinct("user_id").alias("viewers"))
 
 
 def user_view_totals(views: DataFrame, chapters: DataFrame) -> DataFrame:
