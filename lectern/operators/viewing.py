@@ -160,31 +160,27 @@ def user_course_first_last(views: DataFrame, chapters: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("active_days"))
 
 
-def user_sessions(views: DataFrame, gap_seconds: int = 1800,
-                  bucket_seconds: int = 3600) -> DataFrame:
-    """Split each user's views into sessions separated by gaps longer than ``gap_seconds``.
-
-    Exact repeated rows count once. The ordering window is partitioned by (user, time
-    bucket of ``bucket_seconds``), not by user alone, so a hot account's history is spread
-    over as many tasks as it has active buckets:
-
-    * one pass over each (user, bucket) finds the starts inside the bucket (a view more than
-      the gap after the previous view of that bucket) and their running maximum;
-    * a per-(user, bucket) summary, ordered by bucket per user (one row per active bucket),
-      decides whether the bucket's first view continues the previous bucket's last session,
-      and carries the last session start of the earlier buckets;
-    * a view's session starts at the latest start at or before it: within its bucket if
-      there is one, otherwise the carried start.
-
-    The result does not depend on ``bucket_seconds``.
+def _sessions_by_user(rows: DataFrame, gap: int) -> DataFrame:
+    """Session start of every row, ordering each user's rows in one window partition."""
+    by_user = Window.partitionBy("user_id").orderBy("viewed_at")
+    prev = F.lag("viewed_at").over(by_user)
+    flagged = rows.withColumn(
+        "_start", prev.isNull() | ((F.unix_micros("viewed_at") - F.unix_micros(prev)) > gap))
+    return flagged.withColumn(
+        "session_start", F.max(F.when(F.col("_start"), F.col("viewed_at"))).over(
+            by_user.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+
+
+def _sessions_by_bucket(rows: DataFrame, gap: int, bucket_seconds: int) -> DataFrame:
+    """Session start of every row, ordering within (user, time bucket) window partitions.
+
+    One pass per bucket finds the starts inside it and their running maximum; a
+    one-row-per-bucket summary, ordered by bucket per user, decides whether the bucket's
+    first view continues the previous bucket's last session and carries the last start of
+    the earlier buckets.
     """
-    gap = gap_seconds * 1_000_000
-    # The explicit NOT NULL filters match those the join below infers, so both uses of the
-    # de-duplicated rows share one scan and one shuffle.
-    rows = (views.where(F.col("viewed_at").isNotNull() & F.col("user_id").isNotNull())
-            .select("user_id", "chapter_id", "viewed_at", "received_at").distinct()
-            .withColumn("_bucket", F.floor(F.unix_micros("viewed_at") / (bucket_seconds * 1_000_000)))
-            .where(F.col("_bucket").isNotNull()))
+    rows = rows.withColumn(
+        "_bucket", F.floor(F.unix_micros("viewed_at") / (bucket_seconds * 1_000_000)))
     in_bucket = Window.partitionBy("user_id", "_bucket").orderBy("viewed_at")
     inside = rows.withColumn("_prev", F.lag("viewed_at").over(in_bucket)).withColumn(
         "_internal", F.col("_prev").isNotNull()
@@ -192,7 +188,6 @@ def user_sessions(views: DataFrame, gap_seconds: int = 1800,
     inside = inside.withColumn(
         "_run_start", F.max(F.when(F.col("_internal"), F.col("viewed_at"))).over(
             in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-
     buckets = inside.groupBy("user_id", "_bucket").agg(
         F.min("viewed_at").alias("_first"), F.max("viewed_at").alias("_last"),
         F.max(F.when(F.col("_internal"), F.col("viewed_at"))).alias("_inner"))
@@ -203,16 +198,35 @@ def user_sessions(views: DataFrame, gap_seconds: int = 1800,
         prev_last.isNull() | ((F.unix_micros("_first") - F.unix_micros(prev_last)) > gap))
     buckets = buckets.withColumn(
         "_bucket_start", F.greatest(F.col("_inner"),
-                                 F.when(F.col("_first_starts"), F.col("_first"))))
+                                    F.when(F.col("_first_starts"), F.col("_first"))))
     buckets = buckets.withColumn(
         "_carry", F.max("_bucket_start").over(by_user.rowsBetween(Window.unboundedPreceding, -1)))
-
-    sessioned = inside.join(buckets.select("user_id", "_bucket", "_first", "_first_starts", "_carry"),
-                            ["user_id", "_bucket"])
-    start = F.coalesce(
+    joined = inside.join(buckets.select("user_id", "_bucket", "_first", "_first_starts", "_carry"),
+                         ["user_id", "_bucket"])
+    return joined.withColumn("session_start", F.coalesce(
         F.greatest(F.col("_run_start"), F.when(F.col("_first_starts"), F.col("_first"))),
-        F.col("_carry"))
-    per_chapter = sessioned.groupBy("user_id", start.alias("session_start"), "chapter_id").agg(
+        F.col("_carry")))
+
+
+def user_sessions(views: DataFrame, gap_seconds: int = 1800, bucket_seconds: int = 3600,
+                  hot_rows: int = 1_000_000) -> DataFrame:
+    """Split each user's views into sessions separated by gaps longer than ``gap_seconds``.
+
+    Exact repeated rows count once. Most users are ordered in one window partition each.
+    Accounts with more than ``hot_rows`` rows (automated ones) are ordered within buckets
+    of ``bucket_seconds`` instead and stitched together from a per-bucket summary, so no
+    single account lands in one task. The result depends on neither parameter.
+    """
+    gap = gap_seconds * 1_000_000
+    rows = (views.where(F.col("viewed_at").isNotNull() & F.col("user_id").isNotNull())
+            .select("user_id", "chapter_id", "viewed_at", "received_at").distinct())
+    hot = (rows.groupBy("user_id").agg(F.count(F.lit(1)).alias("_rows"))
+           .where(F.col("_rows") > hot_rows).select("user_id"))
+    cols = ["user_id", "chapter_id", "viewed_at", "session_start"]
+    sessioned = (_sessions_by_user(rows.join(hot, "user_id", "left_anti"), gap).select(*cols)
+                 .unionByName(_sessions_by_bucket(rows.join(hot, "user_id", "left_semi"), gap,
+                                                  bucket_seconds).select(*cols)))
+    per_chapter = sessioned.groupBy("user_id", "session_start", "chapter_id").agg(
         F.count(F.lit(1)).alias("n"), F.max("viewed_at").alias("last"))
     return per_chapter.groupBy("user_id", "session_start").agg(
         F.max("last").alias("session_end"), F.sum("n").alias("views"),
