@@ -118,3 +118,24 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     path = fresh_dir(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank") -> DataFrame:
+    """``df`` with the 1-based position of each row in ``order`` (which must be total).
+
+    The rows are range-partitioned and sorted by Spark; each partition numbers its rows and
+    the row counts of the partitions before it (one small row per partition) give its
+    offset, so no task ever holds all rows.
+    """
+    sorted_rows = df.orderBy(*order)
+    tagged = stored(sorted_rows.select("*", F.spark_partition_id().alias("_part"),
+                                       F.monotonically_increasing_id().alias("_pos")),
+                    "global-rank")
+    counts = tagged.groupBy("_part").agg(F.min("_pos").alias("_first"),
+                                         F.count(F.lit(1)).alias("_n"))
+    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(
+        Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    return (tagged.join(offsets, "_part")
+            .withColumn(rank_col, (F.col("_offset") + F.col("_pos") - F.col("_first") + 1)
+                        .cast("bigint"))
+            .drop("_part", "_pos", "_first", "_n", "_offset"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lectern.operators.common import course_pairs, stored, top_k_per_group
+from lectern.operators.common import course_pairs, global_rank, stored, top_k_per_group
 from lectern.operators.graph import course_transitions, user_course_starts
 from lectern.functions.time import utc_hour, utc_weekday
 
@@ -35,9 +35,8 @@ def recommend_by_coviewing(reached: DataFrame, k: int = 10) -> DataFrame:
     scored = (reached.withColumnRenamed("course_id", "seen").join(both, "seen")
               .groupBy("user_id", "course_id").agg(F.sum("together").alias("score")))
     popularity = reached.groupBy("course_id").agg(F.count(F.lit(1)).alias("popularity"))
-    by_rank = popularity.withColumn(
-        "pop_rank", F.row_number().over(Window.orderBy(F.col("popularity").desc(),
-                                                       F.col("course_id").asc())))
+    by_rank = global_rank(popularity, [F.col("popularity").desc(), F.col("course_id").asc()],
+                          "pop_rank")
     needs = reached.groupBy("user_id").agg(F.count(F.lit(1)).alias("_seen"))
     fill = (needs.select("user_id", F.explode(F.sequence(F.lit(1), F.col("_seen") + k))
                          .alias("pop_rank"))

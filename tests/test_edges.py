@@ -304,3 +304,17 @@ def test_calendar_parts_ignore_the_session_time_zone(spark):
     assert results[0][0] == (dt.date(2026, 3, 1), 23, 7, dt.date(2026, 2, 23), "2026_03")
     assert results[0][1] == (dt.date(2026, 3, 2), 0, 1, dt.date(2026, 3, 2), "2026_03")
     assert results[0][2] == (dt.date(1969, 12, 31), 23, 3, dt.date(1969, 12, 29), "1969_12")
+
+
+def test_global_rank_spans_partitions(spark):
+    from pyspark.sql import functions as F
+
+    from lectern.operators.common import global_rank
+
+    # Made-up scores with ties broken by id, spread over several partitions.
+    df = spark.createDataFrame([(i, (i * 37) % 11) for i in range(500)], "id bigint, score int") \
+        .repartition(7)
+    got = {r.id: r.rank for r in global_rank(df, [F.col("score").desc(), F.col("id").asc()])
+           .collect()}
+    expected = sorted(range(500), key=lambda i: (-((i * 37) % 11), i))
+    assert got == {i: pos + 1 for pos, i in enumerate(expected)}
