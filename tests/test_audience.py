@@ -210,3 +210,55 @@ def test_user_clusters_cover_active_users(spark, sf001):
     assert len(rows) == users
     assert len({r.user_id for r in rows}) == users
     assert {r.cluster for r in rows} <= set(range(8))
+
+
+def _held_out(spark, root):
+    """Views without each user's last started course (users with two or more), and the
+    withheld (user, course) pairs."""
+    from pyspark.sql import Window
+
+    from lectern.operators.common import course_pairs
+    from lectern.sources import tables as tb
+
+    views, chapters = tb.views(spark, root), tb.chapters(spark, root)
+    starts = gr.user_course_starts(views, chapters)
+    order = Window.partitionBy("user_id").orderBy(F.col("first_view").desc(),
+                                                  F.col("course_id").desc())
+    last = (starts.withColumn("_r", F.row_number().over(order))
+            .withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("user_id")))
+            .where((F.col("_r") == 1) & (F.col("_n") >= 2)).select("user_id", "course_id"))
+    held_chapters = last.join(course_pairs(chapters), "course_id").select("user_id", "chapter_id")
+    train = views.join(held_chapters, ["user_id", "chapter_id"], "left_anti")
+    return train, chapters, {(r.user_id, r.course_id) for r in last.collect()}
+
+
+def test_recommendations_match_popularity_on_held_out_courses(spark, sf01):
+    from lectern.operators import models as ml
+    from lectern.operators.common import course_pairs, user_courses
+
+    train, chapters, held = _held_out(spark, sf01)
+    recs = {(r.user_id, r.course_id) for r in ml.course_recommendations(train, chapters).collect()}
+    hits = len(held & recs)
+    reached = user_courses(train, course_pairs(chapters)).collect()
+    seen, popularity = {}, {}
+    for r in reached:
+        seen.setdefault(r.user_id, set()).add(r.course_id)
+        popularity[r.course_id] = popularity.get(r.course_id, 0) + 1
+    ranked_courses = sorted(popularity, key=lambda c: (-popularity[c], c))
+    baseline = 0
+    for user, course in held:
+        top = [c for c in ranked_courses if c not in seen.get(user, set())][:10]
+        baseline += course in top
+    assert hits >= 0.95 * baseline
+
+
+def test_next_course_prediction_beats_chance_on_held_out_courses(spark, sf01):
+    from lectern.operators import models as ml
+
+    train, chapters, held = _held_out(spark, sf01)
+    preds = {(r.user_id, r.course_id) for r in ml.next_course_prediction(train, chapters).collect()}
+    users = {u for u, _ in held}
+    predicted_users = {u for u, _ in preds} & users
+    n_courses = chapters.where("course_id IS NOT NULL").select("course_id").distinct().count()
+    hit_rate = len(held & preds) / max(1, len(predicted_users))
+    assert hit_rate > 2 * 3 / n_courses
