@@ -27,10 +27,14 @@ def with_sqrt(df: DataFrame, col: str = "value") -> DataFrame:
                      F.sqrt(_c(col).cast("double")).alias("square_root"))
 
 
+# Text of a square-root line: the number, then its root in Java's double text.
+SQRT_LINE_FORMAT = "Square root for %s is %s"
+
+
 def sqrt_line(number: Column, root: Column) -> Column:
     """``Square root for <n> is <root>`` with the root in Java's double text."""
-    return F.concat(F.lit("Square root for "), number.cast("string"), F.lit(" is "),
-                    java_double_text(root))
+    return F.when(number.isNotNull(),
+                  F.format_string(SQRT_LINE_FORMAT, number.cast("string"), java_double_text(root)))
 
 
 def format_sqrt(df: DataFrame, col: str = "value") -> DataFrame:

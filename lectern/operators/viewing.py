@@ -289,7 +289,7 @@ def user_course_progress(views: DataFrame, chapters: DataFrame) -> DataFrame:
                     (F.col("chapters_seen") / F.col("chapters_in_course")).alias("completion")))
 
 
-# Completion bands of the course score: (lower limit, exclusive, points), highest first.
+# Completion bands of the course score: (completion above this share, points), highest first.
 SCORE_BANDS = ((0.9, 10), (0.5, 4), (0.25, 2))
 
 
