@@ -67,6 +67,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12,
         df.write.parquet(f"{work}/{name}")
         return spark.read.parquet(f"{work}/{name}")
 
+    # The edges are usually derived from the whole view log; they are computed once.
+    edges = stored(edges.select("src", "dst", "weight"), "edges")
     weighted = edges.join(edges.groupBy("src").agg(F.sum("weight").alias("_out")), "src") \
         .select("src", "dst", (F.col("weight") / F.col("_out")).alias("p"))
     nodes = stored(weighted.select(F.col("src").alias("node"), F.lit(1).alias("_out"))
