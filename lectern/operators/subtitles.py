@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from lectern.functions.subtitles import (BOM, is_blank, is_cue_number, is_timing,
                                          timing_end_ms, timing_start_ms, trimmed, without_bom)
 from lectern.functions.words import words
-from lectern.operators.common import course_pairs
+from lectern.operators.common import course_pairs, stored
 
 
 def classify_lines(lines: DataFrame, block_lines: int = 4096) -> DataFrame:
@@ -121,7 +121,7 @@ def subtitle_text_lines(lines: DataFrame) -> DataFrame:
 
 def subtitle_file_report(lines: DataFrame) -> DataFrame:
     """Per file: lines, cues, stray lines, a leading byte-order mark and repeated cues."""
-    roles = classify_lines(lines)
+    roles = stored(classify_lines(lines), "subtitle-roles")
     per_file = roles.groupBy("file_name").agg(
         F.min("chapter_id").alias("chapter_id"),
         F.count(F.lit(1)).alias("lines"),
@@ -140,7 +140,7 @@ def subtitle_file_report(lines: DataFrame) -> DataFrame:
 
 def chapter_speaking_rate(lines: DataFrame) -> DataFrame:
     """Per chapter with cues: cues, words spoken, speech time and words per minute."""
-    roles = classify_lines(lines)
+    roles = stored(classify_lines(lines), "subtitle-roles")
     cues = roles.where(F.col("role") == "number").groupBy("chapter_id").agg(
         F.count(F.lit(1)).alias("cues"),
         F.sum(F.col("end_ms") - F.col("start_ms")).alias("speech_ms"))
