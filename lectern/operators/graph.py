@@ -34,7 +34,11 @@ def course_transitions(views: DataFrame, chapters: DataFrame) -> DataFrame:
 
     The ordering window is per user over that user's courses, which the catalog bounds.
     """
-    starts = user_course_starts(views, chapters)
+    return transitions_from_starts(user_course_starts(views, chapters))
+
+
+def transitions_from_starts(starts: DataFrame) -> DataFrame:
+    """Users per (from_course, to_course) from (user_id, course_id, first_view) rows."""
     w = Window.partitionBy("user_id").orderBy("first_view", "course_id")
     steps = starts.select(F.col("course_id").alias("from_course"),
                           F.lead("course_id").over(w).alias("to_course"))

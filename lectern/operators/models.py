@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lectern.operators.common import course_pairs, global_rank, stored, top_k_per_group
-from lectern.operators.graph import course_transitions, user_course_starts
+from lectern.operators.graph import transitions_from_starts, user_course_starts
 from lectern.functions.time import utc_hour, utc_weekday
 
 
@@ -67,10 +67,10 @@ def next_course_prediction(views: DataFrame, chapters: DataFrame, k: int = 3) ->
     user's last course, weighted by how many users made that step; courses the user
     already viewed are skipped. Output: (user_id, last_course, rank, course_id, users).
     """
-    starts = user_course_starts(views, chapters)
+    starts = stored(user_course_starts(views, chapters), "course-starts")
     last = starts.groupBy("user_id").agg(
         F.max_by("course_id", F.struct("first_view", "course_id")).alias("last_course"))
-    steps = course_transitions(views, chapters)
+    steps = transitions_from_starts(starts)
     candidates = last.join(steps, last["last_course"] == steps["from_course"]) \
         .select("user_id", "last_course", F.col("to_course").alias("course_id"), "users")
     fresh = candidates.join(starts.select("user_id", "course_id"), ["user_id", "course_id"],
