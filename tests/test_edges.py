@@ -318,3 +318,15 @@ def test_global_rank_spans_partitions(spark):
            .collect()}
     expected = sorted(range(500), key=lambda i: (-((i * 37) % 11), i))
     assert got == {i: pos + 1 for pos, i in enumerate(expected)}
+
+
+@pytest.mark.parametrize("chunk", [1, 3, 4096])
+def test_repeat_rows_across_chunks(spark, chunk):
+    from lectern.operators.common import repeat_rows
+
+    counts = [0, 1, 2, 3, 4, 7, 10]
+    df = spark.createDataFrame([(i, c) for i, c in enumerate(counts)], "id int, n bigint")
+    got = {}
+    for r in repeat_rows(df, "n", chunk=chunk).collect():
+        got[r.id] = got.get(r.id, 0) + 1
+    assert got == {i: c for i, c in enumerate(counts) if c > 0}
