@@ -6,17 +6,24 @@ Tokenizer files come from the folder that the environment variable TOKENIZER_DIR
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from hashlib import sha256
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lectern.llm.chat import format_conversations, read_turns, unescape
 from lectern.llm.documents import row_key
+from lectern.llm.language import identify_languages, learn_languages
 from lectern.llm.leaks import find_leaks
 from lectern.llm.near_dups import near_duplicates
 from lectern.llm.packing import pack_documents
 from lectern.llm.quality import RuleModel, fit_rules, score_quality
+from lectern.llm.repeats import remove_repeats
 from lectern.llm.secrets import BASE_KINDS, find_secrets
+from lectern.llm.token_files import document_places, read_token_files, write_token_files
+from lectern.session import fresh_dir
 from lectern.sources.tables import read_table
 
 GOOD_ENOUGH = 0.3
@@ -81,3 +88,44 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     scored = score_quality(docs, quality_model(spark, docs, root))
     return scored.select("doc_id", in_fold(5, 0).alias("held_out"), "score",
                          (F.col("score") >= GOOD_ENOUGH).cast("int").alias("predicted"))
+
+
+def languages_of_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document, learned from the documents outside the held-out fold."""
+    docs = read_table(spark, root, "documents")
+    model = learn_languages(docs.where(~in_fold(4, 2)))
+    found = identify_languages(docs, model)
+    return found.select("doc_id", in_fold(4, 2).alias("held_out"), "lang_pred", "score")
+
+
+def token_file_places(spark: SparkSession, root: str) -> DataFrame:
+    """Write all documents as token files and say, from the files, where each one lies."""
+    path = fresh_dir(spark, "token-files")
+    write_token_files(read_table(spark, root, "documents"), path, tokenizer_file("word_bpe_49k.json"), end_id=1)
+    return document_places(read_token_files(spark, path))
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations and digest what is read back from the result."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for row in batch.to_pylist():
+                data = row["formatted"].encode()
+                turns = read_turns(data)
+                learned = "".join(unescape(data[a:a + n]).decode() for a, n in zip(row["loss_starts"], row["loss_lengths"]))
+                whole = "".join(f"{role}\n{text}\n" for role, text in turns)
+                rows.append({"conv_id": row["conv_id"], "n_turns": len(turns), "turns_sha256": sha256(whole.encode()).hexdigest(),
+                             "loss_chars": len(learned), "loss_sha256": sha256(learned.encode()).hexdigest(),
+                             "formatted_chars": len(row["formatted"])})
+            if rows:
+                yield pa.RecordBatch.from_pylist(rows)
+
+    return format_conversations(turns).mapInArrow(
+        run, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of each document repeat an earlier passage, and a digest of the rest."""
+    left = remove_repeats(read_table(spark, root, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
