@@ -9,6 +9,7 @@ scoring a corpus runs inside the scan without Python.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -22,26 +23,31 @@ from lectern.operators.common import stored
 STATISTICS = ("log_words", "word_length", "marks", "capitals", "distinct", "repeats", "lines")
 
 
-def with_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` with the columns of STATISTICS over the whole text (null counts as empty).
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often and wherever it is used."""
+    return F.get(F.transform(F.array(value), lambda v: use(v)), F.lit(0))
+
+
+def statistics(text: Column) -> Column:
+    """A struct of STATISTICS over a whole text (null counts as empty).
 
     Shares lie between 0 and 1: marks and capitals among the characters, distinct words and
     words that repeat the one before among the words.
     """
-    t = F.coalesce(F.col(text), F.lit(""))
-    base = docs.withColumn("_words", F.split(t, " ")).withColumn("_chars", F.greatest(F.length(t), F.lit(1)))
-    words, chars = F.col("_words"), F.col("_chars")
-    many = F.size(words)
-    columns = {
-        "log_words": F.log(many.cast("double")),
-        "word_length": chars / many,
-        "marks": F.length(F.regexp_replace(t, r"[\p{L}\p{N}\s]+", "")) / chars,
-        "capitals": F.length(F.regexp_replace(t, r"[^\p{Lu}]+", "")) / chars,
-        "distinct": F.size(F.array_distinct(words)) / many,
-        "repeats": F.size(F.filter(words, lambda w, i: (i > 0) & (w == F.get(words, i - 1)))) / many,
-        "lines": (F.length(t) - F.length(F.replace(t, F.lit("\n"), F.lit("")))) / many,
-    }
-    return base.withColumns(columns).drop("_words", "_chars")
+    def measured(doc: Column) -> Column:
+        t, words = doc["text"], doc["words"]
+        chars, many = F.greatest(F.length(t), F.lit(1)), F.size(words)
+        return F.struct(
+            F.log(many.cast("double")).alias("log_words"),
+            (chars / many).alias("word_length"),
+            (F.length(F.regexp_replace(t, r"[\p{L}\p{N}\s]+", "")) / chars).alias("marks"),
+            (F.length(F.regexp_replace(t, r"[^\p{Lu}]+", "")) / chars).alias("capitals"),
+            (F.size(F.array_distinct(words)) / many).alias("distinct"),
+            (F.size(F.filter(words, lambda w, i: (i > 0) & (w == F.get(words, i - 1)))) / many).alias("repeats"),
+            ((F.length(t) - F.length(F.replace(t, F.lit("\n"), F.lit("")))) / many).alias("lines"))
+
+    t = F.coalesce(text, F.lit(""))
+    return once(F.struct(t.alias("text"), F.split(t, " ").alias("words")), measured)
 
 
 @dataclass(frozen=True)
@@ -50,8 +56,8 @@ class Rule:
 
     terms: tuple[tuple[str, bool, float], ...]
 
-    def column(self) -> Column:
-        return reduce(Column.__and__, [F.col(s) > v if above else F.col(s) <= v for s, above, v in self.terms])
+    def column(self, stats: Column) -> Column:
+        return reduce(Column.__and__, [stats[s] > v if above else stats[s] <= v for s, above, v in self.terms])
 
 
 @dataclass(frozen=True)
@@ -59,11 +65,12 @@ class RuleModel:
     intercept: float
     weights: dict[Rule, float]
 
-    def score(self) -> Column:
-        """The probability of label 1 as an expression over the statistics."""
-        total = reduce(Column.__add__, [F.when(r.column(), F.lit(w)).otherwise(F.lit(0.0))
-                                        for r, w in self.weights.items()], F.lit(self.intercept))
-        return 1 / (1 + F.exp(-total))
+    def score(self, text: Column) -> Column:
+        """The probability of label 1 as an expression over a text column."""
+        def total(stats: Column) -> Column:
+            return reduce(Column.__add__, [F.when(rule.column(stats), F.lit(w)).otherwise(F.lit(0.0))
+                                           for rule, w in self.weights.items()], F.lit(self.intercept))
+        return 1 / (1 + F.exp(-once(statistics(text), total)))
 
 
 def tree_rules(description: str) -> list[Rule]:
@@ -93,7 +100,7 @@ def fit_rules(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, trees:
     sample = (labels.where("doc_id IS NOT NULL AND label IS NOT NULL").groupBy("doc_id")
               .agg(F.min("label").alias("label")).orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id").limit(max_rows))
     rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-    rows = stored(with_statistics(rows).select(F.col("label").cast("double"), *STATISTICS), "quality-sample")
+    rows = stored(rows.select(F.col("label").cast("double"), statistics(F.col("text")).alias("stats")), "quality-sample")
     counts = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
     if len(counts) < 2:
         return RuleModel({0.0: -5.0, 1.0: 5.0}.get(next(iter(counts), None), 0.0), {})
@@ -101,11 +108,11 @@ def fit_rules(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, trees:
     rows = rows.withColumn("weight", F.when(F.col("label") == 1, half / counts[1.0]).otherwise(half / counts[0.0]))
     forest = RandomForestClassifier(labelCol="label", weightCol="weight", featuresCol="features", numTrees=trees,
                                     maxDepth=depth, seed=seed, minInstancesPerNode=2)
-    grown = forest.fit(rows.select("label", "weight", array_to_vector(F.array(*STATISTICS)).alias("features")))
+    grown = forest.fit(rows.select("label", "weight", array_to_vector(F.array(*[F.col("stats")[s] for s in STATISTICS])).alias("features")))
     rules = tree_rules(grown.toDebugString)
     if not rules:
         return RuleModel(0.0, {})
-    held = F.array(*[rule.column().cast("double") for rule in rules])
+    held = F.array(*[rule.column(F.col("stats")).cast("double") for rule in rules])
     lasso = LogisticRegression(labelCol="label", weightCol="weight", featuresCol="features", elasticNetParam=1.0,
                                regParam=penalty, standardization=False, maxIter=60)
     fitted = lasso.fit(rows.select("label", "weight", array_to_vector(held).alias("features")))
@@ -115,6 +122,4 @@ def fit_rules(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, trees:
 
 def score_quality(docs: DataFrame, model: RuleModel) -> DataFrame:
     """``docs`` with a column ``score`` (0 to 1) computed from the text alone."""
-    kept = [F.col(f"_doc.`{c}`") for c in docs.columns if c != "score"]
-    packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_doc"), F.col("text").alias("_text"))
-    return with_statistics(packed, "_text").select(*kept, model.score().alias("score"))
+    return docs.withColumn("score", model.score(F.col("text")))
