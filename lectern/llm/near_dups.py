@@ -1,15 +1,16 @@
 """Near-duplicate documents: a multi-index Hamming join over b-bit MinHash signatures.
 
 Texts are compared as sets of five-word shingles (A-Z lower-cased). A signature has 32
-components of 16 bits, cut into 8 chunks of 4. If two signatures differ in at most 15
-components, some chunk has at most one difference; so each signature is filed under every
-chunk with each one of its components left out, and no such pair can be missed. Pairs at the
-similarity threshold differ in 8 components on average, and those beyond 15 usually still
-meet. Every link is confirmed on the full sets.
+components of 16 bits, cut into 8 chunks of 4. If two signatures differ in
+at most 15 components, some chunk has at most one difference; so each signature is filed under
+every chunk with each one of its components left out, and no such pair can be missed. Pairs
+at the similarity threshold differ in 8 components on average, and those beyond 15 usually
+still meet. Every link is confirmed on the full sets.
 
 Large groups of copies stay cheap: equal sets are joined first, then each set is compared
-with the one hub of its files that it meets most often; only sets that those links leave in
-different components are compared with each other.
+with the one hub of its files that it meets most often. Sets that those links leave in
+different components have longer sketches compared with all others in the same file, block by
+block. Of the near ones the nearest are confirmed first, then those still apart.
 """
 
 from __future__ import annotations
@@ -28,7 +29,9 @@ from lectern.operators.common import stored
 
 WORDS = 5
 CHUNKS, PARTS = 8, 4
-FAR = 21  # components in which no pair at the threshold differs, but for one in a million
+SKETCH = 256
+FAR = 96  # components of a sketch in which no pair at the threshold differs, but for one in a million
+BLOCK = 2000
 
 
 def _sets(texts: pa.Array) -> list[np.ndarray]:
@@ -43,15 +46,16 @@ def _names(sets: list[np.ndarray]) -> list[bytes | None]:
             for s in sets]
 
 
-def _signatures(sets: list[np.ndarray]) -> list[bytes | None]:
+def _signatures(sets: list[np.ndarray], components: int, kind: str) -> list[bytes | None]:
+    """The low bits of that many least hashes of each set, None for empty ones."""
     full = [s for s in sets if len(s)]
     if not full:
         return [None] * len(sets)
     values = np.concatenate(full)
     starts = np.concatenate([[0], np.cumsum([len(s) for s in full])[:-1]])
-    salts = mix(np.arange(CHUNKS * PARTS, dtype=np.uint64), 5) | np.uint64(1)
+    salts = mix(np.arange(components, dtype=np.uint64), 5) | np.uint64(1)
     least = np.stack([np.minimum.reduceat(values * salt, starts) for salt in salts], axis=1)
-    rows = iter((mix(least, 6) & np.uint64(0xFFFF)).astype("<u2"))
+    rows = iter(mix(least, 6).astype(kind))
     return [next(rows).tobytes() if len(s) else None for s in sets]
 
 
@@ -62,7 +66,7 @@ def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sets = _sets(texts[a:b])
             yield pa.record_batch({"doc_id": ids[a:b], "row_key": keys[a:b], "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
                                    "node": pa.array(_names(sets), pa.binary()),
-                                   "signature": pa.array(_signatures(sets), pa.binary())})
+                                   "signature": pa.array(_signatures(sets, CHUNKS * PARTS, "<u2"), pa.binary())})
 
 
 def _files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,13 +89,53 @@ def _files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                    "node": nodes.take(pa.array(np.repeat(np.arange(n), CHUNKS)))})
 
 
-def _close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The pairs whose signatures are near enough for their sets to be compared."""
+def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        if batch.num_rows:
-            x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), dtype="<u2")
-                    .reshape(batch.num_rows, CHUNKS * PARTS) for c in ("x", "y"))
-            yield batch.select(["a", "b"]).filter(pa.array((x != y).sum(axis=1) <= FAR))
+        for a, b in slices(batch.column("text")):
+            part = batch.slice(a, b - a)
+            sketches = _signatures(_sets(part.column("text")), SKETCH, "u1")
+            yield part.append_column("sketch", pa.array(sketches, pa.binary()))
+
+
+def _near_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The near pairs of nodes with different labels within each group of rows, which are sorted by group.
+
+    A group is one file, or two of its blocks; then only pairs across the blocks count.
+    """
+    def pairs(rows: pa.Table) -> pa.RecordBatch:
+        group = rows["group"].to_numpy()
+        label, side = rows["label"].to_numpy(), rows["side"].to_numpy()
+        nodes = rows["node"].combine_chunks()
+        sketches = np.frombuffer(b"".join(rows["sketch"].to_pylist()), dtype=np.uint8).reshape(-1, SKETCH)
+        left, right, apart = [], [], []
+        bounds = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1], [True]]))
+        for start, end in zip(bounds[:-1], bounds[1:]):
+            two = side[start] != side[end - 1]
+            for i in range(start, end - 1):
+                later = slice(i + 1, end)
+                maybe = np.flatnonzero((label[later] != label[i]) & ((side[later] != side[i]) if two else True)) + i + 1
+                if len(maybe):
+                    differ = (sketches[maybe] != sketches[i]).sum(axis=1)
+                    near = maybe[differ <= FAR]
+                    left += [i] * len(near)
+                    right += near.tolist()
+                    apart += differ[differ <= FAR].tolist()
+        return pa.record_batch({"a": nodes.take(pa.array(left, pa.int64())), "b": nodes.take(pa.array(right, pa.int64())),
+                                "apart": pa.array(apart, pa.int32())})
+
+    open_rows = None  # of the last group, which may go on in the next batch
+    for batch in batches:
+        rows = pa.Table.from_batches([batch])
+        if open_rows is not None:
+            rows = pa.concat_tables([open_rows, rows])
+        if rows.num_rows:
+            group = rows["group"].to_numpy()
+            last = int(np.flatnonzero(group == group[-1])[0])
+            if last:
+                yield pairs(rows.slice(0, last))
+            open_rows = rows.slice(last)
+    if open_rows is not None:
+        yield pairs(open_rows)
 
 
 def _confirm(percent: int):
@@ -124,36 +168,50 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
                    "near-dup-nodes")
     filed = nodes.select("node", "signature").mapInArrow(_files, "file long, node binary")
     same_file = Window.partitionBy("file")
-    met = stored(filed.withColumn("hub", F.min("node").over(same_file))
-                 .withColumn("last", F.max("node").over(same_file))
-                 .where("hub != last").select("file", "node", "hub"), "near-dup-files")
+    met = stored(filed.withColumn("n", F.count(F.lit(1)).over(same_file)).where("n > 1"), "near-dup-files")
     some = nodes.join(met.select("node").distinct(), "node")
     texts = stored(docs.join(some.select("node", F.col("first_id").alias("doc_id")), "doc_id")
-                   .groupBy("node").agg(F.min("text").alias("text")), "near-dup-texts")
+                   .groupBy("node").agg(F.min("text").alias("text"))
+                   .mapInArrow(_sketched, "node binary, text string, sketch binary"), "near-dup-texts")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
-        near = (pairs.join(nodes.select(F.col("node").alias("a"), F.col("signature").alias("x")), "a")
-                .join(nodes.select(F.col("node").alias("b"), F.col("signature").alias("y")), "b")
-                .select("a", "b", "x", "y").mapInArrow(_close, "a binary, b binary"))
-        both = (near.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
+        both = (pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
                 .join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b"))
         return stored(both.select("a", "b", "text_a", "text_b")
                       .mapInArrow(_confirm(percent), "a binary, b binary"), "near-dup-links")
 
-    to_hub = (met.where("node != hub").groupBy("node", "hub").agg(F.count(F.lit(1)).alias("n"))
+    # The node that meets most others is the least edited one of its group, and so the best hub.
+    reach = met.groupBy("node").agg(F.sum("n").alias("reach"))
+    to_hub = (met.join(reach, "node").withColumn("hub", F.max(F.struct("reach", "node")).over(same_file)["node"])
+              .where("node != hub").groupBy("node", "hub").agg(F.count(F.lit(1)).alias("n"))
               .groupBy("node").agg(F.max(F.struct("n", "hub")).alias("best"))
               .select(F.col("best.hub").alias("a"), F.col("node").alias("b")))
     links = confirmed(to_hub)
     label = components(links)
     apart = (met.select("file", "node").join(label, "node", "left")
-             .withColumn("label", F.coalesce("label", "node"))
+             .withColumn("label", F.xxhash64(F.coalesce("label", "node")))
              .withColumn("low", F.min("label").over(same_file)).withColumn("high", F.max("label").over(same_file))
-             .where("low != high").select("file", "node", "label"))
-    apart = stored(apart, "near-dup-apart")
-    rest = (apart.select("file", F.col("node").alias("a"), F.col("label").alias("la"))
-            .join(apart.select("file", F.col("node").alias("b"), F.col("label").alias("lb")), "file")
-            .where("la < lb").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    label = components(links.unionByName(confirmed(rest)))
+             .withColumn("blocks", F.ceil(F.count(F.lit(1)).over(same_file) / BLOCK).cast("int"))
+             .where("low != high").join(texts.select("node", "sketch"), "node")
+             .withColumn("side", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .withColumn("group", F.xxhash64("file", F.least("side", "other"), F.greatest("side", "other"))))
+    rest = (apart.select("group", "side", "label", "node", "sketch").repartition("group").sortWithinPartitions("group", "side")
+            .mapInArrow(_near_pairs, "a binary, b binary, apart int")
+            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "apart").distinct())
+    rest = stored(rest, "near-dup-pairs")
+    # The nearest partner of each set first; that joins most, and leaves few pairs to compare.
+    nearest = (rest.groupBy("a").agg(F.min(F.struct("apart", "b"))["b"].alias("b"))
+               .unionByName(rest.groupBy("b").agg(F.min(F.struct("apart", "a"))["a"].alias("a"))).distinct())
+    links = links.unionByName(confirmed(nearest))
+    label = components(links)
+    open_pairs = (rest.join(nearest, ["a", "b"], "left_anti")
+                  .join(label.select(F.col("node").alias("a"), F.col("label").alias("la")), "a", "left")
+                  .join(label.select(F.col("node").alias("b"), F.col("label").alias("lb")), "b", "left")
+                  .where("NOT coalesce(la, a) <=> coalesce(lb, b)").select("a", "b"))
+    last = confirmed(open_pairs)
+    if not last.isEmpty():
+        label = components(links.unionByName(last))
 
     named = (nodes.select("node", "first_id").join(label, "node", "left")
              .withColumn("label", F.coalesce("label", "node")))
