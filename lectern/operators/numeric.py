@@ -112,7 +112,7 @@ def decimal_exact_sum(samples: DataFrame, col: str = "real_value", scale: int =
     """
     c = F.col(col)
     ok = _finite(c) & (F.abs(c) < EXACT_SUM_LIMIT)
-    exact = F.round(F.when(ok, c).cast("decimal(38,18)"), scale).cast(f"decimal(38,{scale})")
+    exact = F.when(ok, c).cast(f"decimal(38,{scale})")
     return samples.agg(
         F.sum(exact).cast(f"decimal(38,{scale})").alias("total"),
         F.count_if(ok).alias("summed"),

@@ -248,14 +248,17 @@ def retention_cohorts(views: DataFrame) -> DataFrame:
 
 
 def monthly_course_views_pivot(views: DataFrame, chapters: DataFrame) -> DataFrame:
-    """Distinct viewers per course by UTC calendar month, one ``m_YYYY_MM`` column per month."""
-    per_month = (views.where(F.col("viewed_at").isNotNull() & F.col("chapter_id").isNotNull())
+    """Distinct viewers per course by UTC calendar month, one ``m_YYYY_MM`` column per month.
+
+    A course whose views all lack a time has a row of zeros.
+    """
+    per_month = (views.where(F.col("chapter_id").isNotNull())
                  .select("user_id", "chapter_id",
                          utc_month("viewed_at").alias("month")).distinct())
     mapped = per_month.join(course_pairs(chapters), "chapter_id") \
         .select("course_id", "month", "user_id").distinct()
     wide = mapped.groupBy("course_id").pivot("month").agg(F.count(F.lit(1)))
-    months = sorted(c for c in wide.columns if c != "course_id")
+    months = sorted(c for c in wide.columns if c not in ("course_id", "null"))
     return wide.select("course_id", *[F.coalesce(F.col(m), F.lit(0)).cast("bigint").alias(f"m_{m}")
                                       for m in months])
 
@@ -369,15 +372,14 @@ def sampled_course_views(views: DataFrame, chapters: DataFrame, fraction: float
     """A stratified sample: every mapped view row kept with probability ``fraction``, drawn
     independently per course.
 
-    Each row gets a uniform draw in the scan, before any shuffle, so the draw is fixed by
-    the input files and the seed; mixing it with the course id gives an independent draw
-    per course for rows mapped to several courses. Reruns on the same input return the same
-    rows whatever the join strategy or partition count.
+    A row's draw is a hash of its values, its number among equal rows, the course and the
+    seed. So the same rows give the same sample, however the files are split or ordered.
     """
     cols = ["user_id", "chapter_id", "viewed_at", "received_at"]
-    drawn = views.where(F.col("chapter_id").isNotNull()).withColumn("_u", F.rand(seed))
-    mapped = drawn.join(course_pairs(chapters), "chapter_id")
-    mixed = F.xxhash64(F.col("_u"), F.col("course_id"), F.lit(seed))
+    copies = (views.where(F.col("chapter_id").isNotNull()).groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+              .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_n").cast("int")))))
+    mapped = copies.join(course_pairs(chapters), "chapter_id")
+    mixed = F.xxhash64(*cols, "_copy", "course_id", F.lit(seed))
     unit = (F.abs(mixed % 1_000_000_007) / F.lit(1_000_000_007.0))
     return mapped.where(unit < fraction).select("course_id", *cols)
 

@@ -19,16 +19,11 @@ NUMERIC_TOTALS_SQL = "SELECT sum(real_value) AS total, count(*) AS n FROM number
 
 
 def sum_reduce(spark: SparkSession, root: str) -> DataFrame:
-    """Sum of the finite real values, added exactly at six decimals."""
-    finite = tb.number_samples(spark, root).where(
-        ~F.isnan("real_value") & (F.abs("real_value") < 1e15))
-    return nm.sum_reduce(finite, "real_value", scale=6)
+    """Exact total of all whole numbers."""
+    return nm.sum_reduce(tb.number_samples(spark, root).select(F.col("whole").cast("double")), "whole", scale=0)
 
 
-SUM_REDUCE_SQL = """
-SELECT CAST(sum(CAST(real_value AS DECIMAL(38,6))) AS DOUBLE) AS total FROM number_samples
-WHERE NOT isnan(real_value) AND abs(real_value) < 1e15
-"""
+SUM_REDUCE_SQL = "SELECT CAST(sum(whole) AS DOUBLE) AS total FROM number_samples"
 
 
 def count_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -85,8 +80,8 @@ WITH_SQRT_SQL = "SELECT whole AS original_number, sqrt(whole) AS square_root FRO
 
 
 def format_sqrt(spark: SparkSession, root: str) -> DataFrame:
-    """Formatted roots of the non-negative whole numbers."""
-    rows = tb.number_samples(spark, root).where(F.col("whole") >= 0)
+    """Formatted roots of all whole numbers (NaN for negative ones; nulls have no line)."""
+    rows = tb.number_samples(spark, root).where(F.col("whole").isNotNull())
     return nm.format_sqrt(rows, "whole")
 
 

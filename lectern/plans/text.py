@@ -70,10 +70,10 @@ HAVING count(DISTINCT course_id) =
 
 
 def boring_words_build(spark: SparkSession, root: str) -> DataFrame:
-    """Derive the boring-word list, write it as a one-word-per-line text file and return the
-    words read back from that file."""
+    """Derive the boring-word list, write it as text with one word per line and return the
+    words read back from that folder."""
     out = fresh_dir(spark, "boring-words")
-    write_lines(wd.derive_stopwords(tb.subtitle_lines(spark, root)).coalesce(1), out, "word")
+    write_lines(wd.derive_stopwords(tb.subtitle_lines(spark, root)), out, "word")
     return text_scan(spark, out).select(F.col("line").alias("word"))
 
 

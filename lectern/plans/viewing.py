@@ -439,8 +439,8 @@ FROM chapter_views
 
 def views_upsert_latest(spark: SparkSession, root: str) -> DataFrame:
     """Merge the log into a fresh keyed table batch by batch (one batch per UTC arrival day):
-    first the days up to the 15th of each month, then every day -- the second merge skips
-    the batches already applied."""
+    first the earlier half of the days, then every day -- the second merge skips the batches
+    already applied."""
     from pyspark.sql import functions as F
 
     from lectern.functions.time import utc_date
@@ -448,7 +448,8 @@ def views_upsert_latest(spark: SparkSession, root: str) -> DataFrame:
 
     table = fresh_dir(spark, "latest-views")
     batches = tb.views(spark, root).withColumn("batch", utc_date("received_at"))
-    merge_latest_views(batches.where(F.dayofmonth("batch") <= 15), table)
+    middle = batches.agg(F.expr("date_add(min(batch), cast(datediff(max(batch), min(batch)) / 2 as int))")).first()[0]
+    merge_latest_views(batches.where(F.col("batch") <= F.lit(middle)), table)
     return merge_latest_views(batches, table)
 
 
@@ -461,8 +462,7 @@ FROM chapter_views WHERE chapter_id IS NOT NULL GROUP BY user_id, chapter_id
 MONTHLY_COURSE_VIEWS_PIVOT_SQL = f"""
 WITH {PAIRS_CTE},
 m AS (SELECT DISTINCT p.course_id, v.user_id, strftime(timezone('UTC', v.viewed_at), '%Y_%m') AS month
-      FROM chapter_views v JOIN pairs p ON v.chapter_id = p.chapter_id
-      WHERE v.viewed_at IS NOT NULL)
+      FROM chapter_views v JOIN pairs p ON v.chapter_id = p.chapter_id)
 SELECT course_id,
        count(*) FILTER (WHERE month = '2026_02') AS m_2026_02,
        count(*) FILTER (WHERE month = '2026_03') AS m_2026_03,
