@@ -8,9 +8,9 @@ at the similarity threshold differ in 8 components on average, and those beyond
 still meet. Every link is confirmed on the full sets.
 
 Large groups of copies stay cheap: equal sets are joined first, then each set is compared
-with the one hub of its files that it meets most often. Sets that those links leave in
-different components have longer sketches compared with all others in the same file, block by
-block. Of the near ones the nearest are confirmed first, then those still apart.
+with the one hub of its files that it meets most often. Files whose sets those links leave in
+different components are then compared set by set, block by block, inside the tasks. Only
+links that join two components leave a task, never the pairs that were compared.
 """
 
 from __future__ import annotations
@@ -29,9 +29,7 @@ from lectern.operators.common import stored
 
 WORDS = 5
 CHUNKS, PARTS = 8, 4
-SKETCH = 256
-FAR = 96  # components of a sketch in which no pair at the threshold differs, but for one in a million
-BLOCK = 2000
+BLOCK_SETS, BLOCK_SHINGLES = 2000, 1 << 21  # the most that one side of a comparison holds, on average
 
 
 def _sets(texts: pa.Array) -> list[np.ndarray]:
@@ -46,16 +44,16 @@ def _names(sets: list[np.ndarray]) -> list[bytes | None]:
             for s in sets]
 
 
-def _signatures(sets: list[np.ndarray], components: int, kind: str) -> list[bytes | None]:
-    """The low bits of that many least hashes of each set, None for empty ones."""
+def _signatures(sets: list[np.ndarray]) -> list[bytes | None]:
+    """The low 16 bits of the least hashes of each set, None for empty ones."""
     full = [s for s in sets if len(s)]
     if not full:
         return [None] * len(sets)
     values = np.concatenate(full)
     starts = np.concatenate([[0], np.cumsum([len(s) for s in full])[:-1]])
-    salts = mix(np.arange(components, dtype=np.uint64), 5) | np.uint64(1)
+    salts = mix(np.arange(CHUNKS * PARTS, dtype=np.uint64), 5) | np.uint64(1)
     least = np.stack([np.minimum.reduceat(values * salt, starts) for salt in salts], axis=1)
-    rows = iter(mix(least, 6).astype(kind))
+    rows = iter(mix(least, 6).astype("<u2"))
     return [next(rows).tobytes() if len(s) else None for s in sets]
 
 
@@ -66,7 +64,7 @@ def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sets = _sets(texts[a:b])
             yield pa.record_batch({"doc_id": ids[a:b], "row_key": keys[a:b], "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
                                    "node": pa.array(_names(sets), pa.binary()),
-                                   "signature": pa.array(_signatures(sets, CHUNKS * PARTS, "<u2"), pa.binary())})
+                                   "signature": pa.array(_signatures(sets), pa.binary())})
 
 
 def _files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,53 +87,58 @@ def _files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                    "node": nodes.take(pa.array(np.repeat(np.arange(n), CHUNKS)))})
 
 
-def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for a, b in slices(batch.column("text")):
-            part = batch.slice(a, b - a)
-            sketches = _signatures(_sets(part.column("text")), SKETCH, "u1")
-            yield part.append_column("sketch", pa.array(sketches, pa.binary()))
-
-
-def _near_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The near pairs of nodes with different labels within each group of rows, which are sorted by group.
+def _joining_links(percent: int):
+    """Links between rows with different labels within each group of rows, which are sorted by group.
 
-    A group is one file, or two of its blocks; then only pairs across the blocks count.
+    A group is one file, or two of its blocks; then only pairs across the blocks count. A
+    link that joins nothing new within its group is left out.
     """
-    def pairs(rows: pa.Table) -> pa.RecordBatch:
-        group = rows["group"].to_numpy()
-        label, side = rows["label"].to_numpy(), rows["side"].to_numpy()
-        nodes = rows["node"].combine_chunks()
-        sketches = np.frombuffer(b"".join(rows["sketch"].to_pylist()), dtype=np.uint8).reshape(-1, SKETCH)
-        left, right, apart = [], [], []
+    def links(rows: pa.Table) -> pa.RecordBatch:
+        group, side, label = (rows[name].to_numpy() for name in ("group", "side", "label"))
+        nodes, texts = rows["node"].combine_chunks(), rows["text"].combine_chunks()
+        left, right = [], []
         bounds = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1], [True]]))
         for start, end in zip(bounds[:-1], bounds[1:]):
-            two = side[start] != side[end - 1]
-            for i in range(start, end - 1):
-                later = slice(i + 1, end)
-                maybe = np.flatnonzero((label[later] != label[i]) & ((side[later] != side[i]) if two else True)) + i + 1
-                if len(maybe):
-                    differ = (sketches[maybe] != sketches[i]).sum(axis=1)
-                    near = maybe[differ <= FAR]
-                    left += [i] * len(near)
-                    right += near.tolist()
-                    apart += differ[differ <= FAR].tolist()
-        return pa.record_batch({"a": nodes.take(pa.array(left, pa.int64())), "b": nodes.take(pa.array(right, pa.int64())),
-                                "apart": pa.array(apart, pa.int32())})
-
-    open_rows = None  # of the last group, which may go on in the next batch
-    for batch in batches:
-        rows = pa.Table.from_batches([batch])
+            names = label[start:end].copy()
+            if (names == names[0]).all():
+                continue
+            own = texts[start:end]
+            sets = [found for a, b in slices(own) for found in _sets(own[a:b])]
+            sizes = np.array([len(found) for found in sets])
+            places = np.concatenate([[0], np.cumsum(sizes)])
+            number = np.unique(np.concatenate(sets), return_inverse=True)[1]
+            held = np.zeros(len(number), dtype=np.int32)
+            second = int(np.searchsorted(side[start:end], side[end - 1]))  # 0 if there is one block
+            for i in range(second or len(sets) - 1):
+                first = second or i + 1
+                if (names[first:] == names[i]).all():
+                    continue
+                mine = number[places[i]:places[i + 1]]
+                held[mine] = 1
+                common = np.add.reduceat(held[number[places[first]:]], places[first:-1] - places[first])
+                held[mine] = 0
+                for j in np.flatnonzero(100 * common >= percent * (sizes[i] + sizes[first:] - common)) + first:
+                    if names[j] != names[i]:
+                        left.append(start + i)
+                        right.append(start + j)
+                        names[names == names[j]] = names[i]
+        return pa.record_batch({"a": nodes.take(pa.array(left, pa.int64())), "b": nodes.take(pa.array(right, pa.int64()))})
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        open_rows = None  # of the last group, which may go on in the next batch
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            if open_rows is not None:
+                rows = pa.concat_tables([open_rows, rows])
+            if rows.num_rows:
+                group = rows["group"].to_numpy()
+                last = int(np.flatnonzero(group == group[-1])[0])
+                if last:
+                    yield links(rows.slice(0, last))
+                open_rows = rows.slice(last)
         if open_rows is not None:
-            rows = pa.concat_tables([open_rows, rows])
-        if rows.num_rows:
-            group = rows["group"].to_numpy()
-            last = int(np.flatnonzero(group == group[-1])[0])
-            if last:
-                yield pairs(rows.slice(0, last))
-            open_rows = rows.slice(last)
-    if open_rows is not None:
-        yield pairs(open_rows)
+            yield links(open_rows)
+    return run
 
 
 def _confirm(percent: int):
@@ -164,21 +167,14 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     profiles = stored(docs.select("doc_id", "text", row_key()).mapInArrow(
         _profiles, "doc_id long, row_key long, n_shingles long, node binary, signature binary"), "near-dup-profiles")
     nodes = stored(profiles.where("node IS NOT NULL").groupBy("node")
-                   .agg(F.min("doc_id").alias("first_id"), F.max("signature").alias("signature")),
+                   .agg(F.min("doc_id").alias("first_id"), F.max("n_shingles").alias("size"), F.max("signature").alias("signature")),
                    "near-dup-nodes")
     filed = nodes.select("node", "signature").mapInArrow(_files, "file long, node binary")
     same_file = Window.partitionBy("file")
     met = stored(filed.withColumn("n", F.count(F.lit(1)).over(same_file)).where("n > 1"), "near-dup-files")
     some = nodes.join(met.select("node").distinct(), "node")
     texts = stored(docs.join(some.select("node", F.col("first_id").alias("doc_id")), "doc_id")
-                   .groupBy("node").agg(F.min("text").alias("text"))
-                   .mapInArrow(_sketched, "node binary, text string, sketch binary"), "near-dup-texts")
-
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        both = (pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
-                .join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b"))
-        return stored(both.select("a", "b", "text_a", "text_b")
-                      .mapInArrow(_confirm(percent), "a binary, b binary"), "near-dup-links")
+                   .groupBy("node").agg(F.min("text").alias("text")), "near-dup-texts")
 
     # The node that meets most others is the least edited one of its group, and so the best hub.
     reach = met.groupBy("node").agg(F.sum("n").alias("reach"))
@@ -186,32 +182,26 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
               .where("node != hub").groupBy("node", "hub").agg(F.count(F.lit(1)).alias("n"))
               .groupBy("node").agg(F.max(F.struct("n", "hub")).alias("best"))
               .select(F.col("best.hub").alias("a"), F.col("node").alias("b")))
-    links = confirmed(to_hub)
+    both = (to_hub.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
+            .join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b"))
+    links = stored(both.select("a", "b", "text_a", "text_b").mapInArrow(_confirm(percent), "a binary, b binary"), "near-dup-links")
     label = components(links)
-    apart = (met.select("file", "node").join(label, "node", "left")
-             .withColumn("label", F.xxhash64(F.coalesce("label", "node")))
-             .withColumn("low", F.min("label").over(same_file)).withColumn("high", F.max("label").over(same_file))
-             .withColumn("blocks", F.ceil(F.count(F.lit(1)).over(same_file) / BLOCK).cast("int"))
-             .where("low != high").join(texts.select("node", "sketch"), "node")
+
+    sized = nodes.select("node", "size").join(label, "node", "left").withColumn("label", F.xxhash64(F.coalesce("label", "node")))
+    blocks = F.ceil(F.greatest(F.count(F.lit(1)).over(same_file) / BLOCK_SETS, F.sum("size").over(same_file) / BLOCK_SHINGLES))
+    # Near sets share many files; those with the same members are compared once.
+    apart = (met.select("file", "node").join(sized, "node")
+             .select("node", "label", blocks.cast("int").alias("blocks"), F.bit_xor(F.xxhash64("node")).over(same_file).alias("members"),
+                     F.min("label").over(same_file).alias("low"), F.max("label").over(same_file).alias("high"))
+             .where("low != high").groupBy("members", "node").agg(F.max("label").alias("label"), F.max("blocks").alias("blocks"))
+             .join(texts, "node")
              .withColumn("side", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .withColumn("group", F.xxhash64("file", F.least("side", "other"), F.greatest("side", "other"))))
-    rest = (apart.select("group", "side", "label", "node", "sketch").repartition("group").sortWithinPartitions("group", "side")
-            .mapInArrow(_near_pairs, "a binary, b binary, apart int")
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "apart").distinct())
-    rest = stored(rest, "near-dup-pairs")
-    # The nearest partner of each set first; that joins most, and leaves few pairs to compare.
-    nearest = (rest.groupBy("a").agg(F.min(F.struct("apart", "b"))["b"].alias("b"))
-               .unionByName(rest.groupBy("b").agg(F.min(F.struct("apart", "a"))["a"].alias("a"))).distinct())
-    links = links.unionByName(confirmed(nearest))
-    label = components(links)
-    open_pairs = (rest.join(nearest, ["a", "b"], "left_anti")
-                  .join(label.select(F.col("node").alias("a"), F.col("label").alias("la")), "a", "left")
-                  .join(label.select(F.col("node").alias("b"), F.col("label").alias("lb")), "b", "left")
-                  .where("NOT coalesce(la, a) <=> coalesce(lb, b)").select("a", "b"))
-    last = confirmed(open_pairs)
-    if not last.isEmpty():
-        label = components(links.unionByName(last))
+             .withColumn("group", F.xxhash64("members", F.least("side", "other"), F.greatest("side", "other"))))
+    more = stored(apart.select("group", "side", "label", "node", "text").repartition("group").sortWithinPartitions("group", "side")
+                  .mapInArrow(_joining_links(percent), "a binary, b binary"), "near-dup-links")
+    if not more.isEmpty():
+        label = components(links.unionByName(more))
 
     named = (nodes.select("node", "first_id").join(label, "node", "left")
              .withColumn("label", F.coalesce("label", "node")))
