@@ -131,103 +131,31 @@ def course_rank(views: DataFrame, chapters: DataFrame, damping: float = 0.85) ->
     return ranks.select(F.col("node").alias("course_id"), "rank")
 
 
-def _triple_counts(members: DataFrame, frequent_pairs: list[tuple[int, int]],
-                   buckets: int) -> DataFrame:
-    """``(item_a, item_b, item_c, support)`` for triples whose three pairs are all in
-    ``frequent_pairs``, counted over the groups of ``members`` (``_g``, ``_i``).
-
-    Groups are hashed into buckets; each bucket is one Arrow batch in which numpy lists, per
-    group, only the triples whose pairs are frequent, and counts them -- one row per
-    distinct triple per bucket leaves the task. The frequent-pair matrix shipped with the
-    function is bounded by the square of the number of frequent items.
-    """
-    import numpy as np
-    import pandas as pd
-    from pyspark.sql.types import LongType, StructField, StructType
-
-    items = sorted({a for a, _ in frequent_pairs} | {b for _, b in frequent_pairs})
-    position = {item: i for i, item in enumerate(items)}
-    adjacency = np.zeros((len(items), len(items)), dtype=bool)
-    for a, b in frequent_pairs:
-        adjacency[position[a], position[b]] = adjacency[position[b], position[a]] = True
-    item_array = np.array(items, dtype=np.int64)
-    schema = StructType([StructField(n, LongType(), False)
-                         for n in ("item_a", "item_b", "item_c", "support")])
-
-    def count_triples(pdf: pd.DataFrame) -> pd.DataFrame:
-        lookup = dict(zip(item_array.tolist(), range(len(item_array))))
-        groups, _ = pd.factorize(pdf["_g"])
-        idx = pdf["_i"].map(lookup)
-        keep = idx.notna().to_numpy()
-        groups, idx = groups[keep], idx[keep].to_numpy(dtype=np.int64)
-        order = np.lexsort((idx, groups))
-        groups, idx = groups[order], idx[order]
-        codes = []
-        n = len(item_array)
-        if len(idx):
-            starts = np.flatnonzero(np.r_[True, groups[1:] != groups[:-1]])
-            ends = np.r_[starts[1:], len(groups)]
-            for s, e in zip(starts, ends):
-                own = idx[s:e]
-                if len(own) < 3:
-                    continue
-                sub = adjacency[np.ix_(own, own)]
-                for a in range(len(own) - 2):
-                    later = np.flatnonzero(sub[a, a + 1:]) + a + 1
-                    if len(later) < 2:
-                        continue
-                    bi, ci = np.nonzero(np.triu(sub[np.ix_(later, later)], 1))
-                    if len(bi):
-                        codes.append((own[a] * n + own[later[bi]]) * n + own[later[ci]])
-        if not codes:
-            return pd.DataFrame({c: [] for c in schema.names}, dtype=np.int64)
-        values, counts = np.unique(np.concatenate(codes), return_counts=True)
-        return pd.DataFrame({"item_a": item_array[values // (n * n)],
-                             "item_b": item_array[(values // n) % n],
-                             "item_c": item_array[values % n],
-                             "support": counts.astype(np.int64)})
-
-    partial = members.groupBy("_bucket").applyInPandas(count_triples, schema)
-    return partial.groupBy("item_a", "item_b", "item_c").agg(F.sum("support").alias("support"))
-
-
 def frequent_course_sets(views: DataFrame, chapters: DataFrame, min_support: float = 0.01,
                          max_size: int = 3) -> DataFrame:
-    """Sets of 1 to ``max_size`` (at most 3) courses found together in at least
-    ``min_support`` of the users' course baskets, with their support counts.
+    """Sets of 1 to ``max_size`` courses found together in at least ``min_support`` of the
+    users' course baskets, with their support counts.
 
-    Level-wise (Apriori): single courses by aggregation; pairs of frequent courses with the
-    bucketed co-occurrence counter; triples only where all three pairs are frequent, counted
-    per bucket of users. Unlike a full frequent-itemset miner, work stops at ``max_size``.
+    Level-wise: a user's frequent sets of one size are extended by that user's later frequent
+    courses and counted. Unlike a full frequent-itemset miner, work stops at ``max_size``.
     """
-    if not 1 <= max_size <= 3:
-        raise ValueError("max_size must be 1, 2 or 3")
-    spark = views.sparkSession
+    if max_size < 1:
+        raise ValueError("max_size must be at least 1")
     reached = stored(user_courses(views, course_pairs(chapters)), "course-baskets")
-    baskets = reached.select(F.count_distinct("user_id")).first()[0]
-    need = min_support * baskets
-    singles = (reached.groupBy("course_id").agg(F.count(F.lit(1)).alias("support"))
-               .where(F.col("support") >= need))
-    result = singles.select(F.array("course_id").alias("items"), F.lit(1).alias("size"),
-                            "support")
-    if max_size >= 2:
-        frequent = stored(reached.join(singles.select("course_id"), "course_id"), "frequent-baskets")
-        pairs = (co_occurrence(frequent, "user_id", "course_id")
-                 .where(F.col("together") >= need))
-        pairs = stored(pairs, "frequent-pairs")
-        result = result.unionByName(pairs.select(
-            F.array("item_a", "item_b").alias("items"), F.lit(2).alias("size"),
-            F.col("together").alias("support")))
-        if max_size == 3:
-            pair_list = [(r.item_a, r.item_b) for r in pairs.select("item_a", "item_b").collect()]
-            if pair_list:
-                buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-                members = (frequent.select(F.col("user_id").alias("_g"),
-                                           F.col("course_id").cast("bigint").alias("_i"))
-                           .withColumn("_bucket", F.pmod(F.xxhash64("_g"), F.lit(buckets))))
-                triples = (_triple_counts(members, pair_list, buckets)
-                           .where(F.col("support") >= need))
-                result = result.unionByName(triples.select(
-                    F.array("item_a", "item_b", "item_c").alias("items"), F.lit(3).alias("size"),
-                    "support"))
-    return result.select("items", F.col("size").cast("int"), F.col("support").cast("bigint"))
+    need = min_support * reached.select(F.count_distinct("user_id")).first()[0]
+    support = F.count(F.lit(1)).alias("support")
+    found = stored(reached.groupBy(F.array("course_id").alias("items")).agg(support)
+                   .where(F.col("support") >= need), "frequent-sets")
+    baskets = stored(reached.join(found.select(F.col("items")[0].alias("course_id")), "course_id"),
+                     "frequent-baskets")
+    held = baskets.select("user_id", F.array("course_id").alias("items"))
+    result = found
+    for size in range(2, max_size + 1):
+        longer = (held.join(baskets, "user_id").where(F.col("course_id") > F.element_at("items", -1))
+                  .select("user_id", F.array_append("items", F.col("course_id")).alias("items")))
+        found = stored(longer.groupBy("items").agg(support).where(F.col("support") >= need),
+                       "frequent-sets")
+        result = result.unionByName(found)
+        if size < max_size:
+            held = stored(longer.join(found.select("items"), "items"), "frequent-members")
+    return result.select("items", F.size("items").alias("size"), "support")

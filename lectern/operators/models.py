@@ -19,7 +19,7 @@ def recommend_by_coviewing(reached: DataFrame, k: int = 10) -> DataFrame:
 
     ``reached`` holds the distinct (user_id, course_id) a user viewed. A candidate course
     scores the number of co-viewers it shares with each of the user's courses, summed over
-    them (co-viewer counts come from :func:`co_occurrence`, combined per bucket of users).
+    them (co-viewer counts come from :func:`co_occurrence`).
     Ties, and courses sharing no viewer, fall back to overall popularity. Every user also
     gets their ``k + viewed`` most popular courses as candidates -- an equi-join on
     popularity rank, one row per needed rank -- so ``k`` unviewed courses come back
@@ -65,13 +65,17 @@ def next_course_prediction(views: DataFrame, chapters: DataFrame, k: int = 3) ->
 
     A first-order model: candidates are the courses other users started right after the
     user's last course, weighted by how many users made that step; courses the user
-    already viewed are skipped. Output: (user_id, last_course, rank, course_id, users).
+    already viewed are skipped. Successors are ranked once per course, and a user with n
+    courses meets only the first ``k + n`` of them. Output: (user_id, last_course, rank, course_id, users).
     """
     starts = stored(user_course_starts(views, chapters), "course-starts")
     last = starts.groupBy("user_id").agg(
-        F.max_by("course_id", F.struct("first_view", "course_id")).alias("last_course"))
-    steps = transitions_from_starts(starts)
-    candidates = last.join(steps, last["last_course"] == steps["from_course"]) \
+        F.max_by("course_id", F.struct("first_view", "course_id")).alias("last_course"),
+        F.count(F.lit(1)).alias("_seen"))
+    likeliest = Window.partitionBy("from_course").orderBy(F.col("users").desc(), "to_course")
+    steps = transitions_from_starts(starts).withColumn("_place", F.row_number().over(likeliest))
+    candidates = last.join(steps, (last["last_course"] == steps["from_course"])
+                           & (steps["_place"] <= last["_seen"] + k)) \
         .select("user_id", "last_course", F.col("to_course").alias("course_id"), "users")
     fresh = candidates.join(starts.select("user_id", "course_id"), ["user_id", "course_id"],
                             "left_anti")

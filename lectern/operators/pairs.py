@@ -1,69 +1,23 @@
 """Pair co-occurrence: in how many groups two items appear together.
 
-Counting course pairs by a self-join on the group (user, word) would ship one row per pair
-per group through the shuffle, and a group holding most items (an automated account that
-touched every course) would put all of them in one task. Instead, groups are hashed into
-buckets; each bucket is one Arrow batch in which numpy enumerates the pairs of every group
-and counts them at once, so a bucket emits one row per distinct pair with its count -- a
-map-side combine. A final aggregation adds the bucket counts.
-
-Memory per bucket is bounded by the bucket's distinct (group, item) rows plus its distinct
-pairs; the bucket count grows with the configured shuffle parallelism.
+A self-join on the group lists the pairs, and Spark adds them up inside the same stage
+before anything is shuffled. Adaptive execution splits the join partition of a group that
+holds most items (an automated account that touched every course).
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
-
-_PAIR_SCHEMA = StructType([StructField("item_a", LongType(), False),
-                           StructField("item_b", LongType(), False),
-                           StructField("together", LongType(), False)])
 
 
-def co_occurrence(df: DataFrame, group_col: str, item_col: str,
-                  buckets: int | None = None) -> DataFrame:
+def co_occurrence(df: DataFrame, group_col: str, item_col: str) -> DataFrame:
     """``(item_a, item_b, together)`` for item pairs ``item_a < item_b`` that share a group.
 
     ``together`` is the number of distinct groups holding both items. Items must be
-    integers.
+    integers; null groups and items are left out.
     """
-    spark = df.sparkSession
-    if buckets is None:
-        buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    members = (df.select(F.col(group_col).alias("_g"), F.col(item_col).cast("bigint").alias("_i"))
-               .where(F.col("_g").isNotNull() & F.col("_i").isNotNull())
-               .distinct()
-               .withColumn("_bucket", F.pmod(F.xxhash64("_g"), F.lit(buckets))))
-
-    # Defined here so that it travels to the Python workers by value.
-    def _count_pairs(pdf: pd.DataFrame) -> pd.DataFrame:
-        groups, _ = pd.factorize(pdf["_g"])
-        items = pdf["_i"].to_numpy(dtype=np.int64)
-        order = np.lexsort((items, groups))
-        groups, items = groups[order], items[order]
-        if len(items) == 0:
-            return pd.DataFrame({"item_a": [], "item_b": [], "together": []}, dtype=np.int64)
-        starts = np.flatnonzero(np.r_[True, groups[1:] != groups[:-1]])
-        ends = np.r_[starts[1:], len(groups)]
-        firsts, seconds = [], []
-        for s, e in zip(starts, ends):
-            k = e - s
-            if k < 2:
-                continue
-            ia, ib = np.triu_indices(k, 1)
-            chunk = items[s:e]
-            firsts.append(chunk[ia])
-            seconds.append(chunk[ib])
-        if not firsts:
-            return pd.DataFrame({"item_a": [], "item_b": [], "together": []}, dtype=np.int64)
-        a = np.concatenate(firsts)
-        b = np.concatenate(seconds)
-        counted = pd.DataFrame({"item_a": a, "item_b": b}).value_counts().reset_index(name="together")
-        return counted.astype(np.int64)
-
-    partial = members.groupBy("_bucket").applyInPandas(_count_pairs, _PAIR_SCHEMA)
-    return partial.groupBy("item_a", "item_b").agg(F.sum("together").alias("together"))
+    members = (df.select(F.col(group_col).alias("_g"), F.col(item_col).cast("bigint").alias("item_a"))
+               .where(F.col("_g").isNotNull() & F.col("item_a").isNotNull()).distinct())
+    pairs = members.join(members.withColumnRenamed("item_a", "item_b"), "_g").where("item_a < item_b")
+    return pairs.groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("together"))

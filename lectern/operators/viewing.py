@@ -160,17 +160,6 @@ def user_course_first_last(views: DataFrame, chapters: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("active_days"))
 
 
-def _sessions_by_user(rows: DataFrame, gap: int) -> DataFrame:
-    """Session start of every row, ordering each user's rows in one window partition."""
-    by_user = Window.partitionBy("user_id").orderBy("viewed_at")
-    prev = F.lag("viewed_at").over(by_user)
-    flagged = rows.withColumn(
-        "_start", prev.isNull() | ((F.unix_micros("viewed_at") - F.unix_micros(prev)) > gap))
-    return flagged.withColumn(
-        "session_start", F.max(F.when(F.col("_start"), F.col("viewed_at"))).over(
-            by_user.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-
-
 def _sessions_by_bucket(rows: DataFrame, gap: int, bucket_seconds: int) -> DataFrame:
     """Session start of every row, ordering within (user, time bucket) window partitions.
 
@@ -208,24 +197,16 @@ def _sessions_by_bucket(rows: DataFrame, gap: int, bucket_seconds: int) -> DataF
         F.col("_carry")))
 
 
-def user_sessions(views: DataFrame, gap_seconds: int = 1800, bucket_seconds: int = 3600,
-                  hot_rows: int = 1_000_000) -> DataFrame:
+def user_sessions(views: DataFrame, gap_seconds: int = 1800, bucket_seconds: int = 3600) -> DataFrame:
     """Split each user's views into sessions separated by gaps longer than ``gap_seconds``.
 
-    Exact repeated rows count once. Most users are ordered in one window partition each.
-    Accounts with more than ``hot_rows`` rows (automated ones) are ordered within buckets
-    of ``bucket_seconds`` instead and stitched together from a per-bucket summary, so no
-    single account lands in one task. The result depends on neither parameter.
+    Exact repeated rows count once. Views are ordered within buckets of ``bucket_seconds``
+    and stitched together from a per-bucket summary, so no single account lands in one
+    task. The result does not depend on the bucket size.
     """
-    gap = gap_seconds * 1_000_000
     rows = (views.where(F.col("viewed_at").isNotNull() & F.col("user_id").isNotNull())
             .select("user_id", "chapter_id", "viewed_at", "received_at").distinct())
-    hot = (rows.groupBy("user_id").agg(F.count(F.lit(1)).alias("_rows"))
-           .where(F.col("_rows") > hot_rows).select("user_id"))
-    cols = ["user_id", "chapter_id", "viewed_at", "session_start"]
-    sessioned = (_sessions_by_user(rows.join(hot, "user_id", "left_anti"), gap).select(*cols)
-                 .unionByName(_sessions_by_bucket(rows.join(hot, "user_id", "left_semi"), gap,
-                                                  bucket_seconds).select(*cols)))
+    sessioned = _sessions_by_bucket(rows, gap_seconds * 1_000_000, bucket_seconds)
     per_chapter = sessioned.groupBy("user_id", "session_start", "chapter_id").agg(
         F.count(F.lit(1)).alias("n"), F.max("viewed_at").alias("last"))
     return per_chapter.groupBy("user_id", "session_start").agg(

@@ -76,12 +76,3 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     The folder is not created here; Spark writers create it.
     """
     return f"{checkpoint_root(spark)}/lectern/{purpose}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(path: str) -> str:
-    """The file-system path of a ``file:`` URI (other paths are returned unchanged)."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path

@@ -32,7 +32,7 @@ def test_co_occurrence_matches_brute_force(spark):
     rows = [("u1", c) for c in range(1, 30)] + [("u2", 1), ("u2", 2), ("u2", 2), ("u3", 5),
                                                 ("u4", 1), ("u4", 29), (None, 3), ("u5", None)]
     df = spark.createDataFrame(rows, "g string, i int")
-    got = {(r.item_a, r.item_b): r.together for r in co_occurrence(df, "g", "i", 3).collect()}
+    got = {(r.item_a, r.item_b): r.together for r in co_occurrence(df, "g", "i").collect()}
     groups = {}
     for g, i in rows:
         if g is not None and i is not None:

@@ -247,7 +247,7 @@ def test_sessions_chain_across_days_and_ties(spark):
     got = sorted((r.user_id, r.session_start, r.session_end, r.views, r.chapters)
                  for r in user_sessions(df).collect())
     hot = sorted((r.user_id, r.session_start, r.session_end, r.views, r.chapters)
-                 for r in user_sessions(df, hot_rows=0).collect())
+                 for r in user_sessions(df).collect())
     assert hot == got
     naive_base, naive_t2 = base.replace(tzinfo=None), t2.replace(tzinfo=None)
     assert [(g[0], g[3], g[4]) for g in got] == [(1, 91, 3), (1, 1, 1), (2, 3, 3), (2, 1, 1)]
@@ -273,8 +273,7 @@ def test_sessions_do_not_depend_on_buckets(spark, sf001, bucket):
     from lectern.operators.viewing import user_sessions
     from lectern.sources.tables import views
 
-    got = sorted(tuple(r) for r in user_sessions(views(spark, sf001), bucket_seconds=bucket,
-                                                 hot_rows=0).collect())
+    got = sorted(tuple(r) for r in user_sessions(views(spark, sf001), bucket_seconds=bucket).collect())
     want = sorted(tuple(r) for r in user_sessions(views(spark, sf001)).collect())
     assert got == want
 

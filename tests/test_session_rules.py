@@ -53,7 +53,7 @@ def test_sessions_match_brute_force(spark, steps):
         "user_id", "chapter_id", "CAST(viewed_at AS TIMESTAMP) AS viewed_at",
         "CAST(received_at AS TIMESTAMP) AS received_at")
     expected = brute_force(rows)
-    for hot_rows in (1_000_000, 0):
+    for bucket_seconds in (3600, 500):
         got = sorted((r.user_id, r.session_start, r.session_end, r.views, r.chapters)
-                     for r in user_sessions(df, hot_rows=hot_rows, bucket_seconds=3600).collect())
+                     for r in user_sessions(df, bucket_seconds=bucket_seconds).collect())
         assert got == expected
