@@ -7,8 +7,10 @@ same symbols inside, wherever they stand. For each symbol the rewriting keeps tr
 words that decided on it. Each window then picks, among the symbols decided within it, the
 one with the smallest hash; equal windows pick the same one.
 
-So only windows whose picked symbol occurs more than once can be repeated. Spark counts the
-picked symbols, hashes the windows around shared ones, and keeps the first of equal windows.
+So only windows whose picked symbol occurs more than once can be repeated. Spark brings the
+places of each picked symbol together. Where a whole stretch of windows around it equals an
+earlier one, all of them are repeated. Only where stretches differ are the windows of the first
+of each kind hashed one by one, and the first of equal windows is kept.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ from pyspark.sql import functions as F
 
 from lectern.llm.documents import row_key
 from lectern.llm.words import BASE, INVERSE, hash_words, mix, powers, run_hashes, slices
+from lectern.operators.common import stored
 
 ROUNDS = 3
 
@@ -65,8 +68,9 @@ def _pairs(symbols: Symbols, number: int) -> Symbols:
     return Symbols(names[keep], symbols.text[keep], low[keep], high[keep])
 
 
-def picked_symbols(hashes: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each stretch of windows that pick one symbol: its key, first window and count.
+def picked_symbols(hashes: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For each stretch of windows that pick one symbol: the symbol's key, a hash of all words
+    of the stretch, its first window and their count.
 
     Windows are named by the position of their first word among all ``hashes``.
     """
@@ -74,7 +78,7 @@ def picked_symbols(hashes: np.ndarray, offsets: np.ndarray, size: int) -> tuple[
     text = np.repeat(np.arange(len(counts)), counts)
     starts = np.flatnonzero(np.arange(len(hashes)) + size <= offsets[1:][text]) if len(hashes) else np.zeros(0, np.int64)
     if not len(starts):
-        return np.zeros(0, np.uint64), starts, starts
+        return np.zeros(0, np.uint64), np.zeros(0, np.uint64), starts, starts
     symbols = _runs(hashes, text)
     for number in range(ROUNDS):
         symbols = _pairs(symbols, number)
@@ -97,13 +101,16 @@ def picked_symbols(hashes: np.ndarray, offsets: np.ndarray, size: int) -> tuple[
     keys = np.zeros(len(starts), np.uint64)
     low, high = symbols.low[pick], symbols.high[pick]
     sums = np.concatenate([[np.uint64(0)], np.cumsum(hashes * powers(BASE, len(hashes)))])
-    keys[some] = mix((sums[high] - sums[low]) * powers(INVERSE, len(hashes) + 1)[low], 81)
+    shift = powers(INVERSE, len(hashes) + 1)
+    keys[some] = mix((sums[high] - sums[low]) * shift[low], 81)
     keys[~some] = run_hashes(hashes, size, 82)[starts[~some]]  # within one long run: the window itself
     chosen = np.full(len(starts), -1)
     chosen[some] = pick
     new = np.concatenate([[True], (chosen[1:] != chosen[:-1]) | (chosen[1:] < 0) | (np.diff(starts) != 1)])
     at = np.flatnonzero(new)
-    return keys[at], starts[at], np.diff(np.append(at, len(starts)))
+    first, counts = starts[at], np.diff(np.append(at, len(starts)))
+    stretches = mix((sums[first + counts + size - 1] - sums[first]) * shift[first] + counts.astype(np.uint64), 83)
+    return keys[at], stretches, first, counts
 
 
 def _picked(size: int):
@@ -112,9 +119,10 @@ def _picked(size: int):
             texts, rows = batch.column("text"), batch.column("row_key").to_numpy()
             for a, b in slices(texts):
                 words = hash_words(texts[a:b])
-                keys, starts, counts = picked_symbols(words.hashes, words.offsets, size)
+                keys, stretches, starts, counts = picked_symbols(words.hashes, words.offsets, size)
                 text = np.searchsorted(words.offsets, starts, side="right") - 1
-                yield pa.record_batch({"symbol": pa.array(keys.view(np.int64)), "row_key": pa.array(rows[a:b][text]),
+                yield pa.record_batch({"symbol": pa.array(keys.view(np.int64)), "stretch": pa.array(stretches.view(np.int64)),
+                                       "doc_id": batch.column("doc_id").take(pa.array(a + text)), "row_key": pa.array(rows[a:b][text]),
                                        "windows": pa.array((starts - words.offsets[text] << 32) | counts)})
     return run
 
@@ -154,9 +162,10 @@ def _kept(size: int):
                     total = len(words)
                     if repeated[i].is_valid:
                         cover = np.zeros(total + 1, np.int64)
-                        starts = repeated[i].values.to_numpy()
+                        stretches = repeated[i].values.to_numpy()
+                        starts = stretches >> 32
                         np.add.at(cover, starts, 1)
-                        np.add.at(cover, starts + size, -1)
+                        np.add.at(cover, starts + (stretches & 0xFFFFFFFF) - 1 + size, -1)
                         words = [words[k] for k in np.flatnonzero(np.cumsum(cover[:-1]) == 0)]
                     rows.append((total, total - len(words), b" ".join(words).decode()))
                 total, removed, text = zip(*rows)
@@ -174,15 +183,25 @@ def remove_repeats(docs: DataFrame, size: int = 20) -> DataFrame:
     in a fixed order; rows that repeat both count as one and get the same result. Null and
     empty texts have no words. Windows are compared by 64-bit hashes.
     """
-    rows = docs.select("doc_id", "text", row_key()).repartition("row_key")
-    picked = rows.select("text", "row_key").mapInArrow(_picked(size), "symbol long, row_key long, windows long")
-    everywhere = Window.partitionBy("symbol")
-    shared = (picked.withColumn("n", F.count(F.lit(1)).over(everywhere)).where("n > 1")
-              .groupBy("row_key").agg(F.collect_set("windows").alias("shared")))
-    windows = (rows.join(shared, "row_key").select("doc_id", "text", "row_key", "shared")
+    rows = docs.select("doc_id", "text", row_key())
+    picked = rows.mapInArrow(_picked(size), "symbol long, stretch long, doc_id long, row_key long, windows long")
+    place, here = F.struct("doc_id", "row_key", "windows"), Window.partitionBy("symbol")
+    judged = (picked.withColumn("again", ~place.eqNullSafe(F.min(place).over(Window.partitionBy("symbol", "stretch"))))
+              .withColumn("mixed", F.min("stretch").over(here) != F.max("stretch").over(here)).where("again OR mixed"))
+    # Stretches that repeat as a whole are told by their sign.
+    marks = stored(judged.groupBy("row_key").agg(F.collect_set(F.when(F.col("again"), F.bitwise_not("windows"))
+                                                               .otherwise(F.col("windows"))).alias("marks")), "repeat-marks")
+
+    rows = rows.repartition("row_key")
+    open_marks = marks.select("row_key", F.filter("marks", lambda m: m >= 0).alias("shared")).where("size(shared) > 0")
+    windows = (rows.join(open_marks, "row_key").select("doc_id", "text", "row_key", "shared")
                .mapInArrow(_windows(size), "window long, doc_id long, row_key long, start long"))
     place = F.struct("doc_id", "row_key", "start")
-    repeated = (windows.withColumn("first", F.min(place).over(Window.partitionBy("window"))).where(~place.eqNullSafe(F.col("first")))
-                .groupBy("row_key").agg(F.collect_set("start").alias("repeated")))
-    return (rows.join(repeated, "row_key", "left").select("doc_id", "text", "repeated")
+    single = (windows.withColumn("first", F.min(place).over(Window.partitionBy("window"))).where(~place.eqNullSafe(F.col("first")))
+              .groupBy("row_key").agg(F.collect_set(F.shiftleft("start", 32) + 1).alias("single")))
+    whole = marks.select("row_key", F.transform(F.filter("marks", lambda m: m < 0), F.bitwise_not).alias("whole"))
+    none = F.array().cast("array<long>")
+    repeated = F.concat(F.coalesce("whole", none), F.coalesce("single", none))
+    return (rows.join(whole, "row_key", "left").join(single, "row_key", "left")
+            .select("doc_id", "text", F.when(F.size(repeated) > 0, repeated).alias("repeated"))
             .mapInArrow(_kept(size), "doc_id long, n_words long, n_removed long, text string"))
