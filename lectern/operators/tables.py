@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from lectern.functions.time import utc_date
+from lectern.operators.common import stored
 
 VIEW_COLUMNS = ["user_id", "chapter_id", "viewed_at", "received_at"]
 
@@ -35,7 +36,9 @@ def write_views_by_date(views: DataFrame, path: str) -> DataFrame:
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -63,7 +66,9 @@ def merge_latest_views(views: DataFrame, table_dir: str, batch_col: str = "batch
     if log is not None:
         fresh = views.join(log.select(F.col("batch").alias(batch_col)).distinct(), batch_col,
                            "left_anti")
-    new_batches = fresh.select(F.col(batch_col).alias("batch")).distinct()
+    # Fixed before the merge: a batch that arrives meanwhile waits for the next one.
+    new_batches = stored(fresh.select(F.col(batch_col).alias("_new")).distinct(), "new-batches")
+    fresh = fresh.join(new_batches, F.col(batch_col).eqNullSafe(F.col("_new")), "left_semi")
     if new_batches.limit(1).count() == 0:
         if current is None:
             return spark.createDataFrame(
@@ -82,6 +87,6 @@ def merge_latest_views(views: DataFrame, table_dir: str, batch_col: str = "batch
             (F.coalesce("views", F.lit(0)) + F.coalesce("_n", F.lit(0))).alias("views"))
     target = f"{state_root}/v{version + 1:06d}-{uuid.uuid4().hex[:12]}"
     merged.write.parquet(target)
-    (new_batches.withColumn("version", F.lit(version + 1)).withColumn("path", F.lit(target))
+    (new_batches.withColumnRenamed("_new", "batch").withColumn("version", F.lit(version + 1)).withColumn("path", F.lit(target))
      .write.mode("append").parquet(log_path))
     return spark.read.parquet(target)
