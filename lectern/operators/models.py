@@ -14,16 +14,17 @@ from lectern.operators.graph import transitions_from_starts, user_course_starts
 from lectern.functions.time import utc_hour, utc_weekday
 
 
-def recommend_by_coviewing(reached: DataFrame, k: int = 10) -> DataFrame:
-    """Top ``k`` unviewed courses per user by item-based collaborative filtering.
-
-    ``reached`` holds the distinct (user_id, course_id) a user viewed. A candidate course
-    scores the number of co-viewers it shares with each of the user's courses, summed over
-    them (co-viewer counts come from :func:`co_occurrence`).
-    Ties, and courses sharing no viewer, fall back to overall popularity. Every user also
-    gets their ``k + viewed`` most popular courses as candidates -- an equi-join on
-    popularity rank, one row per needed rank -- so ``k`` unviewed courses come back
-    whenever that many exist, without pairing every user with every course.
+def recommend_by_coviewing(reached: DataFrame, catalog: DataFrame, k: int = 10, neighbours: int = 50) -> DataFrame:
+    """Top ``k`` courses of ``catalog`` per user that the user has not started, by item-based
+    collaborative filtering.
+
+    ``reached`` holds the distinct (user_id, course_id) a user started, ``catalog`` the distinct
+    course_id on offer. A course scores the number of users it shares with each of the user's
+    courses, summed over them; each course lends its score to its ``neighbours`` closest ones,
+    so the join grows with the courses started and not with the catalog. Ties, and courses
+    sharing no user, fall back to overall popularity. Every user also gets their
+    ``k + started`` most popular courses as candidates -- an equi-join on popularity rank --
+    so ``k`` courses come back whenever that many exist, watched by anybody or not.
     """
     from lectern.operators.pairs import co_occurrence
 
@@ -32,9 +33,13 @@ def recommend_by_coviewing(reached: DataFrame, k: int = 10) -> DataFrame:
                          "together")
             .unionByName(pairs.select(F.col("item_b").alias("seen"),
                                       F.col("item_a").alias("course_id"), "together")))
-    scored = (reached.withColumnRenamed("course_id", "seen").join(both, "seen")
+    closest = top_k_per_group(both, "seen", [F.col("together").desc(), F.col("course_id").asc()],
+                              neighbours).drop("rank")
+    scored = (reached.withColumnRenamed("course_id", "seen").join(closest, "seen")
               .groupBy("user_id", "course_id").agg(F.sum("together").alias("score")))
-    popularity = reached.groupBy("course_id").agg(F.count(F.lit(1)).alias("popularity"))
+    users = reached.groupBy("course_id").agg(F.count(F.lit(1)).alias("_users"))
+    popularity = (catalog.join(users, "course_id", "left")
+                  .select("course_id", F.coalesce("_users", F.lit(0)).alias("popularity")))
     by_rank = global_rank(popularity, [F.col("popularity").desc(), F.col("course_id").asc()],
                           "pop_rank")
     needs = reached.groupBy("user_id").agg(F.count(F.lit(1)).alias("_seen"))
@@ -52,12 +57,16 @@ def recommend_by_coviewing(reached: DataFrame, k: int = 10) -> DataFrame:
     return top.select("user_id", "rank", "course_id")
 
 
-def course_recommendations(views: DataFrame, chapters: DataFrame, k: int = 10) -> DataFrame:
-    """Ten courses per user that the user has not viewed, ranked by co-viewing."""
-    from lectern.operators.common import user_courses
+def course_recommendations(sittings: DataFrame, courses: DataFrame, k: int = 10) -> DataFrame:
+    """Ten courses per user that the user has not started, learned from who watches what.
 
-    reached = stored(user_courses(views, course_pairs(chapters)), "user-courses")
-    return recommend_by_coviewing(reached, k)
+    Sittings without a course, or with one outside the catalog, are ignored; repeats change
+    nothing.
+    """
+    catalog = courses.where("course_id IS NOT NULL").select("course_id").distinct()
+    reached = stored(sittings.where("user_id IS NOT NULL").select("user_id", "course_id").distinct()
+                     .join(catalog, "course_id", "left_semi").select("user_id", "course_id"), "user-courses")
+    return recommend_by_coviewing(reached, catalog, k)
 
 
 def next_course_prediction(views: DataFrame, chapters: DataFrame, k: int = 3) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lectern.functions.words import bigrams, explode_words
-from lectern.operators.common import top_k_per_group
+from lectern.operators.common import stored, top_k_per_group
 
 
 def _course_lines(lines: DataFrame) -> DataFrame:
@@ -102,8 +102,8 @@ def course_keyword_ranking(lines: DataFrame, stopwords: DataFrame, k: int = 10)
 
 
 def keyword_tfidf(lines: DataFrame, k: int = 10) -> DataFrame:
-    """Top ``k`` words per course by tf x ln(N / df) over courses."""
-    counts = course_word_counts(lines)
+    """Top ``k`` words per course by tf x ln(N / df) over courses. The texts are read once."""
+    counts = stored(course_word_counts(lines), "course-words")
     totals = counts.groupBy("course_id").agg(F.sum("n").alias("_total"))
     n_courses = totals.select(F.count(F.lit(1))).scalar()
     df = counts.groupBy("word").agg(F.count(F.lit(1)).alias("_df"))

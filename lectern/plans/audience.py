@@ -71,7 +71,7 @@ def frequent_course_sets(spark: SparkSession, root: str) -> DataFrame:
 
 
 def course_recommendations(spark: SparkSession, root: str) -> DataFrame:
-    return ml.course_recommendations(tb.views(spark, root), tb.chapters(spark, root))
+    return ml.course_recommendations(tb.sittings(spark, root), tb.courses(spark, root))
 
 
 def next_course_prediction(spark: SparkSession, root: str) -> DataFrame:

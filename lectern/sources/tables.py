@@ -13,6 +13,7 @@ TABLE_COLUMNS = {
     "courses": ("course_id", "title"),
     "chapters": ("chapter_id", "course_id"),
     "chapter_views": ("user_id", "chapter_id", "viewed_at", "received_at"),
+    "course_sittings": ("user_id", "course_id", "started_at", "minutes"),
     "view_lines": ("file_name", "line_no", "line"),
     "subtitle_lines": ("file_name", "course_id", "chapter_id", "line_no", "line"),
     "boring_words": ("word",),
@@ -35,6 +36,10 @@ def views(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "chapter_views")
 
 
+def sittings(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "course_sittings")
+
+
 def chapters(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "chapters")
 

@@ -8,7 +8,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("courses", "chapters", "chapter_views", "view_lines", "subtitle_lines",
+TABLES = ("courses", "chapters", "chapter_views", "course_sittings", "view_lines", "subtitle_lines",
           "boring_words", "number_samples")
 
 

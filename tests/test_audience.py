@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import itertools
 import math
+import os
 
 import numpy as np
 import pytest
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from lectern.operators import graph as gr
 from lectern.operators.pairs import co_occurrence
 from lectern.plans import audience as pa
+from tests.conftest import data_root
 from tests.sqlcheck import assert_same, duck
 
 
@@ -174,13 +176,9 @@ def test_frequent_course_sets_brute_force(spark, sf001):
 def test_recommendations_complete_and_unviewed(spark, sf001):
     recs = pa.course_recommendations(spark, sf001)
     con = duck(sf001)
-    viewed = con.sql("""
-        WITH pairs AS (SELECT DISTINCT chapter_id, course_id FROM chapters
-                       WHERE chapter_id IS NOT NULL AND course_id IS NOT NULL)
-        SELECT DISTINCT v.user_id, p.course_id FROM chapter_views v
-        JOIN pairs p ON v.chapter_id = p.chapter_id""").fetchall()
-    n_courses = con.sql("""SELECT count(DISTINCT course_id) FROM chapters
-                           WHERE chapter_id IS NOT NULL AND course_id IS NOT NULL""").fetchall()[0][0]
+    viewed = con.sql("""SELECT DISTINCT user_id, course_id FROM course_sittings
+                        WHERE course_id IN (SELECT course_id FROM courses)""").fetchall()
+    n_courses = con.sql("SELECT count(DISTINCT course_id) FROM courses").fetchall()[0][0]
     seen = {}
     for u, c in viewed:
         seen.setdefault(u, set()).add(c)
@@ -232,24 +230,27 @@ def _held_out(spark, root):
     return train, chapters, {(r.user_id, r.course_id) for r in last.collect()}
 
 
-def test_recommendations_match_popularity_on_held_out_courses(spark, sf01):
+def test_recommendations_beat_popularity_on_held_out_courses(spark):
+    """Withhold the course each user started last; popularity alone must find far fewer of them."""
     from lectern.operators import models as ml
-    from lectern.operators.common import course_pairs, user_courses
+    from lectern.sources import tables as tb
 
-    train, chapters, held = _held_out(spark, sf01)
-    recs = {(r.user_id, r.course_id) for r in ml.course_recommendations(train, chapters).collect()}
-    hits = len(held & recs)
-    reached = user_courses(train, course_pairs(chapters)).collect()
+    root = os.path.join(data_root(), "sf0.1")  # the smaller folders hold a dozen courses
+    sittings, courses = tb.sittings(spark, root), tb.courses(spark, root)
+    starts = (sittings.join(courses.select("course_id").distinct(), "course_id", "left_semi")
+              .groupBy("user_id", "course_id").agg(F.min("started_at").alias("at")))
+    last = (starts.groupBy("user_id").agg(F.max(F.struct("at", "course_id")).alias("last"), F.count(F.lit(1)).alias("n"))
+            .where("n > 1").select("user_id", "last.course_id"))
+    held = {tuple(r) for r in last.collect()}
+    rest = sittings.join(last, ["user_id", "course_id"], "left_anti")
+    hits = len(held & {(r.user_id, r.course_id) for r in ml.course_recommendations(rest, courses).collect()})
     seen, popularity = {}, {}
-    for r in reached:
+    for r in rest.select("user_id", "course_id").distinct().join(courses.select("course_id").distinct(), "course_id", "left_semi").collect():
         seen.setdefault(r.user_id, set()).add(r.course_id)
         popularity[r.course_id] = popularity.get(r.course_id, 0) + 1
-    ranked_courses = sorted(popularity, key=lambda c: (-popularity[c], c))
-    baseline = 0
-    for user, course in held:
-        top = [c for c in ranked_courses if c not in seen.get(user, set())][:10]
-        baseline += course in top
-    assert hits >= 0.95 * baseline
+    popular = sorted(popularity, key=lambda c: (-popularity[c], c))
+    baseline = sum(course in [c for c in popular if c not in seen[user]][:10] for user, course in held)
+    assert hits >= 1.2 * baseline > 0
 
 
 def test_next_course_prediction_beats_chance_on_held_out_courses(spark, sf01):
