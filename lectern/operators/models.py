@@ -14,14 +14,14 @@ from lectern.operators.graph import transitions_from_starts, user_course_starts
 from lectern.functions.time import utc_hour, utc_weekday
 
 
-def recommend_by_coviewing(reached: DataFrame, catalog: DataFrame, k: int = 10, neighbours: int = 50) -> DataFrame:
+def recommend_by_coviewing(reached: DataFrame, catalog: DataFrame, k: int = 10) -> DataFrame:
     """Top ``k`` courses of ``catalog`` per user that the user has not started, by item-based
     collaborative filtering.
 
     ``reached`` holds the distinct (user_id, course_id) a user started, ``catalog`` the distinct
     course_id on offer. A course scores the number of users it shares with each of the user's
-    courses, summed over them; each course lends its score to its ``neighbours`` closest ones,
-    so the join grows with the courses started and not with the catalog. Ties, and courses
+    courses, summed over all of them. The users are dealt out once and meet the table of course
+    pairs where they are, so the sums need no shuffle while Spark can broadcast it. Ties, and courses
     sharing no user, fall back to overall popularity. Every user also gets their
     ``k + started`` most popular courses as candidates -- an equi-join on popularity rank --
     so ``k`` courses come back whenever that many exist, watched by anybody or not.
@@ -29,13 +29,14 @@ def recommend_by_coviewing(reached: DataFrame, catalog: DataFrame, k: int = 10,
     from lectern.operators.pairs import co_occurrence
 
     pairs = co_occurrence(reached, "user_id", "course_id")
-    both = (pairs.select(F.col("item_a").alias("seen"), F.col("item_b").alias("course_id"),
-                         "together")
-            .unionByName(pairs.select(F.col("item_b").alias("seen"),
-                                      F.col("item_a").alias("course_id"), "together")))
-    closest = top_k_per_group(both, "seen", [F.col("together").desc(), F.col("course_id").asc()],
-                              neighbours).drop("rank")
-    scored = (reached.withColumnRenamed("course_id", "seen").join(closest, "seen")
+    both = stored(pairs.select(F.col("item_a").alias("seen"), F.col("item_b").alias("course_id"),
+                               "together")
+                  .unionByName(pairs.select(F.col("item_b").alias("seen"),
+                                            F.col("item_a").alias("course_id"), "together")),
+                  "course-pairs")
+    # A fixed number of partitions: the few bytes of the user-courses say little about their sums.
+    parts = int(reached.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    scored = (reached.withColumnRenamed("course_id", "seen").repartition(parts, "user_id").join(both, "seen")
               .groupBy("user_id", "course_id").agg(F.sum("together").alias("score")))
     users = reached.groupBy("course_id").agg(F.count(F.lit(1)).alias("_users"))
     popularity = (catalog.join(users, "course_id", "left")

@@ -194,6 +194,26 @@ def test_recommendations_complete_and_unviewed(spark, sf001):
         assert len(courses) == min(10, n_courses - len(seen[u]))
 
 
+def test_recommendations_sum_over_all_shared_users(spark):
+    """Each of 90 courses shares users with far more than 50 others."""
+    import random
+    from collections import Counter
+
+    from lectern.operators import models as ml
+
+    draw = random.Random(4)
+    started = {u: set(draw.sample(range(90), draw.randint(2, 12))) for u in range(300)}
+    together = Counter((a, b) for own in started.values() for a in own for b in own if a != b)
+    users = Counter(c for own in started.values() for c in own)
+    expected = set()
+    for u, own in started.items():
+        best = sorted(set(range(90)) - own, key=lambda c: (-sum(together[s, c] for s in own), -users[c], c))
+        expected |= {(u, rank, c) for rank, c in enumerate(best[:10], 1)}
+    reached = spark.createDataFrame([(u, c) for u, own in started.items() for c in own], "user_id long, course_id long")
+    catalog = spark.range(90).withColumnRenamed("id", "course_id")
+    assert {tuple(r) for r in ml.recommend_by_coviewing(reached, catalog).collect()} == expected
+
+
 def test_next_course_prediction_beats_chance(spark, sf001):
     preds = pa.next_course_prediction(spark, sf001)
     assert preds.where(F.col("rank") > 3).count() == 0
