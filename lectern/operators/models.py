@@ -13,6 +13,8 @@ from lectern.operators.common import course_pairs, global_rank, stored, top_k_pe
 from lectern.operators.graph import transitions_from_starts, user_course_starts
 from lectern.functions.time import utc_hour, utc_weekday
 
+TIMES = [f"h{h}" for h in range(24)] + [f"d{d}" for d in range(7)]
+
 
 def recommend_by_coviewing(reached: DataFrame, catalog: DataFrame, k: int = 10) -> DataFrame:
     """Top ``k`` courses of ``catalog`` per user that the user has not started, by item-based
@@ -93,56 +95,62 @@ def next_course_prediction(views: DataFrame, chapters: DataFrame, k: int = 3) ->
     return top.select("user_id", "last_course", "rank", "course_id", "users")
 
 
-def user_features(views: DataFrame, chapters: DataFrame, top_courses: int = 16) -> DataFrame:
-    """Per user: shares of views by UTC hour and weekday, shares of views in the most viewed
-    courses (and in the rest), and the log of view and course counts."""
+def user_features(views: DataFrame, chapters: DataFrame) -> DataFrame:
+    """Per user: shares of views by UTC hour and weekday, the log of view and course counts, and
+    ``course_shares``, the share of views in each course they viewed, by course_id."""
     rows = views.where(F.col("viewed_at").isNotNull())
-    pairs = course_pairs(chapters)
     course_views = (rows.where(F.col("chapter_id").isNotNull())
                     .groupBy("user_id", "chapter_id").agg(F.count(F.lit(1)).alias("n"))
-                    .join(pairs, "chapter_id"))
-    popular = (course_views.groupBy("course_id").agg(F.sum("n").alias("n"))
-               .orderBy(F.col("n").desc(), F.col("course_id")).limit(top_courses)
-               .select("course_id", F.lit(True).alias("_top")))
-    course_keys = (course_views.join(popular, "course_id", "left")
-                   .select("user_id", F.when(F.col("_top"), F.concat(F.lit("c"), F.col("course_id")
-                                                                      .cast("string")))
-                           .otherwise(F.lit("c_other")).alias("key"), "n"))
-    time_keys = rows.select("user_id", F.concat(F.lit("h"), utc_hour("viewed_at").cast("string"))
-                            .alias("key"), F.lit(1).alias("n")) \
-        .unionByName(rows.select("user_id", F.concat(F.lit("d"), (utc_weekday("viewed_at") - 1)
-                                                     .cast("string")).alias("key"),
-                                 F.lit(1).alias("n")))
-    keyed = time_keys.unionByName(course_keys).groupBy("user_id", "key").agg(F.sum("n").alias("n"))
-    group_of = F.substring("key", 1, 1)
-    totals = Window.partitionBy("user_id", group_of)
+                    .join(course_pairs(chapters), "chapter_id")
+                    .groupBy("user_id", "course_id").agg(F.sum("n").alias("n")))
+    keyed = (rows.select("user_id", F.concat(F.lit("h"), utc_hour("viewed_at").cast("string")).alias("key"))
+             .unionByName(rows.select("user_id", F.concat(F.lit("d"), (utc_weekday("viewed_at") - 1)
+                                                          .cast("string")).alias("key")))
+             .groupBy("user_id", "key").agg(F.count(F.lit(1)).alias("n")))
+    totals = Window.partitionBy("user_id", F.substring("key", 1, 1))
     shares = keyed.withColumn("share", F.col("n") / F.sum("n").over(totals))
-    keys = ([f"h{h}" for h in range(24)] + [f"d{d}" for d in range(7)] + ["c_other"]
-            + [f"c{r['course_id']}" for r in popular.collect()])
-    wide = shares.groupBy("user_id").pivot("key", sorted(set(keys))).agg(F.first("share"))
-    size = (views.groupBy("user_id").agg(F.log1p(F.count(F.lit(1))).alias("log_views"))
-            .join(course_views.groupBy("user_id").agg(
-                F.log1p(F.count_distinct("course_id")).alias("log_courses")), "user_id", "left"))
-    return wide.na.fill(0.0).join(size, "user_id").na.fill(0.0)
+    wide = shares.groupBy("user_id").pivot("key", TIMES).agg(F.first("share"))
+    size = views.groupBy("user_id").agg(F.log1p(F.count(F.lit(1))).alias("log_views"))
+    mix = (course_views.groupBy("user_id")
+           .agg(F.log1p(F.count(F.lit(1))).alias("log_courses"), F.sum("n").alias("_all"),
+                F.map_from_entries(F.collect_list(F.struct("course_id", "n"))).alias("_n"))
+           .select("user_id", "log_courses",
+                   F.transform_values("_n", lambda _, n: n / F.col("_all")).alias("course_shares")))
+    return wide.join(size, "user_id").join(mix, "user_id", "left").na.fill(0.0)
 
 
 def user_clusters(views: DataFrame, chapters: DataFrame, k: int = 8, seed: int = 11) -> DataFrame:
     """Segment users with k-means on their time-of-day, weekday and course-mix profile.
 
+    Every viewed course is a dimension of its own. Together the courses vary as much as the hours
+    and weekdays do, so neither side drowns the other, however many courses there are.
     Output: (user_id, cluster) with clusters numbered 0..k-1.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import StandardScaler, VectorAssembler
+    from pyspark.ml.linalg import Vectors, VectorUDT
 
     # Fitting the scaler and k-means and assigning segments each read the features; they
     # are computed once and stored in the shared checkpoint folder.
     features = stored(user_features(views, chapters), "user-features")
-    inputs = [c for c in features.columns if c != "user_id"]
+    users = features.count()
+    courses = (features.select(F.explode("course_shares").alias("course_id", "share")).groupBy("course_id")
+               .agg(F.sum("share").alias("total"), F.sum(F.col("share") * F.col("share")).alias("squares"))
+               .orderBy("course_id").collect())
+    places = {r["course_id"]: i for i, r in enumerate(courses)}
+    variance = sum(r["squares"] / users - (r["total"] / users) ** 2 for r in courses)
+    weight = (len(TIMES) / variance) ** 0.5 if variance > 1e-12 else 1.0
+
+    def course_mix(shares):
+        return Vectors.sparse(max(1, len(places)), {places[c]: weight * s for c, s in (shares or {}).items()})
+
+    profiles = features.withColumn("_courses", F.udf(course_mix, VectorUDT())("course_shares"))
     pipeline = Pipeline(stages=[
-        VectorAssembler(inputCols=inputs, outputCol="_raw"),
+        VectorAssembler(inputCols=[*TIMES, "log_views", "log_courses"], outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="_x", withMean=True, withStd=True),
-        KMeans(featuresCol="_x", predictionCol="cluster", k=k, seed=seed, maxIter=30),
+        VectorAssembler(inputCols=["_x", "_courses"], outputCol="_profile"),
+        KMeans(featuresCol="_profile", predictionCol="cluster", k=k, seed=seed, maxIter=30),
     ])
-    model = pipeline.fit(features)
-    return model.transform(features).select("user_id", F.col("cluster").cast("int"))
+    model = pipeline.fit(profiles)
+    return model.transform(profiles).select("user_id", F.col("cluster").cast("int"))

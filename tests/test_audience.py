@@ -230,6 +230,20 @@ def test_user_clusters_cover_active_users(spark, sf001):
     assert {r.cluster for r in rows} <= set(range(8))
 
 
+def test_user_clusters_tell_rarely_viewed_courses_apart(spark):
+    """Two groups of users differ only in their course, and 20 other courses have more views."""
+    from lectern.operators import models as ml
+
+    rows = [(u, u, 1) for u in range(20)] + [(u, 100 + u % 2, 0) for u in range(100, 160)]
+    views = (spark.createDataFrame(rows, "user_id int, chapter_id int, busy int")
+             .withColumn("_copy", F.explode(F.sequence(F.lit(1), 1 + 60 * F.col("busy"))))
+             .select("user_id", "chapter_id", F.lit("2024-01-01 12:00:00").cast("timestamp").alias("viewed_at")))
+    chapters = views.select("chapter_id", F.col("chapter_id").alias("course_id")).distinct()
+    found = {r.user_id: r.cluster for r in ml.user_clusters(views, chapters).collect()}
+    groups = [{found[u] for u in range(100 + side, 160, 2)} for side in (0, 1)]
+    assert len(found) == 80 and len(groups[0]) == len(groups[1]) == 1 and groups[0] != groups[1]
+
+
 def _held_out(spark, root):
     """Views without each user's last started course (users with two or more), and the
     withheld (user, course) pairs."""
