@@ -167,13 +167,14 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     profiles = stored(docs.select("doc_id", "text", row_key()).mapInArrow(
         _profiles, "doc_id long, row_key long, n_shingles long, node binary, signature binary"), "near-dup-profiles")
     nodes = stored(profiles.where("node IS NOT NULL").groupBy("node")
-                   .agg(F.min("doc_id").alias("first_id"), F.max("n_shingles").alias("size"), F.max("signature").alias("signature")),
+                   .agg(F.min("doc_id").alias("first_id"), F.min("row_key").alias("row_key"),
+                        F.max("n_shingles").alias("size"), F.max("signature").alias("signature")),
                    "near-dup-nodes")
     filed = nodes.select("node", "signature").mapInArrow(_files, "file long, node binary")
     same_file = Window.partitionBy("file")
     met = stored(filed.withColumn("n", F.count(F.lit(1)).over(same_file)).where("n > 1"), "near-dup-files")
     some = nodes.join(met.select("node").distinct(), "node")
-    texts = stored(docs.join(some.select("node", F.col("first_id").alias("doc_id")), "doc_id")
+    texts = stored(docs.select("text", row_key()).join(some.select("node", "row_key"), "row_key")
                    .groupBy("node").agg(F.min("text").alias("text")), "near-dup-texts")
 
     # The node that meets most others is the least edited one of its group, and so the best hub.
