@@ -81,8 +81,8 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int]
         row = end
 
 
-def hash_words(texts: pa.Array, lower: bool = False) -> Words:
-    """Hash every word of ``texts``; ``lower`` makes A-Z equal to a-z."""
+def hash_words(texts: pa.Array, lower: bool = False, gaps: np.ndarray = BLANK) -> Words:
+    """Hash every word of ``texts``; ``lower`` makes A-Z equal to a-z, ``gaps`` says which bytes part words."""
     raw, bounds = text_buffers(texts)
     codes, base = (LOWER_CODES if lower else CODES), int(bounds[0])
     data = raw[base:int(bounds[-1])]
@@ -91,11 +91,11 @@ def hash_words(texts: pa.Array, lower: bool = False) -> Words:
     at = 0
     while at < len(data):
         to = min(at + CHUNK_BYTES, len(data))
-        while to < len(data) and not BLANK[data[to - 1]]:
-            ahead = BLANK[data[to:to + 4096]]
+        while to < len(data) and not gaps[data[to - 1]]:
+            ahead = gaps[data[to:to + 4096]]
             to += int(ahead.argmax()) + 1 if ahead.any() else len(ahead)
         part = data[at:to]
-        blank = BLANK[part]
+        blank = gaps[part]
         first, last = np.empty_like(blank), np.empty_like(blank)
         first[0] = last[-1] = True
         first[1:], last[:-1] = blank[:-1], blank[1:]
