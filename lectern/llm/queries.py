@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lectern.llm.centroids import cluster_vectors
 from lectern.llm.chat import format_conversations, read_turns, unescape
 from lectern.llm.documents import row_key
 from lectern.llm.language import identify_languages, learn_languages
@@ -21,6 +22,8 @@ from lectern.llm.near_dups import near_duplicates
 from lectern.llm.packing import pack_documents
 from lectern.llm.quality import RuleModel, fit_rules, score_quality
 from lectern.llm.repeats import remove_repeats
+from lectern.llm.scoring import score_texts
+from lectern.llm.search import search
 from lectern.llm.secrets import BASE_KINDS, find_secrets
 from lectern.llm.token_files import document_places, read_token_files, write_token_files
 from lectern.session import fresh_dir
@@ -129,3 +132,21 @@ def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """How many words of each document repeat an earlier passage, and a digest of the rest."""
     left = remove_repeats(read_table(spark, root, "documents"))
     return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def benchmark_search(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by its words."""
+    return search(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def document_likelihood(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each document is, learned from the documents outside the held-out fold."""
+    docs = read_table(spark, root, "documents")
+    held_out = in_fold(10, 0)
+    scored = score_texts(docs, ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def embedding_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """The cluster of each embedding and how tight the clusters are."""
+    return cluster_vectors(read_table(spark, root, "embeddings"))
