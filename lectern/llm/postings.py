@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from lectern.llm.words import BLANK, Words, hash_words, slices
 
-SCHEMA = "block long, word string, code long, learned long, places array<int>, times array<int>, sizes array<int>, keys array<long>"
+BLOCK_BYTES = 1 << 24
+SCHEMA = "block long, word string, learned long, places array<int>, times array<int>, sizes array<int>, keys array<long>"
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A"):ord("Z") + 1] += 32
 
@@ -49,13 +50,13 @@ def _block(part: pa.RecordBatch, block: int, gaps: np.ndarray) -> Iterator[pa.Re
     times, place = np.diff(pairs), place[pairs[:-1]]
     totals = np.concatenate([[0], np.cumsum(times * learn[place])])
     n = len(first) - 1
-    columns = [pa.array(np.full(n, block)), spelled(words, order[first[:-1]]), pa.array(code[first[:-1]].view(np.int64)),
+    columns = [pa.array(np.full(n, block)), spelled(words, order[first[:-1]]),
                pa.array(np.diff(totals[bounds])), lists(place, bounds), lists(times, bounds), lists(sizes[place], bounds),
                pa.nulls(n, pa.list_(pa.int64()))]
     none = lists(sizes[:0], np.zeros(2, int))
-    whole = [pa.array([block]), pa.array([""]), pa.array([0]), pa.array([int(sizes[learn].sum())]), none, none, lists(sizes, np.array([0, len(sizes)])),
+    whole = [pa.array([block]), pa.array([""]), pa.array([int(sizes[learn].sum())]), none, none, lists(sizes, np.array([0, len(sizes)])),
              pa.ListArray.from_arrays(pa.array([0, part.num_rows], pa.int32()), part.column("key"))]
-    names = ["block", "word", "code", "learned", "places", "times", "sizes", "keys"]
+    names = ["block", "word", "learned", "places", "times", "sizes", "keys"]
     yield pa.RecordBatch.from_arrays(whole, names)
     for at in range(0, n, 20_000):
         yield pa.RecordBatch.from_arrays([c.slice(at, 20_000) for c in columns], names)
@@ -63,8 +64,8 @@ def _block(part: pa.RecordBatch, block: int, gaps: np.ndarray) -> Iterator[pa.Re
 
 def word_postings(docs: DataFrame, key: Column, learn: Column, gaps: np.ndarray = BLANK) -> DataFrame:
     """One row per block and word: the ``places`` of the documents in the block that hold the
-    word, how many ``times`` each does, the ``sizes`` of those documents in words, a 64-bit
-    ``code`` of the word, and its occurrences in documents where ``learn`` holds.
+    word, how many ``times`` each does, the ``sizes`` of those documents in words, and the
+    word's occurrences in documents where ``learn`` holds.
 
     The row with the empty word stands for the block: ``keys`` and ``sizes`` of all its
     documents, in place order. Null texts have no words.
@@ -72,7 +73,7 @@ def word_postings(docs: DataFrame, key: Column, learn: Column, gaps: np.ndarray
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
         for batch in batches:
-            for a, b in slices(batch.column("text")):
+            for a, b in slices(batch.column("text"), BLOCK_BYTES):
                 yield from _block(batch.slice(a, b - a), block, gaps)
                 block += 1
 

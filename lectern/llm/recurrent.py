@@ -61,7 +61,7 @@ def new_network(counts: np.ndarray, seed: int = 7) -> Network:
 
 def _gates(net: Network, state: np.ndarray, words: np.ndarray):
     own, kept = net.read[words], state @ net.keep
-    both = 1 / (1 + np.exp(-(own[:, :2 * HIDDEN] + kept[:, :2 * HIDDEN])))
+    both = 0.5 + 0.5 * np.tanh(0.5 * (own[:, :2 * HIDDEN] + kept[:, :2 * HIDDEN]))
     stay, reset = both[:, :HIDDEN], both[:, HIDDEN:]
     fresh = np.tanh(own[:, 2 * HIDDEN:] + reset * kept[:, 2 * HIDDEN:])
     return stay, reset, fresh, kept[:, 2 * HIDDEN:]
@@ -171,7 +171,7 @@ def _gradients(net: Network, state: np.ndarray, words: np.ndarray, starts: np.nd
 class Trainer:
     """Truncated backpropagation with Adam steps over texts that come batch by batch."""
 
-    def __init__(self, net: Network, lanes: int = 64, steps: int = 16, rate: float = 0.02):
+    def __init__(self, net: Network, lanes: int = 256, steps: int = 16, rate: float = 0.02):
         self.net, self.lanes, self.steps, self.rate = net, lanes, steps, rate
         self.means = [np.zeros_like(part) for part in net.parts()]
         self.squares = [np.zeros_like(part) for part in net.parts()]

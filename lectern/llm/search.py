@@ -94,7 +94,7 @@ def search(docs: DataFrame, items: DataFrame, k: int = 10) -> DataFrame:
     """
     numbered, terms = item_terms(items)
     spark = docs.sparkSession
-    wanted = terms.select("word").union(spark.createDataFrame([("",)], "word string")).distinct()
+    wanted = terms.select("word").union(spark.range(1).select(F.lit("").alias("word"))).distinct()
     found = stored(word_postings(docs, F.col("doc_id"), F.lit(True), GAPS).join(wanted, "word", "left_semi"), "search-postings")
     blocks, postings = found.where("word = ''"), found.where("word <> ''")
     total = blocks.agg(F.sum("learned").alias("words"), F.sum(F.size(F.filter("sizes", lambda n: n > 0))).alias("documents")).first()

@@ -45,7 +45,7 @@ def test_search_equals_the_plain_formula(spark, monkeypatch, block_bytes):
     docs += [(300, None), (301, ""), (302, " .,!"), (303, docs[7][1]), (304, docs[7][1].upper()), (7, docs[7][1]), (None, docs[8][1]), (305, "banar " * 5000)]
     items = [(i, " ".join(rng.choices(WORDS, k=12))) for i in range(40)]
     items += [(40, "banar banar BANAR bacel"), (41, None), (42, "unseen"), (None, "lo7 é7"), (43, docs[7][1])]
-    monkeypatch.setattr("lectern.llm.postings.slices", lambda texts: slices(texts, block_bytes))
+    monkeypatch.setattr("lectern.llm.postings.slices", lambda texts, size: slices(texts, min(size, block_bytes)))
     clash = "rank string, score string"
     d = spark.createDataFrame([(*r, "x", "y") for r in docs], f"doc_id long, text string, {clash}")
     b = spark.createDataFrame([(*r, "x", "y") for r in [*items, items[0]]], f"item_id long, text string, {clash}")
