@@ -1,92 +1,60 @@
 """Maintained tables: the view log partitioned by date, and a keyed latest-view table merged
-batch by batch.
-
-Both are plain Parquet folders, and nothing here deletes or overwrites existing files. The
-partitioned copy is always written whole into a new folder (never appended to an old one),
-so every run produces the same complete table. The keyed table keeps versions: each merge
-writes the merged table into a new, uniquely named version folder and then appends the
-merged batch ids and that folder to a log. Readers follow the log, so a rerun skips batches
-already applied, and a merge interrupted before its log entry leaves only an unreferenced
-folder behind.
-"""
+batch by batch. Both replace only the parts that a run changes (see ``sources.versions``)."""
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql.types import StructType
 
 from lectern.functions.time import utc_date
 from lectern.operators.common import stored
+from lectern.sources.versions import read_log, read_parts, write_parts
 
 VIEW_COLUMNS = ["user_id", "chapter_id", "viewed_at", "received_at"]
+LATEST = "user_id bigint, chapter_id bigint, last_viewed_at timestamp, views bigint"
+BUCKETS = 64
 
 
 def write_views_by_date(views: DataFrame, path: str) -> DataFrame:
     """Write the log partitioned by ``view_date`` (UTC date of viewed_at; rows without a
-    view time land in the NULL partition) and return the table as read back."""
-    dated = views.select(*VIEW_COLUMNS, utc_date("viewed_at").alias("view_date"))
-    dated.write.partitionBy("view_date").parquet(path)
-    schema = dated.schema
-    return views.sparkSession.read.schema(schema).parquet(path).select(*schema.names)
-
+    view time make the NULL partition) and return the table as read back.
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
+    Dates in ``views`` replace those dates in the table at ``path``, all others stay: a rerun
+    leaves the same table, and a corrected day can be written alone.
+    """
+    dated = views.select(*VIEW_COLUMNS, utc_date("viewed_at").alias("view_date"))
+    write_parts(dated, path, "view_date")
+    return read_parts(views.sparkSession, path, "view_date", dated.schema)
 
 
 def merge_latest_views(views: DataFrame, table_dir: str, batch_col: str = "batch") -> DataFrame:
     """Merge view batches into the (user_id, chapter_id) table under ``table_dir``.
 
-    ``views`` carries a ``batch_col`` naming each row's batch. Batches already recorded in
-    the table's log are skipped, so re-merging changes nothing. The merged table holds,
-    per key, ``last_viewed_at`` (greatest non-null view time) and ``views`` (rows merged).
-    Rows without a chapter are skipped. Several new batches merge in one step; since the
-    merge keeps a maximum and a sum, the result equals merging them one at a time in order.
-    Returns the current table.
+    ``views`` carries a ``batch_col`` naming each row's batch. Batches already entered in the
+    table's log are skipped, so re-merging changes nothing. The merged table holds, per key,
+    ``last_viewed_at`` (greatest non-null view time) and ``views`` (rows merged). Rows without
+    a chapter are skipped. Several new batches merge in one step; since the merge keeps a
+    maximum and a sum, the result equals merging them one at a time in order. Keys are dealt
+    over buckets, and only buckets with a changed key are read and written again. Returns the
+    current table.
     """
     spark = views.sparkSession
-    log_path, state_root = f"{table_dir}/applied", f"{table_dir}/state"
-    log = _read_or_none(spark, log_path)
-    version, current = 0, None
-    if log is not None:
-        latest = log.groupBy("version", "path").agg(F.count(F.lit(1))) \
-            .orderBy(F.col("version").desc()).select("version", "path").first()
-        if latest is not None:
-            version = latest["version"]
-            current = spark.read.parquet(latest["path"])
+    schema = StructType.fromDDL(f"{LATEST}, bucket int")
+    log = read_log(spark, table_dir)
     fresh = views
     if log is not None:
-        fresh = views.join(log.select(F.col("batch").alias(batch_col)).distinct(), batch_col,
-                           "left_anti")
+        applied = log.where("NOT is_part").select(F.col("batch").alias("_old")).distinct()
+        fresh = views.join(applied, F.col(batch_col).eqNullSafe(F.col("_old")), "left_anti")
     # Fixed before the merge: a batch that arrives meanwhile waits for the next one.
-    new_batches = stored(fresh.select(F.col(batch_col).alias("_new")).distinct(), "new-batches")
-    fresh = fresh.join(new_batches, F.col(batch_col).eqNullSafe(F.col("_new")), "left_semi")
-    if new_batches.limit(1).count() == 0:
-        if current is None:
-            return spark.createDataFrame(
-                [], "user_id bigint, chapter_id bigint, last_viewed_at timestamp, views bigint")
-        return current
-    delta = (fresh.where(F.col("chapter_id").isNotNull())
-             .groupBy("user_id", "chapter_id")
-             .agg(F.max("viewed_at").alias("_last"), F.count(F.lit(1)).alias("_n")))
-    if current is None:
-        merged = delta.select("user_id", "chapter_id", F.col("_last").alias("last_viewed_at"),
-                              F.col("_n").alias("views"))
-    else:
-        merged = current.join(delta, ["user_id", "chapter_id"], "full_outer").select(
-            "user_id", "chapter_id",
-            F.greatest("last_viewed_at", "_last").alias("last_viewed_at"),
-            (F.coalesce("views", F.lit(0)) + F.coalesce("_n", F.lit(0))).alias("views"))
-    target = f"{state_root}/v{version + 1:06d}-{uuid.uuid4().hex[:12]}"
-    merged.write.parquet(target)
-    (new_batches.withColumnRenamed("_new", "batch").withColumn("version", F.lit(version + 1)).withColumn("path", F.lit(target))
-     .write.mode("append").parquet(log_path))
-    return spark.read.parquet(target)
+    new_batches = stored(fresh.select(F.col(batch_col).alias("batch")).distinct(), "new-batches")
+    if not new_batches.isEmpty():
+        fresh = fresh.join(new_batches.withColumnRenamed("batch", "_new"), F.col(batch_col).eqNullSafe(F.col("_new")), "left_semi")
+        bucket = F.pmod(F.xxhash64("user_id", "chapter_id"), F.lit(BUCKETS)).cast("int").alias("bucket")
+        changed = stored(fresh.where(F.col("chapter_id").isNotNull()).groupBy("user_id", "chapter_id", bucket)
+                         .agg(F.max("viewed_at").alias("last_viewed_at"), F.count("*").alias("views")), "changed-views")
+        current = read_parts(spark, table_dir, "bucket", schema).join(changed.select("bucket").distinct(), "bucket", "left_semi")
+        merged = (current.unionByName(changed).groupBy("user_id", "chapter_id", "bucket")
+                  .agg(F.max("last_viewed_at").alias("last_viewed_at"), F.sum("views").alias("views")))
+        write_parts(merged.select(*schema.names), table_dir, "bucket", notes=new_batches)
+    return read_parts(spark, table_dir, "bucket", schema).drop("bucket")

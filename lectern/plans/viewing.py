@@ -420,11 +420,28 @@ FROM g GROUP BY file_name
 """
 
 
+def parse_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Every line of the raw view files, parsed as (user_id, chapter_id) or with the reason why not."""
+    from lectern.sources.loaders import view_lines_checked
+
+    return view_lines_checked(tb.view_lines(spark, root))
+
+
+PARSE_PAIRS_SQL = r"""
+WITH c AS (SELECT file_name, line_no, line, string_split(regexp_replace(line, ',+$', ''), ',') AS f FROM view_lines),
+g AS (SELECT *, len(f) >= 2 AS two, regexp_matches(f[1], '^[+-]?[0-9]+$') AS a, regexp_matches(f[2], '^[+-]?[0-9]+$') AS b FROM c),
+v AS (SELECT *, CASE WHEN a THEN TRY_CAST(f[1] AS INTEGER) END AS user_id, CASE WHEN b THEN TRY_CAST(f[2] AS INTEGER) END AS chapter_id FROM g)
+SELECT file_name, line_no, line, user_id, chapter_id,
+       CASE WHEN line = '' THEN 'empty' WHEN line = 'user_id,chapter_id' THEN 'header' WHEN NOT two THEN 'missing_field'
+            WHEN NOT (a AND b) THEN 'bad_integer' WHEN user_id IS NULL OR chapter_id IS NULL THEN 'out_of_range' END AS reason
+FROM v
+"""
+
+
 # ---- maintained tables -------------------------------------------------------------------
 
 def views_partitioned_write(spark: SparkSession, root: str) -> DataFrame:
-    """Write the whole log as a new table partitioned by view date and read it back; every
-    run writes a complete table of its own (never appending to an earlier one)."""
+    """Write the whole log as a table partitioned by view date and read it back."""
     from lectern.operators.tables import write_views_by_date
 
     return write_views_by_date(tb.views(spark, root), fresh_dir(spark, "views-by-date"))

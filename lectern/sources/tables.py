@@ -18,6 +18,7 @@ TABLE_COLUMNS = {
     "subtitle_lines": ("file_name", "course_id", "chapter_id", "line_no", "line"),
     "boring_words": ("word",),
     "number_samples": ("num_id", "real_value", "whole"),
+    "users": ("user_id", "signed_up_at", "country", "plan", "closed_at"),
 }
 
 
@@ -56,6 +57,10 @@ def boring_words(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "boring_words")
 
 
+def users(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "users")
+
+
 def number_samples(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "number_samples")
 

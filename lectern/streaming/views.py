@@ -8,12 +8,18 @@ at start; running it again resumes where it stopped, without losing or repeating
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType, TimestampType
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType, TimestampType
 
 from lectern.functions.time import utc_date, utc_hour_start
-from lectern.operators.common import course_pairs
+from lectern.operators.common import chapters_per_course, course_pairs, course_titles
+from lectern.operators.viewing import SCORE_BANDS
 from lectern.streaming.sinks import (epoch_writer, latest_per_key, read_epochs,
                                      run_until_caught_up)
 
@@ -169,3 +175,46 @@ def session_windows(spark: SparkSession, source: str, table: str, checkpoint: st
     run_until_caught_up(sessions.writeStream.format("parquet").option("path", table)
                         .outputMode("append"), checkpoint)
     return spark.read.parquet(table)
+
+
+SEEN = StructType([StructField("courses", ArrayType(LongType())), StructField("chapters", ArrayType(LongType()))])
+
+
+def _score_changes(bands: tuple[tuple[float, int], ...]):
+    """Follow one user's chapters; a row comes out only when a course's points change."""
+    def points(seen: int, size: int) -> int:
+        return max((earned for limit, earned in bands if seen / size > limit), default=0)
+
+    def run(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        known = set(zip(*state.get)) if state.exists else set()
+        before = Counter(course for course, _ in known)
+        sizes = {}
+        for rows in batches:
+            sizes.update(zip(rows["course_id"].tolist(), rows["chapters_in_course"].tolist()))
+            known.update(zip(rows["course_id"].tolist(), rows["chapter_id"].tolist()))
+        now = Counter(course for course, _ in known)
+        if len(known) > sum(before.values()):
+            state.update(tuple(map(list, zip(*known))))
+        changes = [(c, points(now[c], n) - points(before[c], n), int(not before[c])) for c, n in sizes.items()]
+        yield pd.DataFrame([change for change in changes if change[1] or change[2]], columns=["course_id", "score", "viewers"])
+    return run
+
+
+def course_view_scores(spark: SparkSession, source: str, chapters: DataFrame, courses: DataFrame, log_dir: str, checkpoint: str,
+                       bands: tuple[tuple[float, int], ...] = SCORE_BANDS) -> DataFrame:
+    """Keep the course scores current from the view stream.
+
+    The state of a user is the chapters they have seen. When a view takes them into a higher
+    completion band of a course, or is their first of it, the change of the course's score and
+    viewers goes to ``log_dir``; all other views write nothing. The scores are the sums of the
+    changes. Replayed, repeated and late events change nothing. The catalog is taken as given
+    when the job starts and must stay the same for one checkpoint.
+    """
+    pairs = course_pairs(chapters)
+    views = (view_stream(spark, source).where("user_id IS NOT NULL AND chapter_id IS NOT NULL").select("user_id", "chapter_id")
+             .join(pairs.join(chapters_per_course(pairs), "course_id"), "chapter_id"))
+    schema = StructType([StructField(name, LongType()) for name in ("course_id", "score", "viewers")])
+    changes = views.groupBy("user_id").applyInPandasWithState(_score_changes(bands), schema, SEEN, "update", GroupStateTimeout.NoTimeout)
+    run_until_caught_up(changes.writeStream.outputMode("update").foreachBatch(epoch_writer({log_dir: _update_log(schema.names)})), checkpoint)
+    scores = read_epochs(spark, log_dir, schema).groupBy("course_id").agg(F.sum("score").alias("score"), F.sum("viewers").alias("viewers"))
+    return scores.join(course_titles(courses), "course_id", "left").select("course_id", "title", "score", "viewers")

@@ -140,3 +140,20 @@ def test_view_files_ingest_numbers_lines(spark, scratch_dir):
                                                           ("views-1.csv", 4, 3, 4)]
     assert sorted((r.line_no, r.reason) for r in quarantine.collect()) == [(1, "header"),
                                                                           (3, "empty")]
+
+
+def test_course_scores_follow_the_stream(spark, scratch_dir, sf001):
+    """Equal to the scores of the whole log after a stop, a restart and replayed events."""
+    from lectern.operators.viewing import course_view_scores
+    from lectern.sources import tables as tb
+
+    chapters, courses = tb.chapters(spark, sf001), tb.courses(spark, sf001)
+    views = tb.views(spark, sf001).orderBy("received_at").limit(6000).collect()
+    src, log, ck = (os.path.join(scratch_dir, name) for name in ("src", "log", "ck"))
+    os.makedirs(src)
+    for name, rows in (("a", views[:2500]), ("b", views[2000:4500]), ("c", views[4500:])):
+        _drop_batch(spark, src, rows, name)
+        found = sv.course_view_scores(spark, src, chapters, courses, log, ck)
+    expected = course_view_scores(spark.createDataFrame(views, sv.VIEW_SCHEMA), chapters, courses)
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, expected.collect()))
+    assert spark.read.parquet(log).where("score = 0 AND viewers = 0").count() == 0

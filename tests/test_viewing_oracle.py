@@ -33,6 +33,7 @@ CASES = [
     (pv.catalog_clean_build, pv.CATALOG_CLEAN_BUILD_SQL),
     (pv.courses_without_views, pv.COURSES_WITHOUT_VIEWS_SQL),
     (pv.unviewed_chapters, pv.UNVIEWED_CHAPTERS_SQL),
+    (pv.parse_pairs, pv.PARSE_PAIRS_SQL),
     (pv.views_partitioned_write, pv.VIEWS_PARTITIONED_WRITE_SQL),
     (pv.views_upsert_latest, pv.VIEWS_UPSERT_LATEST_SQL),
     (pv.course_completion_bands, pv.COURSE_COMPLETION_BANDS_SQL),
