@@ -118,7 +118,7 @@ def test_peaks_count_users_once_and_end_before_the_next_start(spark):
     rows = [(1, 1, at(1, 10), 60.0), (2, 1, at(1, 11), 60.0), (2, 2, at(1, 11, 30), 60.0), (3, None, at(1, 12, 15), 5.0), (3, None, at(1, 12, 15), 5.0),
             (4, 1, at(1, 23), 3000.0), (5, 1, at(6, 8), math.inf), (6, 1, at(7, 0), 1.0)]
     found = {r.day.day: (r.peak, r.peak_from.day, r.peak_from.hour, r.peak_from.minute) for r in peak_viewers(spark.createDataFrame(rows, SITTINGS)).collect()}
-    assert found == {1: (2, 1, 12, 15), 2: (1, 2, 0, 0), 3: (1, 3, 0, 0), 7: (1, 7, 0, 0)}
+    assert found == {1: (2, 1, 12, 15), 2: (1, 2, 0, 0), 3: (1, 3, 0, 0), 4: (1, 4, 0, 0), 7: (1, 7, 0, 0)}
     assert peak_viewers(spark.createDataFrame([], SITTINGS)).count() == 0
 
 
