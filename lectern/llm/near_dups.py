@@ -218,11 +218,11 @@ def drop_near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     """``docs`` with one document of each group of near-duplicates: the one with the smallest id.
 
     Rows that repeat both doc_id and text count as copies, and one of them stays. Documents
-    without words all stay.
+    without words all stay. Other columns are kept as they are, whatever their names.
     """
     judged = stored(near_duplicates(docs, percent), "near-dup-judged")
     lost = judged.where("NOT kept").select("row_key").distinct()
     repeated = judged.where("kept").groupBy("row_key").count().where("count > 1").select("row_key")
-    left = docs.withColumn("row_key", row_key()).join(lost, "row_key", "left_anti")
+    left = docs.select(F.struct("*").alias("doc"), row_key()).join(lost, "row_key", "left_anti")
     once = left.join(repeated, "row_key", "left_semi").dropDuplicates(["row_key"])
-    return left.join(repeated, "row_key", "left_anti").unionByName(once).select(*docs.columns)
+    return left.join(repeated, "row_key", "left_anti").unionByName(once).select("doc.*")

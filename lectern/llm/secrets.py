@@ -79,12 +79,13 @@ def find_secrets(docs: DataFrame, owner: str = "source", widespread: int = 10) -
 def redact_secrets(docs: DataFrame, mark: str = "[REDACTED]", owner: str = "source", widespread: int = 10) -> DataFrame:
     """``docs`` with every value that looks live replaced by ``mark`` in the text.
 
-    Examples that many owners share stay. ``n_chars``, if present, is counted again for changed texts.
+    Examples that many owners share stay, and so do null and empty texts and all other columns,
+    whatever their names. ``n_chars``, if present, is counted again for changed texts.
     """
     finds = (find_secrets(docs, owner, widespread)
              .select("row_key", F.filter("spans", lambda s: s["live"]).alias("spans")).where("size(spans) > 0"))
-    keyed = docs.withColumn("row_key", row_key())
-    text = F.col("text")
+    keyed = docs.select(F.struct("*").alias("doc"), row_key())  # keeps the caller's columns apart
+    text = F.col("doc.text")
     start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("out"))
 
     def cut(done: Column, s: Column) -> Column:
@@ -92,7 +93,8 @@ def redact_secrets(docs: DataFrame, mark: str = "[REDACTED]", owner: str = "sour
         return F.struct(F.greatest(done["at"], s["end"]).alias("at"), F.when(s["start"] >= done["at"], new).otherwise(done["out"]).alias("out"))
 
     clean = F.aggregate("spans", start, cut, lambda done: F.concat(done["out"], F.substring(text, done["at"].cast("int") + 1, F.length(text))))
-    out = keyed.join(finds, "row_key", "left").withColumn("text", F.when(F.col("spans").isNull(), text).otherwise(clean))
+    out = keyed.join(finds, "row_key", "left").select(F.col("spans").isNotNull().alias("changed"), "doc", F.when(F.col("spans").isNull(), text).otherwise(clean).alias("clean"))
+    columns = {name: F.col("doc")[name].alias(name) for name in docs.columns} | {"text": F.col("clean").alias("text")}
     if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.when(F.col("spans").isNull(), F.col("n_chars")).otherwise(F.length("text")))
-    return out.select(*docs.columns)
+        columns["n_chars"] = F.when(F.col("changed"), F.length("clean")).otherwise(F.col("doc.n_chars")).alias("n_chars")
+    return out.select(*columns.values())
