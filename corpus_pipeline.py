@@ -8,11 +8,11 @@ shared checkpoint folder and reads it again, so a lost executor costs one stage
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lectern.llm.leaks import find_leaks
 from lectern.llm.near_dups import drop_near_duplicates
 from lectern.llm.packing import pack_documents
-from lectern.llm.quality import score_quality
 from lectern.llm.queries import GOOD_ENOUGH, quality_model, tokenizer_file
 from lectern.llm.secrets import redact_secrets
 from lectern.operators.common import stored
@@ -20,9 +20,8 @@ from lectern.sources.tables import read_table
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents whose quality score reaches the threshold."""
-    scored = score_quality(docs, quality_model(spark, docs, root))
-    return scored.where(scored["score"] >= GOOD_ENOUGH).select(*docs.columns)
+    """Documents whose quality score reaches the threshold (null and empty texts are scored like any other)."""
+    return docs.where(quality_model(spark, docs, root).score(F.col("text")) >= GOOD_ENOUGH)
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -31,9 +30,10 @@ def keep_distinct(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def keep_unleaked(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents that hold no benchmark item (rows that share an id go together)."""
+    """Documents that hold no benchmark item; rows that share an id, or have none, go together."""
     leaks = find_leaks(docs, read_table(spark, root, "benchmark"))
-    return docs.join(stored(leaks.select("doc_id").distinct(), "leaks"), "doc_id", "left_anti").select(*docs.columns)
+    leaked = stored(leaks.select(F.col("doc_id").alias("leaked_id")).distinct(), "leaks")
+    return docs.join(leaked, docs["doc_id"].eqNullSafe(leaked["leaked_id"]), "left_anti")
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
