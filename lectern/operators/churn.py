@@ -15,6 +15,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lectern.operators.common import stored
+
 SPAN = 30  # days looked back for activity and ahead for a return
 DATES = 4  # earlier dates that the model learns from, SPAN days apart
 DAY = 86_400_000_000
@@ -57,7 +59,7 @@ def churn_risk(sittings: DataFrame, as_of: dt.datetime | None = None) -> DataFra
     learn from, every risk is 0.5; where all came back or all stayed away, it is that share.
     """
     newest = F.unix_micros(F.lit(as_of)) if as_of else F.lit(sittings.select(F.max(F.unix_micros("started_at"))).first()[0])
-    rows = signs(habits(sittings, newest, DATES)).select("user_id", "age", "last_sitting", "away", "features")
+    rows = signs(stored(habits(sittings, newest, DATES), "habits")).select("user_id", "age", "last_sitting", "away", "features")
     learned, today = rows.where("age > 0"), rows.where("age = 0")
     seen = learned.agg(F.count("*").alias("n"), F.avg("away").alias("away")).first()
     if not seen.n or seen.away in (0, 1):
