@@ -3,7 +3,9 @@ batch by batch. Both replace only the parts that a run changes (see ``sources.ve
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,6 +30,26 @@ def write_views_by_date(views: DataFrame, path: str) -> DataFrame:
     return read_parts(views.sparkSession, path, "view_date", dated.schema)
 
 
+def bucket_of(*keys: str, buckets: int = BUCKETS) -> Column:
+    """The bucket that a key is dealt to; one table must keep one number of buckets."""
+    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
+
+
+def upsert(changed: DataFrame, table_dir: str, part: str, keys: list[str], combine: dict[str, Callable[[str], Column]],
+           notes: DataFrame | None = None) -> None:
+    """Merge ``changed`` into the keyed table under ``table_dir``, reading and rewriting only the
+    parts (values of the column ``part``, which follows from the keys and is never null) that it
+    has rows for.
+
+    ``changed`` holds one row per key. ``combine`` names the other columns and how the old and the
+    new value of one key become one, such as ``{"views": F.sum}``. ``changed`` is read twice, so it
+    should be stored or persisted. ``notes`` enter the table's log together with the merge.
+    """
+    current = read_parts(changed.sparkSession, table_dir, part, changed.schema).join(changed.select(part).distinct(), part, "left_semi")
+    merged = current.unionByName(changed).groupBy(part, *[k for k in keys if k != part]).agg(*[merge(c).alias(c) for c, merge in combine.items()])
+    write_parts(merged.select(*changed.columns), table_dir, part, notes)
+
+
 def merge_latest_views(views: DataFrame, table_dir: str, batch_col: str = "batch") -> DataFrame:
     """Merge view batches into the (user_id, chapter_id) table under ``table_dir``.
 
@@ -50,11 +72,8 @@ def merge_latest_views(views: DataFrame, table_dir: str, batch_col: str = "batch
     new_batches = stored(fresh.select(F.col(batch_col).alias("batch")).distinct(), "new-batches")
     if not new_batches.isEmpty():
         fresh = fresh.join(new_batches.withColumnRenamed("batch", "_new"), F.col(batch_col).eqNullSafe(F.col("_new")), "left_semi")
-        bucket = F.pmod(F.xxhash64("user_id", "chapter_id"), F.lit(BUCKETS)).cast("int").alias("bucket")
+        bucket = bucket_of("user_id", "chapter_id").alias("bucket")
         changed = stored(fresh.where(F.col("chapter_id").isNotNull()).groupBy("user_id", "chapter_id", bucket)
                          .agg(F.max("viewed_at").alias("last_viewed_at"), F.count("*").alias("views")), "changed-views")
-        current = read_parts(spark, table_dir, "bucket", schema).join(changed.select("bucket").distinct(), "bucket", "left_semi")
-        merged = (current.unionByName(changed).groupBy("user_id", "chapter_id", "bucket")
-                  .agg(F.max("last_viewed_at").alias("last_viewed_at"), F.sum("views").alias("views")))
-        write_parts(merged.select(*schema.names), table_dir, "bucket", notes=new_batches)
+        upsert(changed.select(*schema.names), table_dir, "bucket", ["user_id", "chapter_id"], {"last_viewed_at": F.max, "views": F.sum}, new_batches)
     return read_parts(spark, table_dir, "bucket", schema).drop("bucket")

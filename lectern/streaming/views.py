@@ -12,16 +12,17 @@ from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType, TimestampType
 
 from lectern.functions.time import utc_date, utc_hour_start
-from lectern.operators.common import chapters_per_course, course_pairs, course_titles
+from lectern.operators.common import chapters_per_course, course_pairs, course_titles, kept
+from lectern.operators.tables import bucket_of
 from lectern.operators.viewing import SCORE_BANDS
-from lectern.streaming.sinks import (epoch_writer, latest_per_key, read_epochs,
-                                     run_until_caught_up)
+from lectern.sources.versions import read_parts
+from lectern.streaming.sinks import epoch_writer, read_epochs, run_until_caught_up, upsert_writer
 
 VIEW_SCHEMA = StructType([
     StructField("user_id", LongType()),
@@ -47,15 +48,28 @@ def ingest_views(spark: SparkSession, source: str, table: str, checkpoint: str)
     return spark.read.parquet(table).select(*VIEW_COLUMNS, "ingest_date")
 
 
-def dedup_views(spark: SparkSession, source: str, table: str, checkpoint: str,
-                max_delay: str = "1 day") -> DataFrame:
+def dedup_views(spark: SparkSession, source: str, table: str, checkpoint: str) -> DataFrame:
     """Pass each distinct event once, dropping replayed deliveries (rows equal in all four
-    columns). A replay repeats its original's arrival time, so the de-duplication state is
-    kept per arrival time and released once the stream is ``max_delay`` past it."""
-    stream = view_stream(spark, source).withWatermark("received_at", max_delay)
-    run_until_caught_up(stream.dropDuplicates(VIEW_COLUMNS).writeStream.format("parquet")
-                        .option("path", table).outputMode("append"), checkpoint)
-    return spark.read.parquet(table).select(*VIEW_COLUMNS)
+    columns, nulls equal), however late a file lands.
+
+    A replay repeats its original's arrival time. So each micro-batch is compared with the stored
+    events of its own span of arrival times alone, which Parquet's statistics find without reading
+    the rest of the table; nothing is kept in memory between batches. A micro-batch that is
+    repeated after a failure replaces its own earlier output.
+    """
+    stored_schema = StructType([*VIEW_SCHEMA.fields, StructField("batch_id", LongType())])
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        with kept(batch.distinct()) as events:
+            first, last = events.agg(F.min("received_at"), F.max("received_at")).first()
+            arrived = F.col("received_at")
+            known = (read_epochs(spark, table, stored_schema)
+                     .where((F.col("batch_id") < batch_id) & (arrived.isNull() | arrived.between(F.lit(first), F.lit(last)))))
+            same = [events[c].eqNullSafe(known[c]) for c in VIEW_COLUMNS]
+            events.join(known, same, "left_anti").write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+
+    run_until_caught_up(view_stream(spark, source).writeStream.foreachBatch(write), checkpoint)
+    return read_epochs(spark, table, VIEW_SCHEMA)
 
 
 def split_late_views(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
@@ -77,71 +91,73 @@ def split_late_views(spark: SparkSession, source: str, out_dir: str, checkpoint:
             read_epochs(spark, f"{out_dir}/late", VIEW_SCHEMA))
 
 
-def _update_log(batch_cols: list[str]):
-    def project(b: DataFrame) -> DataFrame:
-        return b.select(*batch_cols)
-    return project
-
-
-def course_view_counts(spark: SparkSession, source: str, chapters: DataFrame, log_dir: str,
+def course_view_counts(spark: SparkSession, source: str, chapters: DataFrame, table_dir: str,
                        checkpoint: str) -> DataFrame:
     """Running views and distinct viewers per course.
 
-    State is one count per (course, user); each micro-batch emits the keys it changed to
-    an update log, and the current counts are the newest row per key, summed per course.
+    The table under ``table_dir`` keeps one count per (course, user). Each micro-batch adds its
+    own counts, rewriting only the buckets that hold them.
     """
     pairs = course_pairs(chapters)
-    per_user = (view_stream(spark, source).where(F.col("chapter_id").isNotNull())
-                .join(pairs, "chapter_id").groupBy("course_id", "user_id")
-                .agg(F.count(F.lit(1)).alias("views")))
-    writer = epoch_writer({log_dir: _update_log(["course_id", "user_id", "views"])})
-    run_until_caught_up(per_user.writeStream.outputMode("update").foreachBatch(writer), checkpoint)
-    state = latest_per_key(spark, log_dir, ["course_id", "user_id"], ["views"])
+
+    def counts(batch: DataFrame) -> DataFrame:
+        per_user = (batch.where(F.col("chapter_id").isNotNull()).groupBy("user_id", "chapter_id").agg(F.count(F.lit(1)).alias("views"))
+                    .join(pairs, "chapter_id").groupBy("course_id", "user_id").agg(F.sum("views").alias("views")))
+        return per_user.select("course_id", "user_id", "views", bucket_of("course_id", "user_id").alias("bucket"))
+
+    writer = upsert_writer(table_dir, "bucket", ["course_id", "user_id"], {"views": F.sum}, counts)
+    run_until_caught_up(view_stream(spark, source).writeStream.foreachBatch(writer), checkpoint)
+    state = read_parts(spark, table_dir, "bucket", StructType.fromDDL("course_id bigint, user_id bigint, views bigint, bucket int"))
     return state.groupBy("course_id").agg(F.sum("views").alias("views"),
                                           F.count(F.lit(1)).alias("viewers"))
 
 
-def hourly_chapter_views(spark: SparkSession, source: str, log_dir: str,
+def hourly_chapter_views(spark: SparkSession, source: str, table_dir: str,
                          checkpoint: str) -> DataFrame:
     """Views and distinct viewers per chapter and UTC hour of viewing.
 
-    No event is dropped for lateness: a late event updates its hour whenever it arrives,
-    because the state (a count per chapter, hour and user) is kept without a watermark.
+    No event is dropped for lateness: a late event updates its hour whenever it arrives. The table
+    under ``table_dir`` keeps one count per chapter, hour and user, by day, so a micro-batch reads
+    and rewrites only the days that were watched on in it.
     """
-    per_user = (view_stream(spark, source)
-                .where(F.col("chapter_id").isNotNull() & F.col("viewed_at").isNotNull())
-                .groupBy("chapter_id", utc_hour_start("viewed_at").alias("window_start"),
-                         "user_id")
-                .agg(F.count(F.lit(1)).alias("views")))
-    writer = epoch_writer({log_dir: _update_log(["chapter_id", "window_start", "user_id",
-                                                 "views"])})
-    run_until_caught_up(per_user.writeStream.outputMode("update").foreachBatch(writer), checkpoint)
-    state = latest_per_key(spark, log_dir, ["chapter_id", "window_start", "user_id"], ["views"])
+    def counts(batch: DataFrame) -> DataFrame:
+        return (batch.where(F.col("chapter_id").isNotNull() & F.col("viewed_at").isNotNull())
+                .groupBy("chapter_id", utc_hour_start("viewed_at").alias("window_start"), "user_id")
+                .agg(F.count(F.lit(1)).alias("views")).withColumn("day", utc_date("window_start")))
+
+    writer = upsert_writer(table_dir, "day", ["chapter_id", "window_start", "user_id"], {"views": F.sum}, counts)
+    run_until_caught_up(view_stream(spark, source).writeStream.foreachBatch(writer), checkpoint)
+    state = read_parts(spark, table_dir, "day", StructType.fromDDL(
+        "chapter_id bigint, window_start timestamp, user_id bigint, views bigint, day date"))
     return state.groupBy("chapter_id", "window_start").agg(
         F.sum("views").alias("views"), F.count(F.lit(1)).alias("viewers"))
 
 
-def user_progress(spark: SparkSession, source: str, chapters: DataFrame, log_dir: str,
+def user_progress(spark: SparkSession, source: str, chapters: DataFrame, table_dir: str,
                   checkpoint: str) -> DataFrame:
-    """Keep the (user, course) progress table current from the view stream.
+    """Keep the progress table, keyed by (user_id, course_id), current from the view stream.
 
-    Each micro-batch upserts the (user, course, chapter) keys it saw into a keyed log; the
-    progress table is the distinct chapters seen per (user, course) against the chapters
-    in the course. Replays and restarts change nothing, since keys are idempotent.
+    A row holds the chapters of the course that the user has seen. Each micro-batch adds the
+    chapters it saw to the rows of its users, rewriting only the buckets that hold them; a chapter
+    seen again changes nothing. Returns the number of chapters seen against those in the course.
     """
     pairs = course_pairs(chapters)
-    seen = (view_stream(spark, source).where(F.col("chapter_id").isNotNull())
-            .join(pairs, "chapter_id").groupBy("user_id", "course_id", "chapter_id")
-            .agg(F.count(F.lit(1)).alias("views")))
-    writer = epoch_writer({log_dir: _update_log(["user_id", "course_id", "chapter_id", "views"])})
-    run_until_caught_up(seen.writeStream.outputMode("update").foreachBatch(writer), checkpoint)
-    state = latest_per_key(spark, log_dir, ["user_id", "course_id", "chapter_id"], ["views"])
-    sizes = pairs.groupBy("course_id").agg(F.count(F.lit(1)).alias("chapters_in_course"))
-    progress = state.groupBy("user_id", "course_id").agg(
-        F.count(F.lit(1)).alias("chapters_seen"))
-    return progress.join(sizes, "course_id").select(
-        "user_id", "course_id", "chapters_seen", "chapters_in_course",
-        (F.col("chapters_seen") / F.col("chapters_in_course")).alias("completion"))
+
+    def seen(batch: DataFrame) -> DataFrame:
+        courses = (batch.where(F.col("chapter_id").isNotNull()).select("user_id", "chapter_id").distinct()
+                   .join(pairs, "chapter_id").groupBy("user_id", "course_id").agg(F.collect_set("chapter_id").alias("chapters")))
+        return courses.select("user_id", "course_id", "chapters", bucket_of("user_id", "course_id").alias("bucket"))
+
+    def both(column: str) -> Column:
+        return F.array_distinct(F.flatten(F.collect_list(column)))
+
+    writer = upsert_writer(table_dir, "bucket", ["user_id", "course_id"], {"chapters": both}, seen)
+    run_until_caught_up(view_stream(spark, source).writeStream.foreachBatch(writer), checkpoint)
+    progress = read_parts(spark, table_dir, "bucket", StructType.fromDDL("user_id bigint, course_id bigint, chapters array<bigint>, bucket int"))
+    size = F.size("chapters").cast("bigint")
+    return progress.join(chapters_per_course(pairs), "course_id").select(
+        "user_id", "course_id", size.alias("chapters_seen"), "chapters_in_course",
+        (size / F.col("chapters_in_course")).alias("completion"))
 
 
 def windowed_course_views(spark: SparkSession, source: str, chapters: DataFrame, table: str,
@@ -215,6 +231,6 @@ def course_view_scores(spark: SparkSession, source: str, chapters: DataFrame, co
              .join(pairs.join(chapters_per_course(pairs), "course_id"), "chapter_id"))
     schema = StructType([StructField(name, LongType()) for name in ("course_id", "score", "viewers")])
     changes = views.groupBy("user_id").applyInPandasWithState(_score_changes(bands), schema, SEEN, "update", GroupStateTimeout.NoTimeout)
-    run_until_caught_up(changes.writeStream.outputMode("update").foreachBatch(epoch_writer({log_dir: _update_log(schema.names)})), checkpoint)
+    run_until_caught_up(changes.writeStream.outputMode("update").foreachBatch(epoch_writer({log_dir: lambda b: b.select(*schema.names)})), checkpoint)
     scores = read_epochs(spark, log_dir, schema).groupBy("course_id").agg(F.sum("score").alias("score"), F.sum("viewers").alias("viewers"))
     return scores.join(course_titles(courses), "course_id", "left").select("course_id", "title", "score", "viewers")

@@ -6,9 +6,12 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
+
+from lectern.sources.versions import read_parts
 from lectern.streaming import files as sf
 from lectern.streaming import views as sv
-from lectern.streaming.sinks import epoch_writer, read_epochs
+from lectern.streaming.sinks import epoch_writer, read_epochs, upsert_writer
 
 UTC = dt.timezone.utc
 
@@ -65,6 +68,29 @@ def test_dedup_drops_only_replays(spark, scratch_dir):
     assert got.count() == len(set(EVENTS))
 
 
+def test_dedup_keeps_events_that_land_long_after_their_day(spark, scratch_dir):
+    src, table, ck = (os.path.join(scratch_dir, name) for name in ("src", "t", "ck"))
+    os.makedirs(src)
+    late = [(5, 10, _t(7), _t(7, 1)), (1, 10, _t(8), _t(8, 1)), (2, None, None, _t(8, 2)), (2, None, None, _t(8, 2))]
+    for name, rows in (("a", [EVENTS[0], (9, 12, _t(8, day=20), _t(8, day=20))]), ("b", late), ("c", late)):
+        _drop_batch(spark, src, rows, name)
+        got = sv.dedup_views(spark, src, table, ck)
+    assert sorted((r.user_id, r.chapter_id or 0) for r in got.collect()) == [(1, 10), (2, 0), (5, 10), (9, 12)]
+
+
+def test_a_batch_that_is_merged_twice_counts_once(spark, scratch_dir):
+    table = os.path.join(scratch_dir, "t")
+    write = upsert_writer(table, "part", ["k"], {"n": F.sum}, lambda b: b)
+    rows = spark.createDataFrame([(k, 1, k % 3) for k in range(9)], "k long, n long, part int")
+    write(rows, 0)
+    write(rows.where("part = 1"), 1)
+    write(rows.where("part = 1"), 1)
+    write(rows.limit(0), 2)
+    assert {r.k: r.n for r in read_parts(spark, table, "part", rows.schema).collect()} == {k: 1 + (k % 3 == 1) for k in range(9)}
+    parts = [sorted(p for p in os.listdir(os.path.join(table, "data", v)) if p.startswith("part=")) for v in sorted(os.listdir(os.path.join(table, "data")))]
+    assert parts[:2] == [["part=0", "part=1", "part=2"], ["part=1"]]
+
+
 def test_late_split_is_per_row(spark, scratch_dir):
     out, ck = os.path.join(scratch_dir, "o"), os.path.join(scratch_dir, "ck")
     on_time, late = None, None
