@@ -138,6 +138,23 @@ def subtitle_file_report(lines: DataFrame) -> DataFrame:
                     F.coalesce("repeated_cues", F.lit(0)).cast("bigint").alias("repeated_cues")))
 
 
+UNSPOKEN = r"<[^>]*>|\[[^\]]*\]|♪"  # markup, descriptions of sounds, and signs for music
+
+
+def chapter_transcripts(lines: DataFrame) -> DataFrame:
+    """(chapter_id, cues, transcript): what is said in each chapter with cues, as running text.
+
+    Cues that a file repeats (number, times and text) count once, at the first place. Texts follow
+    one another by start time, then file and line; markup and sound descriptions are left out, and
+    blanks, tabs and line breaks become single blanks.
+    """
+    cues = subtitle_cues(lines).groupBy("file_name", "chapter_id", "cue_no", "start_ms", "end_ms", "text").agg(F.min("start_line").alias("start_line"))
+    said = cues.select("chapter_id", F.struct("start_ms", "file_name", "start_line", F.regexp_replace("text", UNSPOKEN, "").alias("text")).alias("cue"))
+    chapters = said.groupBy("chapter_id").agg(F.count(F.lit(1)).alias("cues"), F.array_sort(F.collect_list("cue")).alias("parts"))
+    text = F.regexp_replace(F.array_join(F.col("parts.text"), " "), r"[ \t\r\n]+", " ")
+    return chapters.select("chapter_id", "cues", F.trim(text).alias("transcript"))
+
+
 def chapter_speaking_rate(lines: DataFrame) -> DataFrame:
     """Per chapter with cues: cues, words spoken, speech time and words per minute."""
     roles = stored(classify_lines(lines), "subtitle-roles")

@@ -247,6 +247,22 @@ SELECT c.chapter_id, c.cues, CAST(coalesce(w.words, 0) AS BIGINT) AS words,
 FROM c LEFT JOIN w USING (chapter_id)"""
 
 
+def chapter_transcripts(spark: SparkSession, root: str) -> DataFrame:
+    """One readable transcript per chapter, for learners who read rather than listen."""
+    return st.chapter_transcripts(tb.subtitle_lines(spark, root))
+
+
+CHAPTER_TRANSCRIPTS_SQL = rf"""WITH {CUES_CTE},
+txt AS (SELECT file_name, cue, string_agg(line, chr(10) ORDER BY line_no) AS text FROM roles WHERE role = 'text' GROUP BY 1, 2),
+c AS (SELECT n.chapter_id, n.file_name, min(n.line_no) AS line_no, {_ms_sql('n.nx', 1)} AS start_ms, coalesce(txt.text, '') AS text
+      FROM roles n LEFT JOIN txt ON txt.file_name = n.file_name AND txt.cue = n.line_no WHERE n.role = 'number'
+      GROUP BY n.chapter_id, n.file_name, CAST({_trim_sql('n.t')} AS INTEGER), {_trim_sql('n.nx')}, {_ms_sql('n.nx', 1)}, coalesce(txt.text, ''))
+SELECT chapter_id, count(*) AS cues,
+       trim(regexp_replace(string_agg(regexp_replace(text, '<[^>]*>|\[[^\]]*\]|♪', '', 'g'), ' ' ORDER BY start_ms, file_name, line_no),
+                           '[ \t\r\n]+', ' ', 'g')) AS transcript
+FROM c GROUP BY chapter_id"""
+
+
 def course_watch_time(spark: SparkSession, root: str) -> DataFrame:
     return st.course_watch_time(tb.views(spark, root), tb.chapters(spark, root),
                                 tb.subtitle_lines(spark, root))

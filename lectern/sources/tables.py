@@ -14,6 +14,7 @@ TABLE_COLUMNS = {
     "chapters": ("chapter_id", "course_id"),
     "chapter_views": ("user_id", "chapter_id", "viewed_at", "received_at"),
     "course_sittings": ("user_id", "course_id", "started_at", "minutes"),
+    "course_topics": ("course_id", "topic"),
     "view_lines": ("file_name", "line_no", "line"),
     "subtitle_lines": ("file_name", "course_id", "chapter_id", "line_no", "line"),
     "boring_words": ("word",),
@@ -61,6 +62,10 @@ def users(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "users")
 
 
+def course_topics(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "course_topics")
+
+
 def number_samples(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "number_samples")
 

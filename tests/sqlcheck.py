@@ -9,7 +9,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ("courses", "chapters", "chapter_views", "course_sittings", "view_lines", "subtitle_lines",
-          "boring_words", "number_samples", "users")
+          "boring_words", "number_samples", "users", "course_topics")
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
