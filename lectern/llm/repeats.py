@@ -113,17 +113,35 @@ def picked_symbols(hashes: np.ndarray, offsets: np.ndarray, size: int) -> tuple[
     return keys[at], stretches, first, counts
 
 
+def later_places(names: np.ndarray, *place: np.ndarray) -> np.ndarray:
+    """Which rows stand behind another row of the same name, ordered by the columns of ``place``.
+
+    Rows of one name that also agree in their place stand at the same place, neither behind the other.
+    """
+    later, order = np.zeros(len(names), dtype=bool), np.argsort(names)
+    same = np.flatnonzero(names[order[1:]] == names[order[:-1]])
+    rows = order[np.union1d(same, same + 1)]
+    if len(rows):
+        rows = rows[np.lexsort([column[rows] for column in (*place[::-1], names)])]
+        first = np.flatnonzero(np.concatenate([[True], names[rows[1:]] != names[rows[:-1]]]))
+        heads = rows[np.repeat(first, np.diff(np.append(first, len(rows))))]
+        later[rows] = np.logical_or.reduce([column[rows] != column[heads] for column in place])
+    return later
+
+
 def _picked(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, rows = batch.column("text"), batch.column("row_key").to_numpy()
+            texts, rows, ids = batch.column("text"), batch.column("row_key").to_numpy(), batch.column("doc_id")
+            known, numbers = ids.is_valid().to_numpy(zero_copy_only=False), ids.fill_null(0).to_numpy()
             for a, b in slices(texts):
                 words = hash_words(texts[a:b])
                 keys, stretches, starts, counts = picked_symbols(words.hashes, words.offsets, size)
                 text = np.searchsorted(words.offsets, starts, side="right") - 1
+                row, windows = a + text, (starts - words.offsets[text] << 32) | counts
                 yield pa.record_batch({"symbol": pa.array(keys.view(np.int64)), "stretch": pa.array(stretches.view(np.int64)),
-                                       "doc_id": batch.column("doc_id").take(pa.array(a + text)), "row_key": pa.array(rows[a:b][text]),
-                                       "windows": pa.array((starts - words.offsets[text] << 32) | counts)})
+                                       "doc_id": ids.take(pa.array(row)), "row_key": pa.array(rows[row]), "windows": pa.array(windows),
+                                       "later": pa.array(later_places(stretches, known[row], numbers[row], rows[row], windows))})
     return run
 
 
@@ -137,17 +155,17 @@ def _spread(packed: pa.Scalar) -> np.ndarray:
 def _windows(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column("text")
+            texts, rows, ids = batch.column("text"), batch.column("row_key").to_numpy(), batch.column("doc_id")
+            known, numbers = ids.is_valid().to_numpy(zero_copy_only=False), ids.fill_null(0).to_numpy()
             for a, b in slices(texts):
                 words = hash_words(texts[a:b])
                 hashes = run_hashes(words.hashes, size)
                 starts = [_spread(batch.column("shared")[i]) for i in range(a, b)]
                 counts = [len(s) for s in starts]
-                at = np.concatenate(starts)
-                yield pa.record_batch({
-                    "window": pa.array(hashes[at + np.repeat(words.offsets[:-1], counts)].view(np.int64)),
-                    "doc_id": batch.column("doc_id").take(pa.array(np.repeat(np.arange(a, b), counts))),
-                    "row_key": batch.column("row_key").take(pa.array(np.repeat(np.arange(a, b), counts))), "start": pa.array(at)})
+                at, row = np.concatenate(starts), np.repeat(np.arange(a, b), counts)
+                found = hashes[at + np.repeat(words.offsets[:-1], counts)]
+                yield pa.record_batch({"window": pa.array(found.view(np.int64)), "doc_id": ids.take(pa.array(row)), "row_key": pa.array(rows[row]),
+                                       "start": pa.array(at), "later": pa.array(later_places(found, known[row], numbers[row], rows[row], at))})
     return run
 
 
@@ -184,9 +202,14 @@ def remove_repeats(docs: DataFrame, size: int = 20) -> DataFrame:
     empty texts have no words. Windows are compared by 64-bit hashes.
     """
     rows = docs.select("doc_id", "text", row_key())
-    picked = rows.mapInArrow(_picked(size), "symbol long, stretch long, doc_id long, row_key long, windows long")
-    place, here = F.struct("doc_id", "row_key", "windows"), Window.partitionBy("symbol")
-    judged = (picked.withColumn("again", ~place.eqNullSafe(F.min(place).over(Window.partitionBy("symbol", "stretch"))))
+    # A place behind an equal one of its own task needs no further judging. Such places are dealt out
+    # by row, so a passage that many documents share brings few places to the task of its symbol.
+    spread = F.when(F.col("later"), F.col("row_key")).alias("spread")
+    picked = (rows.mapInArrow(_picked(size), "symbol long, stretch long, doc_id long, row_key long, windows long, later boolean")
+              .select("*", spread).repartition("symbol", "spread"))
+    place, here = F.struct("doc_id", "row_key", "windows"), Window.partitionBy("symbol", "spread")
+    first = F.min(place).over(Window.partitionBy("symbol", "spread", "stretch"))
+    judged = (picked.withColumn("again", F.col("later") | ~place.eqNullSafe(first))
               .withColumn("mixed", F.min("stretch").over(here) != F.max("stretch").over(here)).where("again OR mixed"))
     # Stretches that repeat as a whole are told by their sign.
     marks = stored(judged.groupBy("row_key").agg(F.collect_set(F.when(F.col("again"), F.bitwise_not("windows"))
@@ -195,9 +218,10 @@ def remove_repeats(docs: DataFrame, size: int = 20) -> DataFrame:
     rows = rows.repartition("row_key")
     open_marks = marks.select("row_key", F.filter("marks", lambda m: m >= 0).alias("shared")).where("size(shared) > 0")
     windows = (rows.join(open_marks, "row_key").select("doc_id", "text", "row_key", "shared")
-               .mapInArrow(_windows(size), "window long, doc_id long, row_key long, start long"))
+               .mapInArrow(_windows(size), "window long, doc_id long, row_key long, start long, later boolean").select("*", spread))
     place = F.struct("doc_id", "row_key", "start")
-    single = (windows.withColumn("first", F.min(place).over(Window.partitionBy("window"))).where(~place.eqNullSafe(F.col("first")))
+    single = (windows.withColumn("first", F.min(place).over(Window.partitionBy("window", "spread")))
+              .where(F.col("later") | ~place.eqNullSafe(F.col("first")))
               .groupBy("row_key").agg(F.collect_set(F.shiftleft("start", 32) + 1).alias("single")))
     whole = marks.select("row_key", F.transform(F.filter("marks", lambda m: m < 0), F.bitwise_not).alias("whole"))
     none = F.array().cast("array<long>")
