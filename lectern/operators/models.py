@@ -8,10 +8,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from lectern.operators.common import course_pairs, global_rank, stored, top_k_per_group
 from lectern.operators.graph import transitions_from_starts, user_course_starts
 from lectern.functions.time import utc_hour, utc_weekday
+from lectern.session import fresh_dir
 
 TIMES = [f"h{h}" for h in range(24)] + [f"d{d}" for d in range(7)]
 
@@ -119,6 +121,35 @@ def user_features(views: DataFrame, chapters: DataFrame) -> DataFrame:
     return wide.join(size, "user_id").join(mix, "user_id", "left").na.fill(0.0)
 
 
+def _with_course_vectors(features: DataFrame) -> DataFrame:
+    """``features`` with ``_courses``, a sparse vector of each user's course shares.
+
+    Courses are numbered in Spark, and the vectors are written in the form that Spark ML stores sparse
+    vectors in and read back as such, so no list of courses or users passes through Python. They are
+    scaled so that all courses together vary as much as the hours and weekdays do.
+    """
+    from pyspark.ml.linalg import VectorUDT
+
+    users = features.count()
+    shares = features.select("user_id", F.explode("course_shares").alias("course_id", "share"))
+    place = (F.row_number().over(Window.orderBy("course_id")) - 1).alias("place")  # over one row per course
+    courses = stored(shares.groupBy("course_id").agg(F.sum("share").alias("total"), F.sum(F.col("share") * F.col("share")).alias("squares"))
+                     .select("*", place), "course-places")
+    spread = F.sum(F.col("squares") / users - F.pow(F.col("total") / users, 2))
+    size, variance = courses.agg(F.count(F.lit(1)), spread).first()
+    weight = (len(TIMES) / variance) ** 0.5 if size and variance > 1e-12 else 1.0
+    mixes = (shares.join(courses.select("course_id", "place"), "course_id").groupBy("user_id")
+             .agg(F.array_sort(F.collect_list(F.struct("place", (F.col("share") * weight).alias("value")))).alias("_mix")))
+    vector = F.struct(F.lit(0).cast("tinyint").alias("type"), F.lit(max(1, size)).cast("int").alias("size"),
+                      F.coalesce("_mix.place", F.array().cast("array<int>")).alias("indices"),
+                      F.coalesce("_mix.value", F.array().cast("array<double>")).alias("values"))
+    profiles = features.drop("course_shares").join(mixes, "user_id", "left").withColumn("_courses", vector).drop("_mix")
+    path = fresh_dir(features.sparkSession, "user-profiles")
+    profiles.write.parquet(path)
+    schema = StructType([StructField(f.name, VectorUDT() if f.name == "_courses" else f.dataType) for f in profiles.schema])
+    return features.sparkSession.read.schema(schema).parquet(path)
+
+
 def user_clusters(views: DataFrame, chapters: DataFrame, k: int = 8, seed: int = 11) -> DataFrame:
     """Segment users with k-means on their time-of-day, weekday and course-mix profile.
 
@@ -129,23 +160,10 @@ def user_clusters(views: DataFrame, chapters: DataFrame, k: int = 8, seed: int =
     from pyspark.ml import Pipeline
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import StandardScaler, VectorAssembler
-    from pyspark.ml.linalg import Vectors, VectorUDT
 
-    # Fitting the scaler and k-means and assigning segments each read the features; they
+    # Fitting the scaler and k-means and assigning segments each read the profiles; they
     # are computed once and stored in the shared checkpoint folder.
-    features = stored(user_features(views, chapters), "user-features")
-    users = features.count()
-    courses = (features.select(F.explode("course_shares").alias("course_id", "share")).groupBy("course_id")
-               .agg(F.sum("share").alias("total"), F.sum(F.col("share") * F.col("share")).alias("squares"))
-               .orderBy("course_id").collect())
-    places = {r["course_id"]: i for i, r in enumerate(courses)}
-    variance = sum(r["squares"] / users - (r["total"] / users) ** 2 for r in courses)
-    weight = (len(TIMES) / variance) ** 0.5 if variance > 1e-12 else 1.0
-
-    def course_mix(shares):
-        return Vectors.sparse(max(1, len(places)), {places[c]: weight * s for c, s in (shares or {}).items()})
-
-    profiles = features.withColumn("_courses", F.udf(course_mix, VectorUDT())("course_shares"))
+    profiles = _with_course_vectors(stored(user_features(views, chapters), "user-features"))
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=[*TIMES, "log_views", "log_courses"], outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="_x", withMean=True, withStd=True),
