@@ -47,7 +47,8 @@ def upsert(changed: DataFrame, table_dir: str, part: str, keys: list[str], combi
     """
     current = read_parts(changed.sparkSession, table_dir, part, changed.schema).join(changed.select(part).distinct(), part, "left_semi")
     merged = current.unionByName(changed).groupBy(part, *[k for k in keys if k != part]).agg(*[merge(c).alias(c) for c, merge in combine.items()])
-    write_parts(merged.select(*changed.columns), table_dir, part, notes)
+    # A part's rows come together before the write, or every task would write a file for every part.
+    write_parts(merged.select(*changed.columns).hint("rebalance", part), table_dir, part, notes)
 
 
 def merge_latest_views(views: DataFrame, table_dir: str, batch_col: str = "batch") -> DataFrame:
