@@ -42,7 +42,7 @@ def upsert(changed: DataFrame, table_dir: str, part: str, keys: list[str], combi
     has rows for.
 
     ``changed`` holds one row per key. ``combine`` names the other columns and how the old and the
-    new value of one key become one, such as ``{"views": F.sum}``. ``changed`` is read twice, so it
+    new value of one key become one of the same type, such as ``{"views": F.sum}`` for a bigint. ``changed`` is read twice, so it
     should be stored or persisted. ``notes`` enter the table's log together with the merge.
     """
     current = read_parts(changed.sparkSession, table_dir, part, changed.schema).join(changed.select(part).distinct(), part, "left_semi")
