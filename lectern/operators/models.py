@@ -6,7 +6,7 @@ never per raw view.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -18,30 +18,70 @@ from lectern.session import fresh_dir
 TIMES = [f"h{h}" for h in range(24)] + [f"d{d}" for d in range(7)]
 
 
+def _shared_scores(reached: DataFrame, both: DataFrame, k: int) -> DataFrame:
+    """(user_id, course_id, score) of every unseen course that can be among a user's ``k`` best.
+
+    The score is the number of users that a course shares with each of the user's courses, summed
+    over all of them. ``both`` holds (seen, course_id, together) in both directions. Most courses
+    share a user or two with nearly all others, so the full table of users by courses is never
+    made: a course whose sum over n courses reaches ``least`` shares at least ``least / n`` users
+    with one of them. The closest neighbours give a first ``least``, the neighbours from there on
+    all courses that may reach it, and only those still in doubt are summed up in full.
+    """
+    parts = int(reached.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = reached.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
+    own = stored(reached.withColumnRenamed("course_id", "seen").join(counts, "user_id"), "courses-of-users")
+    # Neighbours lie in levels: level 3 shares 8 to 15 users. ``above`` counts those in higher levels.
+    higher = Window.partitionBy("seen").orderBy(F.desc("level")).rowsBetween(Window.unboundedPreceding, -1)
+    near = F.sort_array(F.collect_list(F.struct("together", "course_id")), asc=False).alias("near")
+    levels = stored(both.groupBy("seen", _level("together").alias("level")).agg(near)
+                    .withColumn("above", F.coalesce(F.sum(F.size("near")).over(higher), F.lit(0))), "course-neighbours")
+
+    def summed(met: DataFrame, neighbours: Column) -> DataFrame:
+        # A fixed number of partitions: the few bytes of the lists say little about their rows.
+        of_user = [c for c in met.columns if c in ("user_id", "n", "lowest")]
+        rows = met.select(*of_user, neighbours.alias("near")).repartition(parts, "user_id").select(*of_user, F.inline("near"))
+        return (rows.groupBy(*of_user, "course_id").agg(F.sum("together").alias("score"), F.count(F.lit(1)).alias("met"))
+                .join(reached, ["user_id", "course_id"], "left_anti"))
+
+    by_score = Window.partitionBy("user_id").orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    kth = F.coalesce(F.nth_value("score", k).over(by_score), F.lit(0))
+    wanted = F.col("n") + k
+    closest = summed(own.join(levels, "seen").where(F.col("above") < wanted), F.slice("near", F.lit(1), F.greatest(F.lit(0), wanted - F.col("above")).cast("int")))
+    least = closest.select("user_id", kth.alias("least")).distinct()
+    lowest = _level(F.greatest(F.lit(1), F.ceil(F.col("least") / F.col("n"))))
+    bounded = stored(own.join(least, "user_id").withColumn("lowest", lowest), "bounded-users")
+    likely = (summed(bounded.join(levels, "seen").where("level >= lowest"), F.col("near")).withColumn("least", kth)
+              .withColumn("open", F.when(F.col("lowest") > 0, F.col("n") - F.col("met")).otherwise(0)))
+    likely = stored(likely.where(F.col("score") + F.col("open") * (F.pow(F.lit(2), "lowest") - 1) >= F.col("least"))
+                    .select("user_id", "course_id", "score", "open"), "likely-courses")
+    full = (likely.where("open > 0").select("user_id", "course_id").join(own.drop("n"), "user_id").join(both, ["seen", "course_id"])
+            .groupBy("user_id", "course_id").agg(F.sum("together").alias("score")))
+    return likely.where("open = 0").select("user_id", "course_id", "score").unionByName(full)
+
+
+def _level(together: str | Column) -> Column:
+    """The whole part of the binary logarithm of a positive whole number."""
+    return F.length(F.bin(together)) - 1
+
+
 def recommend_by_coviewing(reached: DataFrame, catalog: DataFrame, k: int = 10) -> DataFrame:
     """Top ``k`` courses of ``catalog`` per user that the user has not started, by item-based
     collaborative filtering.
 
     ``reached`` holds the distinct (user_id, course_id) a user started, ``catalog`` the distinct
     course_id on offer. A course scores the number of users it shares with each of the user's
-    courses, summed over all of them. The users are dealt out once and meet the table of course
-    pairs where they are, so the sums need no shuffle while Spark can broadcast it. Ties, and courses
+    courses, summed over all of them. Ties, and courses
     sharing no user, fall back to overall popularity. Every user also gets their
     ``k + started`` most popular courses as candidates -- an equi-join on popularity rank --
     so ``k`` courses come back whenever that many exist, watched by anybody or not.
     """
     from lectern.operators.pairs import co_occurrence
 
-    pairs = co_occurrence(reached, "user_id", "course_id")
-    both = stored(pairs.select(F.col("item_a").alias("seen"), F.col("item_b").alias("course_id"),
-                               "together")
-                  .unionByName(pairs.select(F.col("item_b").alias("seen"),
-                                            F.col("item_a").alias("course_id"), "together")),
-                  "course-pairs")
-    # A fixed number of partitions: the few bytes of the user-courses say little about their sums.
-    parts = int(reached.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    scored = (reached.withColumnRenamed("course_id", "seen").repartition(parts, "user_id").join(both, "seen")
-              .groupBy("user_id", "course_id").agg(F.sum("together").alias("score")))
+    pairs = stored(co_occurrence(reached, "user_id", "course_id"), "course-pairs")
+    both = (pairs.select(F.col("item_a").alias("seen"), F.col("item_b").alias("course_id"), "together")
+            .unionByName(pairs.select(F.col("item_b").alias("seen"), F.col("item_a").alias("course_id"), "together")))
+    scored = _shared_scores(reached, both, k)
     users = reached.groupBy("course_id").agg(F.count(F.lit(1)).alias("_users"))
     popularity = (catalog.join(users, "course_id", "left")
                   .select("course_id", F.coalesce("_users", F.lit(0)).alias("popularity")))

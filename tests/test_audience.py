@@ -214,6 +214,28 @@ def test_recommendations_sum_over_all_shared_users(spark):
     assert {tuple(r) for r in ml.recommend_by_coviewing(reached, catalog).collect()} == expected
 
 
+def test_recommendations_sum_up_only_likely_courses(spark):
+    """Made-up users who keep to one group of courses and now and then start any other: nearly all
+    courses share a user, but few can be among the best. Those get their whole sums."""
+    import random
+    from collections import Counter
+
+    from lectern.operators import models as ml
+
+    draw = random.Random(8)
+    started = {u: {u % 20 * 15 + draw.randrange(15) for _ in range(6)} | {draw.randrange(300) for _ in range(u % 3)} for u in range(4000)}
+    together = Counter((a, b) for own in started.values() for a in own for b in own if a != b)
+    sums = {u: Counter({c: n for c in range(300) if c not in own and (n := sum(together[s, c] for s in own))}) for u, own in started.items()}
+    reached = spark.createDataFrame([(u, c) for u, own in started.items() for c in own], "user_id long, course_id long")
+    both = spark.createDataFrame([(a, b, n) for (a, b), n in together.items()], "seen long, course_id long, together long")
+    found = {(r.user_id, r.course_id): r.score for r in ml._shared_scores(reached, both, 10).collect()}
+    assert all(sums[u][c] == score for (u, c), score in found.items())
+    for u, scores in sums.items():
+        least = scores.most_common(10)[-1][1]
+        assert all((u, c) in found for c, score in scores.items() if score >= least)
+    assert len(found) < sum(map(len, sums.values())) / 4
+
+
 def test_next_course_prediction_beats_chance(spark, sf001):
     preds = pa.next_course_prediction(spark, sf001)
     assert preds.where(F.col("rank") > 3).count() == 0
