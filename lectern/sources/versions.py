@@ -43,10 +43,18 @@ def write_parts(df: DataFrame, table_dir: str, part: str, notes: DataFrame | Non
 
 
 def read_parts(spark: SparkSession, table_dir: str, part: str, schema: StructType) -> DataFrame:
-    """The newest version of every part; empty before the first write."""
+    """The newest version of every part; empty before the first write.
+
+    Only folders of versions that are still the newest of some part are listed, so reading a table
+    costs the same however often its parts were replaced.
+    """
     log = read_log(spark, table_dir)
     if log is None:
         return spark.createDataFrame([], schema)
     newest = log.where("is_part").groupBy(F.col(part).alias("_part")).agg(F.max("version").alias("_version"))
-    data = spark.read.schema(StructType([*schema.fields]).add("version", StringType())).parquet(f"{table_dir}/data")
+    versions = [row[0] for row in newest.select("_version").distinct().collect()]  # at most one for each part
+    if not versions:
+        return spark.createDataFrame([], schema)
+    data = (spark.read.schema(StructType([*schema.fields]).add("version", StringType())).option("basePath", f"{table_dir}/data")
+            .parquet(*[f"{table_dir}/data/version={version}" for version in versions]))
     return data.join(newest, (data["version"] == newest["_version"]) & data[part].eqNullSafe(newest["_part"])).select(*schema.names)

@@ -91,6 +91,17 @@ def test_a_batch_that_is_merged_twice_counts_once(spark, scratch_dir):
     assert parts[:2] == [["part=0", "part=1", "part=2"], ["part=1"]]
 
 
+def test_replaced_versions_are_not_read_again(spark, scratch_dir):
+    table = os.path.join(scratch_dir, "t")
+    write = upsert_writer(table, "part", ["k"], {"n": F.sum}, lambda b: b)
+    rows = spark.createDataFrame([(k, 1, k % 3) for k in range(9)], "k long, n long, part int")
+    for number in range(4):
+        write(rows, number)
+    current = read_parts(spark, table, "part", rows.schema)
+    assert {r.k: r.n for r in current.collect()} == dict.fromkeys(range(9), 4)
+    assert len({path.split("version=")[1].split("/")[0] for path in current.inputFiles() if "version=" in path}) == 1
+
+
 def test_late_split_is_per_row(spark, scratch_dir):
     out, ck = os.path.join(scratch_dir, "o"), os.path.join(scratch_dir, "ck")
     on_time, late = None, None
