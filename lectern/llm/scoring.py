@@ -26,7 +26,6 @@ from lectern.operators.common import stored
 READ_BYTES = 1 << 24
 ROUNDS = 3
 LONGEST = 64  # bytes of a listed word at most
-ONE_IN = 32  # a round of training reads one training document in so many, others each time
 SMOOTH = 0.1
 
 
@@ -88,14 +87,18 @@ def _train(net: np.ndarray, vocabulary: Vocabulary):
     return run
 
 
+def training_rounds(docs: DataFrame) -> list[DataFrame]:
+    """The texts of all ``docs``, each in one round of training."""
+    number = F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(ROUNDS))
+    return [docs.where(number == i).select("text") for i in range(ROUNDS)]
+
+
 def train(docs: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
-    """Weights of a network: in each round, every task trains a copy on its own documents and
-    Spark averages the copies, each by the tokens that it read."""
+    """Weights of a network that has read every one of ``docs``: in each round, every task trains a
+    copy on its own documents and Spark averages the copies, each by the tokens that it read."""
     net = new_network(vocabulary.counts).pack().astype(np.float64)
-    share = F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(ONE_IN)).alias("round")
-    drawn = stored(docs.select("text", share).where(F.col("round") < ROUNDS), "training-texts")
-    for number in range(ROUNDS):
-        copies = drawn.where(F.col("round") == number).select("text").mapInArrow(_train(net, vocabulary), "place int, value double, tokens long")
+    for texts in training_rounds(docs):
+        copies = texts.mapInArrow(_train(net, vocabulary), "place int, value double, tokens long")
         for row in copies.groupBy("place").agg((F.sum("value") / F.sum("tokens")).alias("value")).collect():
             net[row.place] = row.value
     return net

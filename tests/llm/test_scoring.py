@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from lectern.llm import recurrent
 from lectern.llm.recurrent import CLASSES, CLASS_WORDS, ENDINGS, HIDDEN, LISTED, Network, _gradients, _output, new_network, score_documents
-from lectern.llm.scoring import score_texts
+from lectern.llm.scoring import score_texts, training_rounds
 
 HALVES = [[a + b for a in "ba ce di fo gu".split() for b in ends.split()] for ends in ("nar tel vis", "pod rum zé")]
 
@@ -57,6 +57,11 @@ def test_scores_equal_plain_sums_and_the_model_beats_them(spark, rows):
     assert len(untaught) == len(rows) and all(r.n_known == 0 and r.base_score == 0 for r in untaught)
 
 
+def test_training_reads_every_document_once(spark, rows):
+    rounds = [Counter(r.text for r in part.collect()) for part in training_rounds(spark.createDataFrame(rows, "doc_id long, text string"))]
+    assert sum(rounds, Counter()) == Counter(text for _, text in rows) and all(rounds)
+
+
 def random_network(seed):
     rng = np.random.default_rng(seed)
     return Network(*(rng.normal(0, 0.3, shape) for shape in Network.shapes()))
