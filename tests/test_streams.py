@@ -194,3 +194,16 @@ def test_course_scores_follow_the_stream(spark, scratch_dir, sf001):
     expected = course_view_scores(spark.createDataFrame(views, sv.VIEW_SCHEMA), chapters, courses)
     assert sorted(map(tuple, found.collect())) == sorted(map(tuple, expected.collect()))
     assert spark.read.parquet(log).where("score = 0 AND viewers = 0").count() == 0
+
+
+def test_course_scores_keep_one_state_for_many_viewers(spark, scratch_dir):
+    """A batch costs by its views, not by its users; each user's points are still their own."""
+    chapters = spark.createDataFrame([(1, 7), (2, 7), (3, 7)], "chapter_id long, course_id long")
+    courses = spark.createDataFrame([(7, "Seven")], "course_id long, title string")
+    seen = dt.datetime(2024, 5, 1, tzinfo=dt.timezone.utc)
+    src, log, ck = (os.path.join(scratch_dir, name) for name in ("src", "log", "ck"))
+    os.makedirs(src)
+    _drop_batch(spark, src, [(user, 1, seen, seen) for user in range(3000)] + [(5, chapter, seen, seen) for chapter in (2, 2, 3)], "a")
+    found = sv.course_view_scores(spark, src, chapters, courses, log, ck)
+    assert [tuple(r) for r in found.collect()] == [(7, "Seven", 2999 * 2 + 10, 3000)]
+    assert 0 < spark.read.format("statestore").load(ck).count() <= sv.GROUPS
