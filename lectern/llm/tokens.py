@@ -21,13 +21,24 @@ SPELLING = {b: chr(256 + i) for i, b in enumerate(sorted(set(range(256)) - PRINT
 
 
 class _Known(dict):
-    """Packed ids by word; None for words whose blanks may belong to other tokens."""
+    """Packed ids by word; None for words whose blanks may belong to other tokens.
+
+    Words of the previous generation that come up again move to the current one.
+    """
 
     def __init__(self, encoder: WordEncoder) -> None:
         super().__init__()
-        self.encoder = encoder
+        self.encoder, self.older = encoder, {}
+
+    def start_generation(self) -> None:
+        """Forget the words that did not come up since the last call."""
+        self.older = dict(self)
+        self.clear()
 
     def __missing__(self, word: str) -> bytes | None:
+        if word in self.older:
+            ids = self[word] = self.older.pop(word)
+            return ids
         stem = word.rstrip(TRAILING_MARKS)
         body = stem[1:] if stem[:1] == " " else stem
         if not body.isalpha():
@@ -45,10 +56,12 @@ class WordEncoder:
 
     Works for byte-level vocabularies, where a word carries the blank before it, and for
     those that mark the end of a word. A text that can't be cut safely at its blanks (blanks
-    in a row, names of special tokens) is encoded whole.
+    in a row, names of special tokens) is encoded whole. About ``max_words`` words are kept,
+    some 0.5 KB each; those that don't recur are forgotten, so a long corpus of ever new words
+    doesn't fill its worker's memory.
     """
 
-    def __init__(self, path: str, max_words: int = 1_000_000) -> None:
+    def __init__(self, path: str, max_words: int = 350_000) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one worker per core
         self.tokenizer = Tokenizer.from_file(path)
         vocabulary = self.tokenizer.get_vocab()
@@ -62,10 +75,10 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as packed little-endian integers of ``dtype``."""
-        if len(self.known) > self.max_words:
-            self.known.clear()
         out, look_up = [], self.known.__getitem__
         for text in texts:
+            if len(self.known) > self.max_words // 2:
+                self.known.start_generation()
             if "\0" in text:
                 out.append(self._whole(text))
                 continue
