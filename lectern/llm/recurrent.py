@@ -7,7 +7,7 @@ its class given the words before, times, for a listed word, its share within the
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -72,47 +72,59 @@ def _advance(net: Network, state: np.ndarray, words: np.ndarray) -> np.ndarray:
     return fresh + stay * (state - fresh)
 
 
-def _exponents(logits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The exponential of each value and the sum of each row (values stay far below the limit)."""
-    grown = np.exp(np.minimum(logits, 80, out=logits))
-    return grown, grown @ np.ones(logits.shape[1], np.float32)
+def _softmax(logits: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The log-probability of the chosen place of each row, and the inverse of each row's sum of
+    exponentials, which replace ``logits`` (values stay far below the limit)."""
+    picked = logits[np.arange(len(chosen)), chosen]
+    np.exp(np.minimum(logits, 80, out=logits), out=logits)
+    total = logits @ np.ones(logits.shape[1], logits.dtype)
+    return picked - np.log(total), 1 / total
 
 
-def _by_class(words: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Which of ``words`` belong to each class of listed words."""
-    order = np.argsort(words, kind="stable")
-    cuts = np.searchsorted(words[order], np.arange(0, LISTED + 1, CLASS_WORDS))
-    for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
-        if a < b:
-            yield i, order[a:b]
+def _misses(grown: np.ndarray, inverse: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """The loss's gradients of the logits: each share, less one at the chosen place."""
+    grown *= inverse[:, None]
+    grown[np.arange(len(chosen)), chosen] -= 1
+    return grown
+
+
+def _sorted(words: np.ndarray) -> np.ndarray:
+    """The order of word numbers; they fit 16 bits, which sort fastest."""
+    return np.argsort(words.astype(np.int16), kind="stable")
 
 
 def _output(net: Network, states: np.ndarray, words: np.ndarray, grads: Network | None = None) -> tuple[np.ndarray, np.ndarray | None]:
     """The natural log-probability of each word given the state before it; with ``grads``, also
     adds the loss's gradients there and returns those of the states."""
     groups = np.where(words < LISTED, words // CLASS_WORDS, words - LISTED + CLASSES)
-    row = np.arange(len(words))
-    logits = states @ net.group[:-1] + net.group[-1]
-    grown, total = _exponents(logits)
-    found = logits[row, groups] - np.log(total)
+    logits = states @ net.group[:-1]
+    logits += net.group[-1]
+    found, inverse = _softmax(logits, groups)
     back = None
     if grads:
-        shares = grown / total[:, None]
-        shares[row, groups] -= 1
-        back = shares @ net.group[:-1].T
-        grads.group[:-1] += states.T @ shares
-        grads.group[-1] += shares.sum(axis=0)
-    for i, own in _by_class(words):
-        place, held = words[own] - i * CLASS_WORDS, states[own]
-        logits = held @ net.word[i, :-1] + net.word[i, -1]
-        grown, total = _exponents(logits)
-        found[own] += logits[np.arange(len(own)), place] - np.log(total)
-        if grads:
-            shares = grown / total[:, None]
-            shares[np.arange(len(own)), place] -= 1
-            back[own] += shares @ net.word[i, :-1].T
-            grads.word[i, :-1] += held.T @ shares
-            grads.word[i, -1] += shares.sum(axis=0)
+        misses = _misses(logits, inverse, groups)
+        back = misses @ net.group[:-1].T
+        grads.group[:-1] += states.T @ misses
+        grads.group[-1] += np.ones(len(misses), misses.dtype) @ misses
+    # Listed words in the order of their classes, so that a class is one slice.
+    order = _sorted(words)
+    cuts = np.searchsorted(words[order], np.arange(0, LISTED + 1, CLASS_WORDS))
+    order = order[:cuts[-1]]
+    classes = [(i, slice(a, b)) for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if a < b]
+    held, places = states[order], words[order] % CLASS_WORDS
+    logits = np.empty((len(order), CLASS_WORDS), held.dtype)
+    for i, own in classes:
+        np.matmul(held[own], net.word[i, :-1], out=logits[own])
+        logits[own] += net.word[i, -1]
+    logs, inverse = _softmax(logits, places)
+    found[order] += logs
+    if grads:
+        misses, added = _misses(logits, inverse, places), np.empty_like(held)
+        for i, own in classes:
+            np.matmul(misses[own], net.word[i, :-1].T, out=added[own])
+            grads.word[i, :-1] += held[own].T @ misses[own]
+            grads.word[i, -1] += misses[own].sum(axis=0)
+        back[order] += added
     return found, back
 
 
@@ -145,26 +157,39 @@ def score_documents(net: Network, words: np.ndarray, offsets: np.ndarray) -> np.
 def _gradients(net: Network, state: np.ndarray, words: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, Network, float]:
     """Gradients over one window (steps x lanes), as far back as the window reaches."""
     grads = Network(*(np.zeros_like(part) for part in net.parts()))
-    steps, before = [], []
-    for now, new in zip(words, starts):
-        state = np.where(new[:, None], np.float32(0), state)
-        before.append(state)
-        steps.append(_gates(net, state, now))
-        stay, _, fresh, _ = steps[-1]
-        state = fresh + stay * (state - fresh)
-    found, back = _output(net, np.concatenate(before), words.ravel(), grads)
-    back = back.reshape(*words.shape, HIDDEN)
-    flow, inputs = np.zeros_like(state), np.empty((*words.shape, 3 * HIDDEN), np.float32)
+    shape = (*words.shape, HIDDEN)
+    before, stay, reset, fresh, kept = (np.empty(shape, state.dtype) for _ in range(5))
+    cut = starts.any(axis=1)
+    for t, now in enumerate(words):
+        before[t] = np.where(starts[t][:, None], state.dtype.type(0), state) if cut[t] else state
+        stay[t], reset[t], fresh[t], kept[t] = _gates(net, before[t], now)
+        state = fresh[t] + stay[t] * (before[t] - fresh[t])
+    flat = words.ravel()
+    found, back = _output(net, before.reshape(-1, HIDDEN), flat, grads)
+    back = back.reshape(shape)
+    # What the state's gradient is multiplied by on its way to each gate.
+    to_fresh = (1 - stay) * (1 - fresh * fresh)
+    to_stay = (before - fresh) * stay * (1 - stay)
+    to_reset = kept * reset * (1 - reset)
+    flow, through, news = np.zeros_like(state), np.empty((*words.shape, 3 * HIDDEN), state.dtype), np.empty(shape, state.dtype)
+    back_through = np.ascontiguousarray(net.keep.T)
     for t in range(len(words) - 1, -1, -1):
-        stay, reset, fresh, kept = steps[t]
-        new = flow * (1 - stay) * (1 - fresh * fresh)
-        inputs[t] = np.concatenate([flow * (before[t] - fresh) * stay * (1 - stay), new * kept * reset * (1 - reset), new], axis=1)
-        through = np.concatenate([inputs[t, :, :2 * HIDDEN], new * reset], axis=1)
-        grads.keep += before[t].T @ through
-        flow = np.where(starts[t][:, None], np.float32(0), flow * stay + through @ net.keep.T + back[t])
-    order = np.argsort(words.ravel(), kind="stable")
-    ids, firsts = np.unique(words.ravel()[order], return_index=True)
-    grads.read[ids] = np.add.reduceat(inputs.reshape(-1, 3 * HIDDEN)[order], firsts)
+        new = np.multiply(flow, to_fresh[t], out=news[t])
+        np.multiply(flow, to_stay[t], out=through[t, :, :HIDDEN])
+        np.multiply(new, to_reset[t], out=through[t, :, HIDDEN:2 * HIDDEN])
+        np.multiply(new, reset[t], out=through[t, :, 2 * HIDDEN:])
+        flow = flow * stay[t]
+        flow += through[t] @ back_through
+        flow += back[t]
+        if cut[t]:
+            flow[starts[t]] = 0
+    through = through.reshape(-1, 3 * HIDDEN)
+    grads.keep += before.reshape(-1, HIDDEN).T @ through
+    through[:, 2 * HIDDEN:] = news.reshape(-1, HIDDEN)  # words reach the new state past the reset gate
+    order = _sorted(flat)
+    ids = flat[order]
+    firsts = np.flatnonzero(np.concatenate([[True], ids[1:] != ids[:-1]]))
+    grads.read[ids[firsts]] = np.add.reduceat(through[order], firsts)
     return state, grads, -float(found.sum())
 
 
@@ -193,9 +218,11 @@ class Trainer:
     def _update(self, grads: Network, tokens: int) -> None:
         self.updates += 1
         self.tokens += tokens
-        step = self.rate * np.sqrt(1 - 0.999 ** self.updates) / (1 - 0.9 ** self.updates)
+        step = self.rate * math.sqrt(1 - 0.999 ** self.updates) / (1 - 0.9 ** self.updates)
         for part, grad, mean, square in zip(self.net.parts(), grads.parts(), self.means, self.squares):
             grad /= tokens
             mean += 0.1 * (grad - mean)
             square += 0.001 * (grad * grad - square)
-            part -= step * mean / (np.sqrt(square) + 1e-8)
+            root = np.sqrt(square)
+            root += 1e-8
+            part -= step * np.divide(mean, root, out=root)
