@@ -19,12 +19,14 @@ ENDINGS = 64
 HIDDEN = 32
 WINDOW = 1 << 13  # tokens scored at once
 LANES = 1024  # documents read side by side
+BLOCK = 256  # rows multiplied at once: they stay in a core's cache, where small products are fastest
 
 
 @dataclass
 class Network:
-    """``read``: what each word adds to the gates; ``keep``: what the state adds; ``group`` and
-    ``word``: the output weights of classes and of words in their classes, biases last."""
+    """``read``: what each word adds to the two gates and the new state; ``keep``: what the state
+    adds; ``group`` and ``word``: the output weights of classes and of words in their classes,
+    biases last."""
 
     read: np.ndarray
     keep: np.ndarray
@@ -33,7 +35,7 @@ class Network:
 
     @classmethod
     def shapes(cls) -> list[tuple[int, ...]]:
-        return [(LISTED + ENDINGS, 3 * HIDDEN), (HIDDEN, 3 * HIDDEN), (HIDDEN + 1, CLASSES + ENDINGS), (CLASSES, HIDDEN + 1, CLASS_WORDS)]
+        return [(3, LISTED + ENDINGS, HIDDEN), (3, HIDDEN, HIDDEN), (HIDDEN + 1, CLASSES + ENDINGS), (CLASSES, HIDDEN + 1, CLASS_WORDS)]
 
     @classmethod
     def unpack(cls, values: np.ndarray) -> Network:
@@ -50,7 +52,8 @@ class Network:
 def new_network(counts: np.ndarray, seed: int = 7) -> Network:
     """A network that gives every word its share of ``counts`` whatever comes before."""
     rng = np.random.default_rng(seed)
-    read, keep, group, word = (rng.normal(0, 0.1, shape).astype(np.float32) for shape in Network.shapes())
+    read, keep = (rng.normal(0, 0.1, (n, 3, HIDDEN)).swapaxes(0, 1).astype(np.float32, order="C") for n in (LISTED + ENDINGS, HIDDEN))
+    group, word = (rng.normal(0, 0.1, shape).astype(np.float32) for shape in Network.shapes()[2:])
     counts = counts / max(1, counts.sum()) + 1e-9
     listed = counts[:LISTED].reshape(CLASSES, CLASS_WORDS)
     group[:-1], word[:, :-1] = 0, 0
@@ -60,23 +63,34 @@ def new_network(counts: np.ndarray, seed: int = 7) -> Network:
 
 
 def _gates(net: Network, state: np.ndarray, words: np.ndarray):
-    own, kept = net.read[words], state @ net.keep
-    both = 0.5 + 0.5 * np.tanh(0.5 * (own[:, :2 * HIDDEN] + kept[:, :2 * HIDDEN]))
-    stay, reset = both[:, :HIDDEN], both[:, HIDDEN:]
-    fresh = np.tanh(own[:, 2 * HIDDEN:] + reset * kept[:, 2 * HIDDEN:])
-    return stay, reset, fresh, kept[:, 2 * HIDDEN:]
-
-
-def _advance(net: Network, state: np.ndarray, words: np.ndarray) -> np.ndarray:
-    stay, _, fresh, _ = _gates(net, state, words)
-    return fresh + stay * (state - fresh)
+    """The gates that keep and reset the state, what it adds to the new one past the reset gate,
+    and the new one."""
+    own, kept = net.read.take(words, axis=1), state @ net.keep
+    both, fresh, past = own[:2], own[2], kept[2]
+    both += kept[:2]
+    both *= 0.5
+    np.tanh(both, out=both)
+    both *= 0.5
+    both += 0.5
+    past *= both[1]
+    fresh += past
+    return both[0], both[1], past, np.tanh(fresh, out=fresh)
+
+
+def _advance(stay: np.ndarray, fresh: np.ndarray, state: np.ndarray) -> np.ndarray:
+    after = state - fresh
+    after *= stay
+    after += fresh
+    return after
 
 
 def _softmax(logits: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The log-probability of the chosen place of each row, and the inverse of each row's sum of
     exponentials, which replace ``logits`` (values stay far below the limit)."""
     picked = logits[np.arange(len(chosen)), chosen]
-    np.exp(np.minimum(logits, 80, out=logits), out=logits)
+    if logits.size and logits.max() > 80:
+        np.minimum(logits, 80, out=logits)
+    np.exp(logits, out=logits)
     total = logits @ np.ones(logits.shape[1], logits.dtype)
     return picked - np.log(total), 1 / total
 
@@ -93,37 +107,43 @@ def _sorted(words: np.ndarray) -> np.ndarray:
     return np.argsort(words.astype(np.int16), kind="stable")
 
 
+def _blocks(cuts: np.ndarray) -> list[tuple[int, slice]]:
+    """Each class, whose rows end where the next one's start, with its rows in blocks."""
+    return [(i, slice(at, min(at + BLOCK, b))) for i, (a, b) in enumerate(zip(cuts[:-1].tolist(), cuts[1:].tolist())) for at in range(a, b, BLOCK)]
+
+
 def _output(net: Network, states: np.ndarray, words: np.ndarray, grads: Network | None = None) -> tuple[np.ndarray, np.ndarray | None]:
     """The natural log-probability of each word given the state before it; with ``grads``, also
     adds the loss's gradients there and returns those of the states."""
     groups = np.where(words < LISTED, words // CLASS_WORDS, words - LISTED + CLASSES)
-    logits = states @ net.group[:-1]
-    logits += net.group[-1]
-    found, inverse = _softmax(logits, groups)
-    back = None
-    if grads:
-        misses = _misses(logits, inverse, groups)
-        back = misses @ net.group[:-1].T
-        grads.group[:-1] += states.T @ misses
-        grads.group[-1] += np.ones(len(misses), misses.dtype) @ misses
+    biased = np.ones((len(states), HIDDEN + 1), states.dtype)
+    biased[:, :-1] = states
+    found, back = np.empty(len(states), states.dtype), np.empty_like(states) if grads else None
+    back_group = np.ascontiguousarray(net.group[:-1].T)
+    for at in range(0, len(states), BLOCK):
+        own = slice(at, at + BLOCK)
+        logits = biased[own] @ net.group
+        found[own], inverse = _softmax(logits, groups[own])
+        if grads:
+            misses = _misses(logits, inverse, groups[own])
+            np.matmul(misses, back_group, out=back[own])
+            grads.group += biased[own].T @ misses
     # Listed words in the order of their classes, so that a class is one slice.
     order = _sorted(words)
     cuts = np.searchsorted(words[order], np.arange(0, LISTED + 1, CLASS_WORDS))
     order = order[:cuts[-1]]
-    classes = [(i, slice(a, b)) for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if a < b]
-    held, places = states[order], words[order] % CLASS_WORDS
+    classes = _blocks(cuts)
+    held, places = biased.take(order, axis=0), words[order] % CLASS_WORDS
     logits = np.empty((len(order), CLASS_WORDS), held.dtype)
     for i, own in classes:
-        np.matmul(held[own], net.word[i, :-1], out=logits[own])
-        logits[own] += net.word[i, -1]
+        np.matmul(held[own], net.word[i], out=logits[own])
     logs, inverse = _softmax(logits, places)
     found[order] += logs
     if grads:
-        misses, added = _misses(logits, inverse, places), np.empty_like(held)
+        misses, added = _misses(logits, inverse, places), np.empty((len(order), HIDDEN), held.dtype)
         for i, own in classes:
             np.matmul(misses[own], net.word[i, :-1].T, out=added[own])
-            grads.word[i, :-1] += held[own].T @ misses[own]
-            grads.word[i, -1] += misses[own].sum(axis=0)
+            grads.word[i] += held[own].T @ misses[own]
         back[order] += added
     return found, back
 
@@ -147,49 +167,65 @@ def score_documents(net: Network, words: np.ndarray, offsets: np.ndarray) -> np.
                 states.append(state)
                 seen.append(now)
                 lanes.append(docs[:n])
-                state = _advance(net, state, now)
+                stay, _, _, fresh = _gates(net, state, now)
+                state = _advance(stay, fresh, state)
                 ready, at = ready + n, at + 1
             found, _ = _output(net, np.concatenate(states), np.concatenate(seen))
             out += np.bincount(np.concatenate(lanes), found, len(out))
     return out
 
 
+def _add_by_word(sums: np.ndarray, rows: np.ndarray, words: np.ndarray) -> None:
+    """Add each row to its word's sum: words next to each other share one product with their marks."""
+    order = _sorted(words)
+    rows, words = rows.take(order, axis=1), words[order]
+    marks = np.zeros((len(words), CLASS_WORDS), rows.dtype)
+    marks[np.arange(len(words)), words % CLASS_WORDS] = 1
+    cuts = np.searchsorted(words, np.arange(0, sums.shape[1] + 1, CLASS_WORDS))
+    for i, own in _blocks(cuts):
+        sums[:, i * CLASS_WORDS:(i + 1) * CLASS_WORDS] += marks[own].T @ rows[:, own]
+
+
 def _gradients(net: Network, state: np.ndarray, words: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, Network, float]:
     """Gradients over one window (steps x lanes), as far back as the window reaches."""
     grads = Network(*(np.zeros_like(part) for part in net.parts()))
-    shape = (*words.shape, HIDDEN)
-    before, stay, reset, fresh, kept = (np.empty(shape, state.dtype) for _ in range(5))
+    before, gates = np.empty((*words.shape, HIDDEN), state.dtype), []
     cut = starts.any(axis=1)
     for t, now in enumerate(words):
-        before[t] = np.where(starts[t][:, None], state.dtype.type(0), state) if cut[t] else state
-        stay[t], reset[t], fresh[t], kept[t] = _gates(net, before[t], now)
-        state = fresh[t] + stay[t] * (before[t] - fresh[t])
+        before[t] = state
+        if cut[t]:
+            before[t, starts[t]] = 0
+        gates.append(_gates(net, before[t], now))
+        state = _advance(gates[t][0], gates[t][3], before[t])
     flat = words.ravel()
     found, back = _output(net, before.reshape(-1, HIDDEN), flat, grads)
-    back = back.reshape(shape)
-    # What the state's gradient is multiplied by on its way to each gate.
-    to_fresh = (1 - stay) * (1 - fresh * fresh)
-    to_stay = (before - fresh) * stay * (1 - stay)
-    to_reset = kept * reset * (1 - reset)
-    flow, through, news = np.zeros_like(state), np.empty((*words.shape, 3 * HIDDEN), state.dtype), np.empty(shape, state.dtype)
-    back_through = np.ascontiguousarray(net.keep.T)
+    back = back.reshape(before.shape)
+    through = np.empty((3, *before.shape), state.dtype)
+    flow, back_through = np.zeros_like(state), np.ascontiguousarray(net.keep.swapaxes(1, 2))
     for t in range(len(words) - 1, -1, -1):
-        new = np.multiply(flow, to_fresh[t], out=news[t])
-        np.multiply(flow, to_stay[t], out=through[t, :, :HIDDEN])
-        np.multiply(new, to_reset[t], out=through[t, :, HIDDEN:2 * HIDDEN])
-        np.multiply(new, reset[t], out=through[t, :, 2 * HIDDEN:])
-        flow = flow * stay[t]
-        flow += through[t] @ back_through
+        stay, reset, past, fresh = gates[t]
+        to_stay, to_reset, to_fresh = own = through[:, t]
+        moved = flow * stay
+        new = flow - moved
+        np.subtract(before[t], fresh, out=to_stay)
+        to_stay *= stay
+        to_stay *= new
+        fresh *= fresh
+        fresh *= new
+        new -= fresh
+        np.multiply(new, reset, out=to_fresh)
+        np.subtract(1, reset, out=to_reset)
+        to_reset *= past
+        to_reset *= new
+        grads.keep += before[t].T @ own
+        flow = moved
         flow += back[t]
+        for part in own @ back_through:
+            flow += part
         if cut[t]:
             flow[starts[t]] = 0
-    through = through.reshape(-1, 3 * HIDDEN)
-    grads.keep += before.reshape(-1, HIDDEN).T @ through
-    through[:, 2 * HIDDEN:] = news.reshape(-1, HIDDEN)  # words reach the new state past the reset gate
-    order = _sorted(flat)
-    ids = flat[order]
-    firsts = np.flatnonzero(np.concatenate([[True], ids[1:] != ids[:-1]]))
-    grads.read[ids[firsts]] = np.add.reduceat(through[order], firsts)
+        to_fresh[:] = new  # words reach the new state past the reset gate
+    _add_by_word(grads.read, through.reshape(3, -1, HIDDEN), flat)
     return state, grads, -float(found.sum())
 
 
@@ -219,10 +255,13 @@ class Trainer:
         self.updates += 1
         self.tokens += tokens
         step = self.rate * math.sqrt(1 - 0.999 ** self.updates) / (1 - 0.9 ** self.updates)
-        for part, grad, mean, square in zip(self.net.parts(), grads.parts(), self.means, self.squares):
-            grad /= tokens
-            mean += 0.1 * (grad - mean)
-            square += 0.001 * (grad * grad - square)
-            root = np.sqrt(square)
-            root += 1e-8
-            part -= step * np.divide(mean, root, out=root)
+        for values in zip(self.net.parts(), grads.parts(), self.means, self.squares):
+            flat = [x.reshape(-1) for x in values]
+            for at in range(0, len(flat[0]), 1 << 14):  # few enough to stay in a core's cache
+                part, grad, mean, square = (x[at:at + (1 << 14)] for x in flat)
+                grad /= tokens
+                mean += 0.1 * (grad - mean)
+                square += 0.001 * (grad * grad - square)
+                root = np.sqrt(square)
+                root += 1e-8
+                part -= step * np.divide(mean, root, out=root)

@@ -90,6 +90,16 @@ def test_gradients_equal_differences():
             assert math.isclose((losses[0] - losses[1]) / 2e-4, grad[place], rel_tol=1e-3, abs_tol=1e-4)
 
 
+def test_gradients_do_not_depend_on_blocks(monkeypatch):
+    rng = np.random.default_rng(8)
+    words, starts, net, state = rng.integers(0, LISTED + ENDINGS, (5, 40)) // 9, rng.random((5, 40)) < 0.1, random_network(6), np.zeros((40, HIDDEN))
+    whole = _gradients(net, state, words, starts)
+    monkeypatch.setattr(recurrent, "BLOCK", 7)
+    parts = _gradients(net, state, words, starts)
+    assert np.allclose(parts[0], whole[0]) and math.isclose(parts[2], whole[2])
+    assert all(np.allclose(a, b) for a, b in zip(parts[1].parts(), whole[1].parts()))
+
+
 def test_state_is_carried_over_windows(monkeypatch):
     net, rng = random_network(5), np.random.default_rng(6)
     sizes = [1, 900, 0, 17, 300]
