@@ -67,7 +67,7 @@ def _encode(path: str, end_id: int):
         end = np.array([end_id], dtype=encoder.dtype).tobytes()
         for batch in batches:
             ids, texts = batch.columns
-            for a, b in slices(texts):
+            for a, b in slices(texts, 1 << 22):  # the more texts at once, the more often their words recur
                 packed = [x + end for x in encoder.encode([t or "" for t in texts[a:b].to_pylist()])]
                 place = _curve_places([np.frombuffer(x, dtype=encoder.dtype) for x in packed])
                 yield pa.record_batch({"doc_id": ids[a:b], "place": pa.array(place), "width": pa.array([encoder.dtype.itemsize] * (b - a), pa.int32()),

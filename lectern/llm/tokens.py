@@ -21,7 +21,7 @@ from tokenizers.pre_tokenizers import CharDelimiterSplit
 # others as the characters from U+0100 on, in order.
 PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
 SPELLING = {b: chr(256 + i) for i, b in enumerate(sorted(set(range(256)) - PRINTABLE))}
-BATCH_CHARS = 1 << 23
+BATCH_CHARS = 1 << 22
 # What a character is to the cutting: a letter, white space, an ASCII mark or digit, or none of these.
 OTHER, LETTER, SPACE, MARK = range(4)
 
