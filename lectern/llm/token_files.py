@@ -110,7 +110,7 @@ def _segments(tokenizer: str, end_id: int):
             ids, texts = batch.columns
             for a, b in slices(texts, 1 << 24):
                 packed = []
-                for c, d in slices(texts[a:b], 1 << 23):  # few texts at a time stand in memory as Python strings
+                for c, d in slices(texts[a:b], 1 << 22):  # few texts at a time stand in memory as Python strings
                     packed += [x + end for x in encoder.encode([t or "" for t in texts[a + c:a + d].to_pylist()])]
                 lengths = np.array([len(x) for x in packed]) // encoder.dtype.itemsize
                 data = pack_segment(partition, segment, ids[a:b].fill_null(NO_ID).to_numpy(), lengths,
